@@ -139,3 +139,76 @@ def name_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.project_measures(_t(spark, tables_dir, "load_rows"))
+
+
+# --- landed payloads -------------------------------------------------------
+
+def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.sources.reports import PAYLOAD_BATCH_ROWS
+    # Each payload row holds a whole archive: keep Arrow batches to a few rows.
+    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
+    if current > PAYLOAD_BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAYLOAD_BATCH_ROWS))
+    return _t(spark, tables_dir, "payloads")
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.sources import reports as R
+    return R.parse_payloads(_payloads(spark, tables_dir))
+
+
+def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.sources import reports as R
+    return R.extract_archives(_payloads(spark, tables_dir))
+
+
+def xml_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.sources import reports as R
+    return R.xml_records(_payloads(spark, tables_dir))
+
+
+def discover_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.discover_fields(_parsed(spark, tables_dir))
+
+
+def payload_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.payload_field_coverage(_parsed(spark, tables_dir))
+
+
+def drop_missing_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.drop_missing_payloads(_payloads(spark, tables_dir))
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.preview_rows(_parsed(spark, tables_dir), feed="load", n=5)
+
+
+def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.append_batches(_parsed(spark, tables_dir), feed="gen")
+
+
+def payload_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.plans import ingest as I
+    return I.payload_status_summary(_t(spark, tables_dir, "payloads"))
+
+
+def ingest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage all landed payloads into per-feed tables with a quarantine; return the staged rows."""
+    from wattgrid.plans import ingest as I
+    paths = I.ingest_landed_payloads(spark, _payloads(spark, tables_dir), work_path(spark, "staged"))
+    return I.staged_union(spark, paths)
+
+
+def stage_xml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read a folder of plain XML reports into records; the folder is built from the landed archives."""
+    from wattgrid.plans import ingest as I
+    from wattgrid.sources import reports as R
+    folder = work_path(spark, "xml_files")
+    I.write_xml_files(R.extract_archives(_payloads(spark, tables_dir)), folder)
+    records, _ = I.stage_xml_files(spark, folder)
+    return records

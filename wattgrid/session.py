@@ -48,3 +48,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one job run."""
     return os.path.join(checkpoint_root(spark), "wattgrid", name, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per SparkContext).
+
+    Python tasks that call the package's own functions need it on the workers;
+    the package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``.  Skipped when executors can already import it.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.environ.get("PYTHONPATH", "").find(os.path.dirname(package_dir)) >= 0:
+        _SHIPPED.add(key)
+        return
+    target = os.path.join(checkpoint_root(spark), "wattgrid-lib", uuid.uuid4().hex)
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "wattgrid.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
