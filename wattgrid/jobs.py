@@ -212,3 +212,132 @@ def stage_xml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     I.write_xml_files(R.extract_archives(_payloads(spark, tables_dir)), folder)
     records, _ = I.stage_xml_files(spark, folder)
     return records
+
+
+# --- request windows ---------------------------------------------------------
+
+def split_date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request windows of every requested range; rejected ranges are saved with their reason."""
+    from wattgrid.operators import windows as W
+    ranges = _t(spark, tables_dir, "fetch_ranges")
+    W.rejected_ranges(ranges).write.mode("overwrite").parquet(work_path(spark, "rejected_ranges"))
+    return W.split_date_ranges(ranges).select(
+        "range_id", "window_no", "window_start", "window_end", "window_start_text", "window_end_text")
+
+
+def report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report request of every range; rejected ranges are saved with their reason."""
+    from wattgrid.operators import windows as W
+    ranges, feeds = _t(spark, tables_dir, "fetch_ranges"), _t(spark, tables_dir, "feeds")
+    W.rejected_requests(ranges, feeds).write.mode("overwrite").parquet(work_path(spark, "rejected_requests"))
+    return W.report_requests(ranges, feeds)
+
+
+def default_run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests of the standard run: 2019-01-01 to 2019-03-02 in 20-day windows, every feed."""
+    from wattgrid.operators import windows as W
+    feeds = _t(spark, tables_dir, "feeds")
+    ranges = spark.range(1).select(
+        F.lit(0).cast("bigint").alias("range_id"), F.lit(None).cast("string").alias("feed"),
+        F.lit("2019-01-01").alias("start_date"), F.lit("2019-03-02").alias("end_date"),
+        F.lit(20).alias("window_size"))
+    return W.report_requests(ranges, feeds).drop("range_id")
+
+
+def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.operators import windows as W
+    requests = W.report_requests(_t(spark, tables_dir, "fetch_ranges"), _t(spark, tables_dir, "feeds"))
+    return W.pending_requests(requests, _t(spark, tables_dir, "payloads"))
+
+
+def range_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wattgrid.operators import windows as W
+    requests = W.report_requests(_t(spark, tables_dir, "fetch_ranges"), _t(spark, tables_dir, "feeds"))
+    return W.range_coverage(requests, _t(spark, tables_dir, "payloads"))
+
+
+# --- analyses ----------------------------------------------------------------
+
+def _A():
+    from wattgrid.plans import analytics
+    return analytics
+
+
+def net_interchange_hourly(spark, tables_dir):
+    return _A().net_interchange_hourly(_t(spark, tables_dir, "trans_rows"))
+
+
+def net_load_ramps(spark, tables_dir):
+    return _A().net_load_ramps(_t(spark, tables_dir, "load_rows"), _t(spark, tables_dir, "gen_rows"))
+
+
+def daily_energy_by_series(spark, tables_dir):
+    return _A().daily_energy_by_series(*_raw(spark, tables_dir))
+
+
+def missing_intervals(spark, tables_dir):
+    return _A().missing_intervals(*_raw(spark, tables_dir))
+
+
+def outage_runs(spark, tables_dir):
+    return _A().outage_runs(*_raw(spark, tables_dir))
+
+
+def duplicate_intervals(spark, tables_dir):
+    return _A().duplicate_intervals(_t(spark, tables_dir, "trans_rows"))
+
+
+def revision_audit(spark, tables_dir):
+    return _A().revision_audit(_t(spark, tables_dir, "trans_rows"))
+
+
+def late_arrivals(spark, tables_dir):
+    return _A().late_arrivals(_t(spark, tables_dir, "trans_rows"), threshold_hours=48.0)
+
+
+def operating_day_hours(spark, tables_dir):
+    return _A().operating_day_hours(_t(spark, tables_dir, "load_rows"))
+
+
+def peak_load_days(spark, tables_dir):
+    return _A().peak_load_days(_t(spark, tables_dir, "load_rows"))
+
+
+def interval_alignment_check(spark, tables_dir):
+    return _A().interval_alignment_check(*_raw(spark, tables_dir))
+
+
+def hub_monthly_generation(spark, tables_dir):
+    return _A().hub_monthly_generation(_t(spark, tables_dir, "gen_rows"))
+
+
+def diurnal_profile(spark, tables_dir):
+    return _A().diurnal_profile(*_raw(spark, tables_dir))
+
+
+def interchange_reconciliation(spark, tables_dir):
+    return _A().interchange_reconciliation(_t(spark, tables_dir, "trans_rows"))
+
+
+def flag_outlier_values(spark, tables_dir):
+    return _A().flag_outlier_values(_t(spark, tables_dir, "trans_rows"))
+
+
+def approx_value_quantiles(spark, tables_dir):
+    return _A().approx_value_quantiles(_t(spark, tables_dir, "trans_rows"))
+
+
+def approx_daily_resources(spark, tables_dir):
+    return _A().approx_daily_resources(_t(spark, tables_dir, "trans_rows"))
+
+
+def approx_top_resources(spark, tables_dir):
+    return _A().approx_top_resources(_t(spark, tables_dir, "trans_rows"), threshold=0.01)
+
+
+def series_catalog(spark, tables_dir):
+    return _A().series_catalog(*_raw(spark, tables_dir))
+
+
+def opr_date_consistency(spark, tables_dir):
+    return _A().opr_date_consistency(_t(spark, tables_dir, "load_rows"), _t(spark, tables_dir, "gen_rows"))

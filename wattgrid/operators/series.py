@@ -125,26 +125,35 @@ def select_generation(gen_rows: DataFrame) -> DataFrame:
     return gen_rows.where(F.col("TRADING_HUB").isin(*HUBS) & F.col("RENEWABLE_TYPE").isin(*RENEWABLE_TYPES))
 
 
-def named_series_rows(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame) -> DataFrame:
+def named_series_rows(load_rows: DataFrame | None, gen_rows: DataFrame | None,
+                      trans_rows: DataFrame | None) -> DataFrame:
     """Every selected record labelled with the series it feeds, all fields kept as text.
 
     Columns: source_table, series, payload_id, record_pos, fetched_at, OPR_DATE,
-    INTERVAL_NUM, INTERVAL_START_GMT, INTERVAL_END_GMT, VALUE.
+    INTERVAL_NUM, INTERVAL_START_GMT, INTERVAL_END_GMT, VALUE.  A table given
+    as None contributes no rows.
     """
     common = ["payload_id", "record_pos", "fetched_at", "OPR_DATE", "INTERVAL_NUM",
               "INTERVAL_START_GMT", "INTERVAL_END_GMT", "VALUE"]
-    load = filter_equals(load_rows, "RESOURCE_NAME", LOAD_AREA).select(
-        F.lit("load_rows").alias("source_table"), F.lit("LOAD").alias("series"), *common)
-    gen = select_generation(gen_rows).select(
-        F.lit("gen_rows").alias("source_table"),
-        generation_series_name(F.col("TRADING_HUB"), F.col("RENEWABLE_TYPE")).alias("series"),
-        *common)
-    trans = filter_interchange(trans_rows).select(
-        F.lit("trans_rows").alias("source_table"),
-        F.when(F.col("DATA_ITEM") == IMPORT_ITEM, F.lit("IMP_HOURLY_AVG"))
-        .otherwise(F.lit("EXP_HOURLY_AVG")).alias("series"),
-        *common)
-    return load.unionByName(gen).unionByName(trans)
+    parts = []
+    if load_rows is not None:
+        parts.append(filter_equals(load_rows, "RESOURCE_NAME", LOAD_AREA).select(
+            F.lit("load_rows").alias("source_table"), F.lit("LOAD").alias("series"), *common))
+    if gen_rows is not None:
+        parts.append(select_generation(gen_rows).select(
+            F.lit("gen_rows").alias("source_table"),
+            generation_series_name(F.col("TRADING_HUB"), F.col("RENEWABLE_TYPE")).alias("series"),
+            *common))
+    if trans_rows is not None:
+        parts.append(filter_interchange(trans_rows).select(
+            F.lit("trans_rows").alias("source_table"),
+            F.when(F.col("DATA_ITEM") == IMPORT_ITEM, F.lit("IMP_HOURLY_AVG"))
+            .otherwise(F.lit("EXP_HOURLY_AVG")).alias("series"),
+            *common))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def name_series(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def read_result_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataF
 def opr_date_partition(df: DataFrame) -> DataFrame:
     """Adds ``opr_day``: OPR_DATE when it is a valid YYYY-MM-DD date, else the catch-all partition."""
     valid = F.col("OPR_DATE").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(
-        F.col("OPR_DATE"), F.lit("yyyy-MM-dd")).isNotNull()
+        F.col("OPR_DATE"), "yyyy-MM-dd").isNotNull()
     return df.withColumn("opr_day", F.when(valid, F.col("OPR_DATE")).otherwise(F.lit("invalid")))
 
 
