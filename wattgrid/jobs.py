@@ -341,3 +341,164 @@ def series_catalog(spark, tables_dir):
 
 def opr_date_consistency(spark, tables_dir):
     return _A().opr_date_consistency(_t(spark, tables_dir, "load_rows"), _t(spark, tables_dir, "gen_rows"))
+
+
+# --- typing checks, validation and table maintenance -----------------------------
+
+def _M():
+    from wattgrid.plans import maintenance
+    return maintenance
+
+
+def parse_number(spark, tables_dir):
+    return _M().parse_number_table(*_raw(spark, tables_dir))
+
+
+def parse_instant(spark, tables_dir):
+    return _M().parse_instant_table(*_raw(spark, tables_dir))
+
+
+def floor_hour(spark, tables_dir):
+    return _M().floor_hour_table(_t(spark, tables_dir, "trans_rows"))
+
+
+def drop_time_zone(spark, tables_dir):
+    """Zone-free UTC readings of generation ends, written and read back."""
+    path = work_path(spark, "wall_utc")
+    _M().drop_time_zone_table(_t(spark, tables_dir, "gen_rows")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def validate_staged_rows(spark, tables_dir):
+    """Write clean and quarantined staged rows; return the quarantine."""
+    load_rows, gen_rows, trans_rows = _raw(spark, tables_dir)
+    paths = _M().validate_staged_rows(
+        spark, {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows},
+        work_path(spark, "validated"))
+    return spark.read.parquet(paths["quarantine"]).select("table_name", "payload_id", "record_pos", "reason")
+
+
+def quarantine_summary(spark, tables_dir):
+    """Rejections per kind, feed and reason: unreadable payloads and staged rows failing validation."""
+    from wattgrid.plans import ingest as I
+    load_rows, gen_rows, trans_rows = _raw(spark, tables_dir)
+    paths = _M().validate_staged_rows(
+        spark, {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows},
+        work_path(spark, "validated"))
+    records = spark.read.parquet(paths["quarantine"]).select(
+        F.lit("record").alias("kind"), F.regexp_replace("table_name", "_rows$", "").alias("feed"),
+        "reason", "fetched_at")
+    payloads = I.quarantined_payloads(_parsed(spark, tables_dir)).select(
+        F.lit("payload").alias("kind"), "feed", "reason", "fetched_at")
+    return records.unionByName(payloads).groupBy("kind", "feed", "reason").agg(
+        F.count(F.lit(1)).alias("count"), F.min("fetched_at").alias("first_seen"))
+
+
+def dedupe_staged_rows(spark, tables_dir):
+    path = work_path(spark, "deduped_trans_rows")
+    _M().dedupe_staged_rows(_t(spark, tables_dir, "trans_rows"), path)
+    return spark.read.parquet(path)
+
+
+def write_raw_table(spark, tables_dir):
+    path = work_path(spark, "raw_trans_rows")
+    TB.write_raw_table(_t(spark, tables_dir, "trans_rows"), path)
+    return TB.read_raw_table(spark, path)
+
+
+def read_raw_table(spark, tables_dir):
+    from os.path import join
+    return TB.read_raw_table(spark, join(tables_dir, "gen_rows.parquet"))
+
+
+def write_partitioned_raw(spark, tables_dir):
+    path = work_path(spark, "trans_rows_by_day")
+    TB.write_partitioned_raw(_t(spark, tables_dir, "trans_rows"), path)
+    return TB.partition_row_counts(spark, path)
+
+
+def upsert_latest_records(spark, tables_dir):
+    """Merge all staged interchange records into a current-value store and return its table."""
+    store = work_path(spark, "current_trans")
+    _M().merge_latest(spark, _t(spark, tables_dir, "trans_rows"), store)
+    return _M().read_current(spark, store)
+
+
+def refresh_hourly_grid(spark, tables_dir):
+    """Stage landed payloads, rebuild the hourly grid from staged plus landed rows, save and return it."""
+    from wattgrid.plans import ingest as I
+    from wattgrid.sources.tables import FEED_TABLES
+    staged_root = work_path(spark, "refresh_staged")
+    paths = I.ingest_landed_payloads(spark, _payloads(spark, tables_dir), staged_root)
+    tables = {}
+    for feed, table in FEED_TABLES.items():
+        base = _t(spark, tables_dir, table)
+        landed = I.read_staged(spark, paths[table]).select(*base.columns)
+        tables[table] = base.unionByName(landed)
+    grid = G.hourly_grid(tables["load_rows"], tables["gen_rows"], tables["trans_rows"])
+    out = work_path(spark, "refresh_grid")
+    TB.write_result_table(grid, out, fmt="parquet")
+    return TB.read_result_table(spark, out, fmt="parquet")
+
+
+def incremental_hourly_grid(spark, tables_dir):
+    """Save the current grid of the staged tables, merge in the records of the landed payloads, return it."""
+    from wattgrid.plans import ingest as I
+    from wattgrid.plans.incremental import GridStore
+    from wattgrid.sources.tables import FEED_TABLES
+    load_rows, gen_rows, trans_rows = _raw(spark, tables_dir)
+    store = GridStore(spark, work_path(spark, "grid_store"))
+    store.initialize(load_rows, gen_rows, trans_rows)
+    paths = I.ingest_landed_payloads(spark, _payloads(spark, tables_dir), work_path(spark, "incremental_staged"))
+    base = {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows}
+    store.merge({t: I.read_staged(spark, paths[t]).select(*base[t].columns) for t in FEED_TABLES.values()})
+    return store.read_grid()
+
+
+# --- streaming ----------------------------------------------------------------
+
+def _S():
+    from wattgrid.streaming import jobs as streaming
+    return streaming
+
+
+def _path(tables_dir, name):
+    from os.path import join
+    return join(tables_dir, f"{name}.parquet")
+
+
+def stream_hourly_interchange(spark, tables_dir):
+    result = work_path(spark, "stream_hourly")
+    _S().stream_hourly_interchange(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
+    return spark.read.parquet(result).select("direction", "HOUR", "HOURLY_AVG", "n_values")
+
+
+def stream_upsert_latest(spark, tables_dir):
+    store = work_path(spark, "stream_current")
+    _S().stream_upsert_latest(spark, _path(tables_dir, "trans_rows"), store, work_path(spark, "ckpt"))
+    return _M().read_current(spark, store)
+
+
+def stream_validate_rows(spark, tables_dir):
+    out = work_path(spark, "stream_validated")
+    _S().stream_validate_rows(spark, _path(tables_dir, "trans_rows"), "trans_rows", out, work_path(spark, "ckpt"))
+    from os.path import join
+    return spark.read.parquet(join(out, "quarantine")).select("table_name", "payload_id", "record_pos", "reason")
+
+
+def stream_ingest_payloads(spark, tables_dir):
+    from wattgrid.plans import ingest as I
+    from wattgrid.sources.tables import FEED_TABLES
+    from os.path import join
+    _payloads(spark, tables_dir)
+    root = work_path(spark, "stream_staged")
+    _S().stream_ingest_payloads(spark, _path(tables_dir, "payloads"), root, work_path(spark, "ckpt"))
+    return I.staged_union(spark, {t: join(root, t) for t in FEED_TABLES.values()})
+
+
+def stream_refresh_hourly_grid(spark, tables_dir):
+    from wattgrid.plans.incremental import GridStore
+    root = work_path(spark, "stream_grid")
+    sources = {t: _path(tables_dir, t) for t in ("load_rows", "gen_rows", "trans_rows")}
+    _S().stream_refresh_hourly_grid(spark, sources, root, work_path(spark, "ckpt"))
+    return GridStore(spark, root).read_grid()
