@@ -502,3 +502,9 @@ def stream_refresh_hourly_grid(spark, tables_dir):
     sources = {t: _path(tables_dir, t) for t in ("load_rows", "gen_rows", "trans_rows")}
     _S().stream_refresh_hourly_grid(spark, sources, root, work_path(spark, "ckpt"))
     return GridStore(spark, root).read_grid()
+
+
+def load_forecast_day_ahead(spark, tables_dir):
+    """Fit the day-ahead load model on all but the last tenth of hours and forecast those hours."""
+    from wattgrid.plans.forecast import load_forecast_day_ahead as forecast
+    return forecast(spark, _t(spark, tables_dir, "load_rows"), work_path(spark, "load_forecast"))
