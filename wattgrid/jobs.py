@@ -375,7 +375,7 @@ def validate_staged_rows(spark, tables_dir):
     paths = _M().validate_staged_rows(
         spark, {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows},
         work_path(spark, "validated"))
-    return spark.read.parquet(paths["quarantine"]).select("table_name", "payload_id", "record_pos", "reason")
+    return _M().read_quarantine(spark, paths["quarantine"]).select("table_name", "payload_id", "record_pos", "reason")
 
 
 def quarantine_summary(spark, tables_dir):
@@ -385,7 +385,7 @@ def quarantine_summary(spark, tables_dir):
     paths = _M().validate_staged_rows(
         spark, {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows},
         work_path(spark, "validated"))
-    records = spark.read.parquet(paths["quarantine"]).select(
+    records = _M().read_quarantine(spark, paths["quarantine"]).select(
         F.lit("record").alias("kind"), F.regexp_replace("table_name", "_rows$", "").alias("feed"),
         "reason", "fetched_at")
     payloads = I.quarantined_payloads(_parsed(spark, tables_dir)).select(

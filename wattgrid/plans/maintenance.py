@@ -63,22 +63,25 @@ def drop_time_zone_table(gen_rows: DataFrame) -> DataFrame:
 def validate_staged_rows(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Split staged rows into a clean table and a quarantine with the first failed reason.
 
-    Each row is checked once; the checked rows are written once
-    (``checked``) and both outputs are read from that write.
+    Each row is checked once and written once: the output is partitioned by
+    ``outcome``, so ``<out_dir>/outcome=clean`` is the clean table (all
+    columns, partitioned further by table) and ``<out_dir>/outcome=quarantine``
+    the quarantine (with ``reason``).
     """
-    checked_path = os.path.join(out_dir, "checked")
     parts = [validate_rows(df, name).select("table_name", *df.columns, "reason") for name, df in tables.items()]
-    first = parts[0]
+    checked = parts[0]
     for p in parts[1:]:
-        first = first.unionByName(p, allowMissingColumns=True)
-    first.write.mode("overwrite").partitionBy("table_name").parquet(checked_path)
-    checked = spark.read.parquet(checked_path)
-    paths = {"quarantine": os.path.join(out_dir, "quarantine"), "clean": os.path.join(out_dir, "clean")}
-    checked.where(F.col("reason").isNotNull()).select("table_name", "payload_id", "record_pos", "reason", "fetched_at") \
-        .write.mode("overwrite").parquet(paths["quarantine"])
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy("table_name") \
-        .parquet(paths["clean"])
-    return paths
+        checked = checked.unionByName(p, allowMissingColumns=True)
+    checked = checked.withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
+    checked.write.mode("overwrite").partitionBy("outcome", "table_name").parquet(out_dir)
+    return {"quarantine": os.path.join(out_dir, "outcome=quarantine"), "clean": os.path.join(out_dir, "outcome=clean")}
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """A quarantine written by ``validate_staged_rows``."""
+    return spark.read.option("basePath", path).parquet(path).select(
+        "table_name", "payload_id", "record_pos", "reason", "fetched_at")
 
 
 def dedupe_staged_rows(rows: DataFrame, path: str) -> None:
@@ -110,16 +113,15 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
     rows = rows.select(*CURRENT_COLUMNS).withColumn("end_day", _end_day())
     records_path, current_path = os.path.join(store, "records"), os.path.join(store, "current")
     staging = os.path.join(store, "_merge", uuid.uuid4().hex)
-    days = rows.select("end_day").distinct()
     if path_exists(spark, records_path):
+        days = rows.select("end_day").distinct()
         stored = spark.read.parquet(records_path).join(F.broadcast(days), "end_day", "left_semi")
-        combined = stored.unionByName(rows)
+        identities = stored.unionByName(rows).dropDuplicates(["end_day", "payload_id", "record_pos"])
+        # Stage the merged days first: the store cannot be read and overwritten in one job.
+        identities.write.mode("overwrite").partitionBy("end_day").parquet(staging)
+        merged = spark.read.parquet(staging)
     else:
-        combined = rows
-    identities = combined.dropDuplicates(["end_day", "payload_id", "record_pos"])
-    # Stage the merged days first: the store cannot be read and overwritten in one job.
-    identities.write.mode("overwrite").partitionBy("end_day").parquet(staging)
-    merged = spark.read.parquet(staging)
+        merged = rows.dropDuplicates(["end_day", "payload_id", "record_pos"])
     current = merged.groupBy("end_day", *key).agg(
         F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c not in key]), fetch_order()).alias("_l"),
         F.count(F.lit(1)).alias("versions"),
