@@ -96,7 +96,8 @@ CURRENT_COLUMNS = ("RESOURCE_NAME", "DATA_ITEM", "MARKET_RUN_ID", "INTERVAL_END_
 
 
 def _end_day(c="INTERVAL_END_GMT"):
-    return F.coalesce(F.substring(F.col(c), 1, 10), F.lit("none"))
+    # Partition values carry a prefix so partition discovery keeps them as text (never as dates).
+    return F.concat(F.lit("d"), F.coalesce(F.substring(F.col(c), 1, 10), F.lit("none")))
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:

@@ -92,7 +92,7 @@ def stream_hourly_interchange(spark: SparkSession, source: str, result: str, che
         out = batch.select(
             "direction", "HOUR",
             F.when(F.col("n_values") > 0, F.col("_sum") / F.col("n_values")).alias("HOURLY_AVG"),
-            "n_values", F.date_format("HOUR", "yyyy-MM-dd").alias("day"))
+            "n_values", F.concat(F.lit("d"), F.date_format("HOUR", "yyyy-MM-dd")).alias("day"))
         upsert_by_key(spark, out, result, ["direction", "HOUR"], "day")
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
