@@ -24,6 +24,17 @@ CASES = [
     ("upsert_latest_records", A.UPSERT_LATEST_SQL), ("payload_status_summary", A.PAYLOAD_STATUS_SQL),
     ("interchange_reconciliation", A.INTERCHANGE_RECONCILIATION_SQL), ("missing_intervals", A.MISSING_INTERVALS_SQL),
     ("opr_date_consistency", A.OPR_DATE_CONSISTENCY_SQL), ("write_partitioned_raw", A.WRITE_PARTITIONED_RAW_SQL),
+    ("grid_series_completeness", A.GRID_SERIES_COMPLETENESS_SQL),
+    ("hourly_grid_current", A.HOURLY_GRID_CURRENT_SQL), ("widen_generation", A.WIDEN_GENERATION_SQL),
+    ("hourly_grid_filled", A.HOURLY_GRID_FILLED_SQL), ("split_date_ranges", A.SPLIT_DATE_RANGES_SQL),
+    ("report_requests", A.REPORT_REQUESTS_SQL), ("default_run_requests", A.DEFAULT_RUN_REQUESTS_SQL),
+    ("pending_requests", A.PENDING_REQUESTS_SQL), ("range_coverage", A.RANGE_COVERAGE_SQL),
+    ("peak_load_days", A.PEAK_LOAD_DAYS_SQL), ("outage_runs", A.OUTAGE_RUNS_SQL),
+    ("approx_top_resources", A.APPROX_TOP_RESOURCES_SQL), ("flag_outlier_values", A.FLAG_OUTLIER_VALUES_SQL),
+    ("parse_number", A.PARSE_NUMBER_SQL), ("floor_hour", A.FLOOR_HOUR_SQL), ("drop_time_zone", A.DROP_TIME_ZONE_SQL),
+    ("dedupe_staged_rows", A.DEDUPE_SQL), ("write_raw_table", A.WRITE_RAW_TABLE_SQL),
+    ("stream_hourly_interchange", GS.HOURLY_MEAN_SQL), ("stream_upsert_latest", A.UPSERT_LATEST_SQL),
+    ("stream_validate_rows", A.STREAM_VALIDATE_ROWS_SQL),
 ]
 
 

@@ -508,3 +508,8 @@ def load_forecast_day_ahead(spark, tables_dir):
     """Fit the day-ahead load model on all but the last tenth of hours and forecast those hours."""
     from wattgrid.plans.forecast import load_forecast_day_ahead as forecast
     return forecast(spark, _t(spark, tables_dir, "load_rows"), work_path(spark, "load_forecast"))
+
+
+def grid_series_completeness(spark, tables_dir):
+    """Per UTC day and named series: delivered intervals against the day's expected slots."""
+    return _A().grid_series_completeness(*_raw(spark, tables_dir))

@@ -433,3 +433,19 @@ def validation_reason(c_end: str = "INTERVAL_END_GMT", c_value: str = "VALUE", c
 def validate_rows(rows: DataFrame, table_name: str) -> DataFrame:
     """The rows of one staged table with ``table_name`` and ``reason`` (null when valid)."""
     return rows.withColumn("table_name", F.lit(table_name)).withColumn("reason", validation_reason())
+
+
+def grid_series_completeness(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame) -> DataFrame:
+    """Per named series and UTC day with any delivery: distinct valid interval ends against the day's slots.
+
+    A UTC day has 24 hourly slots (load, generation) or 288 five-minute slots
+    (interchange).  Repeats and revisions count once.
+    """
+    rows = named_series_rows(load_rows, gen_rows, trans_rows)
+    ends = rows.select("series", instant_micros("INTERVAL_END_GMT").alias("m")).where(F.col("m").isNotNull())
+    per_day = ends.groupBy("series", F.to_date(ntz_from_micros("m")).alias("day")).agg(
+        F.count_distinct("m").alias("delivered"))
+    expected = (F.lit(24 * 60) / step_minutes(F.col("series"))).cast("bigint")
+    return per_day.select("series", "day", "delivered", expected.alias("expected"),
+                          (expected - F.col("delivered")).alias("missing"),
+                          (F.col("delivered") >= expected).alias("complete"))

@@ -235,3 +235,164 @@ FROM (SELECT *, CAST({pacific('s')} AS DATE) AS ed,
       WHERE s IS NOT NULL AND OPR_DATE IS NOT NULL AND INTERVAL_NUM IS NOT NULL)
 WHERE OPR_DATE <> strftime(ed, '%Y-%m-%d') OR INTERVAL_NUM <> CAST(en AS VARCHAR)
 """
+
+GRID_SERIES_COMPLETENESS_SQL = f"""
+SELECT series, CAST(t AS DATE) AS day, count(DISTINCT t) AS delivered,
+       CAST(CASE WHEN series IN ('IMP_HOURLY_AVG', 'EXP_HOURLY_AVG') THEN 288 ELSE 24 END AS BIGINT) AS expected,
+       CASE WHEN series IN ('IMP_HOURLY_AVG', 'EXP_HOURLY_AVG') THEN 288 ELSE 24 END - count(DISTINCT t) AS missing,
+       count(DISTINCT t) >= CASE WHEN series IN ('IMP_HOURLY_AVG', 'EXP_HOURLY_AVG') THEN 288 ELSE 24 END AS complete
+FROM (SELECT series, {inst('INTERVAL_END_GMT')} AS t FROM ({NAMED_ROWS_SQL})) WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+_ORDER_LATEST = "ORDER BY fetched_at DESC, payload_id DESC, record_pos DESC"
+
+HOURLY_GRID_CURRENT_SQL = f"""
+WITH load AS (
+  SELECT t, arg_max(struct_pack(v := {num('VALUE')}), (fetched_at, payload_id, record_pos)).v AS LOAD
+  FROM (SELECT *, {inst('INTERVAL_END_GMT')} AS t FROM load_rows WHERE RESOURCE_NAME = 'CA ISO-TAC')
+  WHERE t IS NOT NULL GROUP BY t),
+gen AS (
+  SELECT t, upper(RENEWABLE_TYPE) || '_' || TRADING_HUB AS series,
+         arg_max(struct_pack(v := {num('VALUE')}), (fetched_at, payload_id, record_pos)).v AS v
+  FROM (SELECT *, {inst('INTERVAL_END_GMT')} AS t FROM gen_rows
+        WHERE TRADING_HUB IN ('NP15', 'SP15', 'ZP26') AND RENEWABLE_TYPE IN ('Solar', 'Wind'))
+  WHERE t IS NOT NULL GROUP BY 1, 2),
+gw AS (SELECT t, max(CASE WHEN series = 'WIND_SP15' THEN v END) AS WIND_SP15,
+              max(CASE WHEN series = 'WIND_NP15' THEN v END) AS WIND_NP15,
+              max(CASE WHEN series = 'WIND_ZP26' THEN v END) AS WIND_ZP26,
+              max(CASE WHEN series = 'SOLAR_SP15' THEN v END) AS SOLAR_SP15,
+              max(CASE WHEN series = 'SOLAR_NP15' THEN v END) AS SOLAR_NP15,
+              max(CASE WHEN series = 'SOLAR_ZP26' THEN v END) AS SOLAR_ZP26 FROM gen GROUP BY t),
+tr AS (
+  SELECT date_trunc('hour', {inst('INTERVAL_END_GMT')}) AS t, DATA_ITEM, {num('VALUE')} AS v
+  FROM trans_rows WHERE DATA_ITEM IN ('ISO_TOT_IMP_MW', 'ISO_TOT_EXP_MW') AND RESOURCE_NAME = 'Caiso_Totals'
+    AND {inst('INTERVAL_END_GMT')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY RESOURCE_NAME, DATA_ITEM, INTERVAL_END_GMT {_ORDER_LATEST}) = 1),
+ie AS (SELECT t, avg(CASE WHEN DATA_ITEM = 'ISO_TOT_IMP_MW' THEN v END) AS IMP_HOURLY_AVG,
+              avg(CASE WHEN DATA_ITEM = 'ISO_TOT_EXP_MW' THEN v END) AS EXP_HOURLY_AVG FROM tr GROUP BY t),
+hours AS (SELECT t FROM load UNION SELECT t FROM gw UNION SELECT t FROM ie)
+SELECT h.t AS INTERVAL_END_GMT, IMP_HOURLY_AVG, WIND_SP15, WIND_NP15, WIND_ZP26, SOLAR_SP15, SOLAR_NP15, SOLAR_ZP26,
+       EXP_HOURLY_AVG, LOAD, {pacific('h.t')} AS INTERVAL_END_PST
+FROM hours h LEFT JOIN load USING (t) LEFT JOIN gw USING (t) LEFT JOIN ie USING (t)
+"""
+
+WIDEN_GENERATION_SQL = f"""
+WITH gen AS (
+  SELECT t, upper(RENEWABLE_TYPE) || '_' || TRADING_HUB AS series,
+         arg_max(struct_pack(v := {num('VALUE')}), (fetched_at, payload_id, record_pos)).v AS v
+  FROM (SELECT *, {inst('INTERVAL_END_GMT')} AS t FROM gen_rows
+        WHERE TRADING_HUB IN ('NP15', 'SP15', 'ZP26') AND RENEWABLE_TYPE IN ('Solar', 'Wind'))
+  WHERE t IS NOT NULL GROUP BY 1, 2)
+SELECT t AS INTERVAL_END_GMT, max(CASE WHEN series = 'WIND_SP15' THEN v END) AS WIND_SP15,
+       max(CASE WHEN series = 'WIND_NP15' THEN v END) AS WIND_NP15, max(CASE WHEN series = 'WIND_ZP26' THEN v END) AS WIND_ZP26,
+       max(CASE WHEN series = 'SOLAR_SP15' THEN v END) AS SOLAR_SP15,
+       max(CASE WHEN series = 'SOLAR_NP15' THEN v END) AS SOLAR_NP15,
+       max(CASE WHEN series = 'SOLAR_ZP26' THEN v END) AS SOLAR_ZP26
+FROM gen GROUP BY t
+"""
+
+HOURLY_GRID_FILLED_SQL = f"""
+WITH g AS ({HOURLY_GRID_CURRENT_SQL}),
+cal AS (SELECT unnest(generate_series(min(INTERVAL_END_GMT), max(INTERVAL_END_GMT), INTERVAL 1 HOUR)) AS t FROM g)
+SELECT cal.t AS INTERVAL_END_GMT, IMP_HOURLY_AVG, WIND_SP15, WIND_NP15, WIND_ZP26, SOLAR_SP15, SOLAR_NP15, SOLAR_ZP26,
+       EXP_HOURLY_AVG, LOAD, {pacific('cal.t')} AS INTERVAL_END_PST, g.INTERVAL_END_GMT IS NULL AS is_gap
+FROM cal LEFT JOIN g ON g.INTERVAL_END_GMT = cal.t
+"""
+
+_WINDOWS = """
+WITH r AS (
+  SELECT range_id, feed,
+         CASE WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN TRY_CAST(strptime(start_date, '%Y-%m-%d') AS DATE) END AS s,
+         CASE WHEN regexp_matches(end_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN TRY_CAST(strptime(end_date, '%Y-%m-%d') AS DATE) END AS e,
+         coalesce(window_size, 20) AS n
+  FROM fetch_ranges),
+w AS (
+  SELECT range_id, feed, CAST(k AS INTEGER) AS window_no, s + CAST(k * n AS INTEGER) AS ws,
+         least(s + CAST(k * n + n - 1 AS INTEGER), e) AS we
+  FROM (SELECT *, unnest(range(0, CAST(floor(date_diff('day', s, e) / n) + 1 AS BIGINT))) AS k
+        FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND n > 0 AND e >= s))
+"""
+
+SPLIT_DATE_RANGES_SQL = _WINDOWS + """
+SELECT range_id, window_no, ws AS window_start, we AS window_end,
+       strftime(ws, '%Y%m%d') || 'T00:00-0000' AS window_start_text, strftime(we, '%Y%m%d') || 'T23:59-0000' AS window_end_text
+FROM w
+"""
+
+REPORT_REQUESTS_SQL = _WINDOWS + """
+SELECT w.range_id, w.window_no, f.feed, f.queryname, f.market_run_id,
+       strftime(ws, '%Y%m%d') || 'T00:00-0000' AS startdatetime, strftime(we, '%Y%m%d') || 'T23:59-0000' AS enddatetime,
+       '1' AS version
+FROM w JOIN feeds f ON w.feed IS NULL OR w.feed = f.feed
+"""
+
+DEFAULT_RUN_REQUESTS_SQL = """
+SELECT window_no, feed, queryname, market_run_id, startdatetime, enddatetime, '1' AS version
+FROM (VALUES (0, '20190101T00:00-0000', '20190120T23:59-0000'), (1, '20190121T00:00-0000', '20190209T23:59-0000'),
+             (2, '20190210T00:00-0000', '20190301T23:59-0000'), (3, '20190302T00:00-0000', '20190302T23:59-0000'))
+     AS w(window_no, startdatetime, enddatetime), feeds
+"""
+
+_LANDED = """
+landed AS (SELECT DISTINCT queryname, market_run_id, startdatetime, enddatetime, version FROM payloads
+           WHERE status = 200 AND content IS NOT NULL AND octet_length(content) > 0)
+"""
+
+PENDING_REQUESTS_SQL = f"""
+WITH req AS ({REPORT_REQUESTS_SQL}),
+{_LANDED},
+wanted AS (SELECT DISTINCT queryname, market_run_id, startdatetime, enddatetime, version FROM req),
+fails AS (SELECT queryname, market_run_id, startdatetime, enddatetime, version, count(*) AS n, max(fetched_at) AS last_at
+          FROM payloads WHERE status <> 200 GROUP BY ALL)
+SELECT w.*, coalesce(f.n, 0) AS failed_attempts, f.last_at AS last_attempt_at
+FROM (SELECT * FROM wanted EXCEPT SELECT * FROM landed) w
+LEFT JOIN fails f USING (queryname, market_run_id, startdatetime, enddatetime, version)
+"""
+
+RANGE_COVERAGE_SQL = f"""
+WITH req AS ({REPORT_REQUESTS_SQL}),
+{_LANDED}
+SELECT range_id, feed, count(*) AS windows, count(l.queryname) AS landed, count(*) - count(l.queryname) AS missing,
+       count(*) = count(l.queryname) AS complete
+FROM req LEFT JOIN landed l USING (queryname, market_run_id, startdatetime, enddatetime, version)
+GROUP BY 1, 2
+"""
+
+PEAK_LOAD_DAYS_SQL = f"""
+WITH cur AS ({CURRENT_SQL}),
+d AS (SELECT CAST({pacific("t - INTERVAL 1 SECOND")} AS DATE) AS day, max(value) AS peak_mw,
+             arg_min(t, (-value, t)) AS peak_end, min(value) AS min_mw
+      FROM cur WHERE series = 'LOAD' AND value IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY peak_mw DESC, day) AS INTEGER) AS rank, day, peak_mw, peak_end, min_mw
+FROM d ORDER BY peak_mw DESC, day LIMIT 10
+"""
+
+OUTAGE_RUNS_SQL = f"""
+WITH m AS ({MISSING_INTERVALS_SQL}),
+s AS (SELECT *, CASE WHEN series IN ('IMP_HOURLY_AVG', 'EXP_HOURLY_AVG') THEN 5 ELSE 60 END AS step FROM m),
+g AS (SELECT *, epoch(missing_end) / 60 / step - row_number() OVER (PARTITION BY series ORDER BY missing_end) AS grp FROM s)
+SELECT series, min(missing_end) AS gap_start, max(missing_end) AS gap_end, count(*) AS missing_count,
+       CAST(date_diff('minute', min(missing_end), max(missing_end)) + any_value(step) AS BIGINT) AS duration_minutes
+FROM g GROUP BY series, grp
+"""
+
+APPROX_TOP_RESOURCES_SQL = """
+SELECT RESOURCE_NAME, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM trans_rows GROUP BY 1 QUALIFY share >= 0.01
+"""
+
+FLAG_OUTLIER_VALUES_SQL = f"""
+WITH cur AS (
+  SELECT {_KEY}, {num_lenient('VALUE')} AS value FROM trans_rows WHERE INTERVAL_END_GMT IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_KEY} {_ORDER_LATEST}) = 1),
+v AS (SELECT * FROM cur WHERE value IS NOT NULL),
+m AS (SELECT RESOURCE_NAME, DATA_ITEM, MARKET_RUN_ID, median(value) AS median FROM v GROUP BY ALL),
+d AS (SELECT v.*, m.median, abs(v.value - m.median) AS dev FROM v JOIN m
+      ON v.RESOURCE_NAME IS NOT DISTINCT FROM m.RESOURCE_NAME AND v.DATA_ITEM IS NOT DISTINCT FROM m.DATA_ITEM
+     AND v.MARKET_RUN_ID IS NOT DISTINCT FROM m.MARKET_RUN_ID),
+a AS (SELECT RESOURCE_NAME, DATA_ITEM, MARKET_RUN_ID, median(dev) AS mad FROM d GROUP BY ALL)
+SELECT d.RESOURCE_NAME, d.DATA_ITEM, d.MARKET_RUN_ID, d.INTERVAL_END_GMT, value, median, mad, dev / mad AS score
+FROM d JOIN a ON d.RESOURCE_NAME IS NOT DISTINCT FROM a.RESOURCE_NAME AND d.DATA_ITEM IS NOT DISTINCT FROM a.DATA_ITEM
+     AND d.MARKET_RUN_ID IS NOT DISTINCT FROM a.MARKET_RUN_ID
+WHERE mad > 0 AND dev > 10 * mad
+"""
