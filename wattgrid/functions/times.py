@@ -28,10 +28,15 @@ def _epoch_ntz() -> Column:
 
 
 def instant_micros(c) -> Column:
-    """Epoch microseconds of an offset date-time text; null when absent or invalid."""
+    """Epoch microseconds of an offset date-time text; null when absent or invalid.
+
+    The strict pattern admits only ``YYYY-MM-DDTHH:MM:SS`` plus ``Z`` or an
+    offset; the text then goes through Spark's own timestamp cast, which uses
+    the offset in the text (never the session zone) and rejects impossible
+    dates and times.
+    """
     c = _col(c)
-    parsed = F.unix_micros(F.try_to_timestamp(c, F.lit(INSTANT_FORMAT)))
-    return F.when(c.rlike(INSTANT_PATTERN), parsed)
+    return F.when(c.rlike(INSTANT_PATTERN), F.unix_micros(c.try_cast("timestamp")))
 
 
 def instant_ok(c) -> Column:

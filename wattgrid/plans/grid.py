@@ -88,32 +88,31 @@ def widen_hubs(combined: DataFrame, renewable_type: str) -> DataFrame:
     )
 
 
-def assemble(interchange: DataFrame, wind: DataFrame, solar: DataFrame, load: DataFrame) -> DataFrame:
+def assemble(interchange: DataFrame, wind: DataFrame, solar: DataFrame, load: DataFrame,
+             null_wind: DataFrame, null_solar: DataFrame, null_load: DataFrame) -> DataFrame:
     """Full outer join of imports/exports, wind, solar and load on the instant, null keys matching.
 
-    ``interchange`` has at most one row per (non-null) hour; the other inputs
-    may repeat instants and may have null ones.
+    ``interchange`` has at most one row per (non-null) hour; ``wind``,
+    ``solar`` and ``load`` have non-null instants that may repeat.  The
+    ``null_*`` inputs hold the rows whose instant is null: they all match each
+    other, so their cross product goes through a null-safe join that streams.
     """
     f_null = F.lit(None)
     long = (
         interchange.select(KEY, F.struct("IMP_HOURLY_AVG", "EXP_HOURLY_AVG").alias("f"),
                            f_null.alias("w"), f_null.alias("s"), f_null.alias("l"))
         .unionByName(wind.select(KEY, f_null.alias("f"), F.struct(*WIND_COLUMNS).alias("w"),
-                                 f_null.alias("s"), f_null.alias("l")), allowMissingColumns=False)
+                                 f_null.alias("s"), f_null.alias("l")))
         .unionByName(solar.select(KEY, f_null.alias("f"), f_null.alias("w"),
                                   F.struct(*SOLAR_COLUMNS).alias("s"), f_null.alias("l")))
         .unionByName(load.select(KEY, f_null.alias("f"), f_null.alias("w"), f_null.alias("s"),
                                  F.struct("LOAD").alias("l")))
     )
-    keyed = (
-        long.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(
-            F.first("f", ignorenulls=True).alias("f"),
-            F.collect_list("w").alias("w"),
-            F.collect_list("s").alias("s"),
-            F.collect_list("l").alias("l"),
-        )
+    keyed = long.groupBy(KEY).agg(
+        F.first("f", ignorenulls=True).alias("f"),
+        F.collect_list("w").alias("w"),
+        F.collect_list("s").alias("s"),
+        F.collect_list("l").alias("l"),
     )
     for c in ("w", "s", "l"):
         keyed = keyed.withColumn(c, F.explode_outer(c))
@@ -125,15 +124,7 @@ def assemble(interchange: DataFrame, wind: DataFrame, solar: DataFrame, load: Da
         F.col("f.EXP_HOURLY_AVG").alias("EXP_HOURLY_AVG"),
         F.col("l.LOAD").alias("LOAD"),
     )
-    # Null instants match each other: their cross product goes through a null-safe join.
-    nulls = outer_join_many(
-        [
-            wind.where(F.col(KEY).isNull()),
-            solar.where(F.col(KEY).isNull()),
-            load.where(F.col(KEY).isNull()).select(KEY, "LOAD"),
-        ],
-        [KEY],
-    ).select(
+    nulls = outer_join_many([null_wind, null_solar, null_load.select(KEY, "LOAD")], [KEY]).select(
         KEY, F.lit(None).cast("double").alias("IMP_HOURLY_AVG"), *WIND_COLUMNS, *SOLAR_COLUMNS,
         F.lit(None).cast("double").alias("EXP_HOURLY_AVG"), "LOAD",
     )
@@ -158,11 +149,18 @@ def hourly_grid(
     """
     interchange = hourly_interchange_wide(trans_rows, interchange_items).select(
         KEY, "IMP_HOURLY_AVG", "EXP_HOURLY_AVG")
-    combined = combine_hubs(gen_rows)
-    wind = widen_hubs(combined, "Wind")
-    solar = widen_hubs(combined, "Solar")
-    load = load_series(load_rows).select(KEY, "LOAD")
-    grid = with_local_time(assemble(interchange, wind, solar, load)).select(*GRID_COLUMNS)
+    # Rows without an interval end are split off on the raw text, so that filter reaches the scans.
+    has_end, no_end = F.col(KEY).isNotNull(), F.col(KEY).isNull()
+    combined = combine_hubs(gen_rows.where(has_end))
+    null_combined = combine_hubs(gen_rows.where(no_end))
+    grid = assemble(
+        interchange,
+        widen_hubs(combined, "Wind"), widen_hubs(combined, "Solar"),
+        load_series(load_rows.where(has_end)).select(KEY, "LOAD"),
+        widen_hubs(null_combined, "Wind"), widen_hubs(null_combined, "Solar"),
+        load_series(load_rows.where(no_end)).select(KEY, "LOAD"),
+    )
+    grid = with_local_time(grid).select(*GRID_COLUMNS)
     return order_by_interval(grid) if ordered else grid
 
 
