@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # ISO date, 'T', time to the second, then 'Z' or a +HH:MM / -HH:MM offset.
 INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
-INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 PACIFIC_ZONE = "America/Los_Angeles"
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_MINUTE = 60_000_000

@@ -1,4 +1,4 @@
-"""Exact global positions without a single-task window.
+"""Exact ranks and medians without collecting a group into one task.
 
 ``global_positions`` numbers rows in a total order.  The rows are
 range-partitioned and sorted (so a hot key is spread over many partitions),
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattgrid.session import materialize
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` (ties broken arbitrarily)."""
@@ -28,23 +30,81 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> D
     return numbered.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop("_part", "_off", "_in")
 
 
-def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "median") -> DataFrame:
+def weighted_positions(df: DataFrame, order: list[Column], weight: str, name: str = "end") -> DataFrame:
+    """Adds ``name``: the running sum of ``weight`` over all rows in ``order``, inclusive.
+
+    The same scheme as ``global_positions`` with a weight per row (for
+    example the count of a distinct value): range-partitioned sort, per
+    partition sums, offsets from the one-row-per-partition table.
+    """
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    sums = ordered.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    offsets = sums.select(
+        "_part",
+        F.coalesce(F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn("_in", F.sum(weight).over(within))
+    return numbered.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop("_part", "_off", "_in")
+
+
+def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "median",
+                  accuracy: int = 10_000, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Groups are ranked through one global sort, so a group holding a third of
-    all rows is still split across many tasks.
+    No step gathers a group in one task, so a group holding a third of all
+    rows is spread over every task:
+
+    1. one aggregation, combined map-side: per group the count and a
+       quantile sketch (``percentile_approx``, rank error at most
+       n/accuracy) giving a value bracket that surely holds the middle ranks
+       (groups smaller than ``accuracy`` take their whole range);
+    2. one aggregation, combined map-side: per group the number of values
+       below the bracket, and per group and distinct value inside the
+       bracket its count, so repeated values collapse to one row;
+    3. a range-partitioned sort of those distinct values with running
+       counts gives each value its ranks, and the middle ranks are picked.
+
+    The per-group bracket table is broadcast when it has at most
+    ``broadcast_rows`` rows (counted first), joined by a shuffle otherwise.
+    A bracket that misses the middle ranks fails the job loudly instead of
+    returning a wrong median.
     """
     keyed = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    # Null group keys sort first and equal each other, so group positions stay contiguous.
+    spread = 5.0 / accuracy
+    stats = keyed.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)], accuracy).alias("_q"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    small = F.col("_n") < accuracy
+    bounds = materialize(stats.select(
+        *group, "_n",
+        F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
+        F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi")))
+    if bounds.count() <= broadcast_rows:
+        bounds = F.broadcast(bounds)
+    joined = join_null_safe(keyed, bounds, group)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    below = joined.groupBy(*group).agg(
+        F.first("_n").alias("_n"), F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"))
+    distinct = joined.where(inside).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Null group keys sort first and equal each other, so a group's values stay contiguous.
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc()]
-    ranked = global_positions(keyed, order)
-    starts = ranked.groupBy(*group).agg(F.min("pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    joined = join_null_safe(ranked, starts, group)
-    rank = F.col("pos") - F.col("_first") + 1
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = joined.where((rank == lo) | (rank == hi))
-    return middle.groupBy(*group).agg(F.avg("_v").alias(name))
+    ends = weighted_positions(distinct, order, "_c", "_end")
+    starts = ends.groupBy(*group).agg(F.min(F.col("_end") - F.col("_c")).alias("_g0"))
+    ranked = join_null_safe(join_null_safe(ends, starts, group), below, group)
+    last = F.col("_below") + F.col("_end") - F.col("_g0")
+    first = last - F.col("_c") + 1
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.ceil((F.col("_n") + 1) / 2)
+    picked = ranked.groupBy(*group).agg(
+        F.max(F.when((first <= k1) & (k1 <= last), F.col("_v"))).alias("_v1"),
+        F.max(F.when((first <= k2) & (k2 <= last), F.col("_v"))).alias("_v2"))
+    ok = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
+    median = (F.col("_v1") + F.col("_v2")) / 2
+    return picked.select(*group, F.when(ok, median).otherwise(
+        F.raise_error(F.lit("median bracket missed the middle ranks")).cast("double")).alias(name))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

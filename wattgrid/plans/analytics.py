@@ -30,6 +30,7 @@ from wattgrid.functions import (
 )
 from wattgrid.operators.current import fetch_order, latest_records
 from wattgrid.operators.ranking import exact_medians, join_null_safe
+from wattgrid.session import materialize
 from wattgrid.operators.series import (
     GENERATION_SERIES,
     INTERCHANGE_ITEMS,
@@ -336,9 +337,11 @@ def flag_outlier_values(trans_rows: DataFrame, threshold: float = 10.0) -> DataF
     """Current numeric values more than ``threshold`` median absolute deviations from their series median."""
     group = ["RESOURCE_NAME", "DATA_ITEM", "MARKET_RUN_ID"]
     cur = latest_records(trans_rows.where(F.col("INTERVAL_END_GMT").isNotNull()), list(SERIES_KEY), ["VALUE"])
-    vals = cur.select(*SERIES_KEY, parse_number_lenient("VALUE").alias("value")).where(F.col("value").isNotNull())
+    vals = materialize(
+        cur.select(*SERIES_KEY, parse_number_lenient("VALUE").alias("value")).where(F.col("value").isNotNull()))
     med = exact_medians(vals, group, "value", "median")
-    with_med = join_null_safe(vals, med, group).withColumn("dev", F.abs(F.col("value") - F.col("median")))
+    with_med = materialize(
+        join_null_safe(vals, med, group).withColumn("dev", F.abs(F.col("value") - F.col("median"))))
     mad = exact_medians(with_med, group, "dev", "mad")
     scored = join_null_safe(with_med, mad, group)
     return scored.where((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad"))).select(

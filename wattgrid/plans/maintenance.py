@@ -103,39 +103,55 @@ def _end_day(c="INTERVAL_END_GMT"):
 def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
     """Merge staged interchange records into the current-value store at ``store``.
 
-    The store has two tables partitioned by ``end_day``: ``records`` (the
-    distinct record identities seen per key) and ``current`` (per key the row
-    of the latest fetch and ``versions``).  Only days present in the batch are
-    recomputed and overwritten.
+    The store has two tables partitioned by ``end_day``: ``ids`` (the key and
+    record identity of every record seen, without copies) and ``current``
+    (per key the row of the latest fetch, and ``versions``, the number of
+    identities of the key).  Only days present in the batch are read and
+    rewritten.  The latest row of a key is the latest of its stored current
+    row and the batch rows, so replays and batch order change nothing.
     """
     key = list(SERIES_KEY)
+    value_cols = [c for c in CURRENT_COLUMNS if c not in key]
     rows = batch.where(F.col("RESOURCE_NAME").isNotNull() & F.col("DATA_ITEM").isNotNull()
                        & F.col("MARKET_RUN_ID").isNotNull() & F.col("INTERVAL_END_GMT").isNotNull())
     rows = rows.select(*CURRENT_COLUMNS).withColumn("end_day", _end_day())
-    records_path, current_path = os.path.join(store, "records"), os.path.join(store, "current")
+    ids_path, current_path = os.path.join(store, "ids"), os.path.join(store, "current")
     staging = os.path.join(store, "_merge", uuid.uuid4().hex)
-    if path_exists(spark, records_path):
-        days = rows.select("end_day").distinct()
-        stored = spark.read.parquet(records_path).join(F.broadcast(days), "end_day", "left_semi")
-        identities = stored.unionByName(rows).dropDuplicates(["end_day", "payload_id", "record_pos"])
-        # Stage the merged days first: the store cannot be read and overwritten in one job.
-        identities.write.mode("overwrite").partitionBy("end_day").parquet(staging)
-        merged = spark.read.parquet(staging)
-    else:
-        merged = rows.dropDuplicates(["end_day", "payload_id", "record_pos"])
-    current = merged.groupBy("end_day", *key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c not in key]), fetch_order()).alias("_l"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select("end_day", *key, *[F.col(f"_l.{c}").alias(c) for c in CURRENT_COLUMNS if c not in key], "versions")
-    overwrite_partitions(spark, merged, records_path)
-    overwrite_partitions(spark, current, current_path)
-
-
-def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str = "end_day") -> None:
+    id_cols = ["end_day", *key, "payload_id", "record_pos"]
+    new_ids = rows.select(*id_cols)
+    candidates = rows.select("end_day", *CURRENT_COLUMNS)
+    if path_exists(spark, current_path):
+        # The touched days: one row per UTC day, a table bounded by the calendar, broadcast.
+        days = F.broadcast(rows.select("end_day").distinct())
+        new_ids = spark.read.parquet(ids_path).join(days, "end_day", "left_semi").select(*id_cols) \
+            .unionByName(new_ids)
+        candidates = spark.read.parquet(current_path).join(days, "end_day", "left_semi") \
+            .select("end_day", *CURRENT_COLUMNS).unionByName(candidates)
+    # Materialize the merged identities once; they feed the versions and the rewrite of ``ids``.
+    new_ids.dropDuplicates(["end_day", "payload_id", "record_pos"]).write.parquet(os.path.join(staging, "ids"))
+    ids = spark.read.parquet(os.path.join(staging, "ids"))
+    versions = ids.groupBy("end_day", *key).agg(F.count(F.lit(1)).alias("versions"))
+    latest = candidates.groupBy("end_day", *key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in value_cols]), fetch_order()).alias("_l"))
+    current = latest.join(versions, ["end_day", *key]).select(
+        "end_day", *key, *[F.col(f"_l.{c}").alias(c) for c in value_cols], "versions")
+    current.write.parquet(os.path.join(staging, "current"))
+    overwrite_partitions(spark, ids, ids_path)
+    overwrite_partitions(spark, spark.read.parquet(os.path.join(staging, "current")), current_path)
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str = "end_day",
+                         files_per_partition: int = 64) -> None:
+    """Replace the partitions of ``path`` present in ``df`` (dynamic overwrite); others stay.
+
+    Rows are spread over up to ``files_per_partition`` tasks per partition
+    value (a hash salt), so one large day never lands in a single task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != column]), F.lit(files_per_partition))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+        df.repartition(column, salt).write.mode("overwrite").partitionBy(column).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

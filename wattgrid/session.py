@@ -89,3 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df):
+    """Compute ``df`` once into a Parquet table in the shared work folder and read it back.
+
+    Used where one intermediate table feeds several branches of a plan: it
+    is computed in one job (an RDD checkpoint would compute it twice), the
+    lineage is cut, and a lost executor costs nothing already written.
+    """
+    path = work_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

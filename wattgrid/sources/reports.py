@@ -165,10 +165,23 @@ def landed(payloads: DataFrame) -> DataFrame:
     return payloads.where((F.col("status") == 200) & F.col("content").isNotNull() & (F.length("content") > 0))
 
 
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread archives over all cores before decoding.
+
+    A payload table is a few large rows per file, so a scan yields few
+    partitions and one task would decode many archives in a row.  A
+    hash repartition on ``payload_id`` to a fixed count (twice the default
+    parallelism; a fixed count is not coalesced away by adaptive execution)
+    gives every core its share.
+    """
+    n = max(1, payloads.sparkSession.sparkContext.defaultParallelism * 2)
+    return payloads.repartition(n, "payload_id")
+
+
 def extract_archives(payloads: DataFrame) -> DataFrame:
     """Per landed payload: the first '.xml' member, its UTF-8 text, or an error code."""
     ship_package(payloads.sparkSession)
-    return landed(payloads).select("payload_id", "content").mapInArrow(_archive_batches, ARCHIVE_SCHEMA)
+    return spread(landed(payloads).select("payload_id", "content")).mapInArrow(_archive_batches, ARCHIVE_SCHEMA)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -182,9 +195,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     ship_package(payloads.sparkSession)
     ntz = _is_ntz(payloads, "fetched_at")
-    return _with_fetch_time(landed(payloads).select(
+    return _with_fetch_time(spread(landed(payloads).select(
         "payload_id", "feed", _micros("fetched_at", ntz).alias("fetched_us"), "content"
-    ).mapInArrow(_parsed_batches, PARSED_SCHEMA), ntz)
+    )).mapInArrow(_parsed_batches, PARSED_SCHEMA), ntz)
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -194,9 +207,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     ntz = "fetched_at" in documents.columns and _is_ntz(documents, "fetched_at")
     fetched = (_micros("fetched_at", ntz) if "fetched_at" in documents.columns
                else F.lit(None).cast("bigint"))
-    return _with_fetch_time(documents.select(
+    return _with_fetch_time(spread(documents.select(
         "payload_id", feed.alias("feed"), fetched.alias("fetched_us"), "document"
-    ).mapInArrow(_parsed_batches, PARSED_SCHEMA), ntz)
+    )).mapInArrow(_parsed_batches, PARSED_SCHEMA), ntz)
 
 
 def _is_ntz(df: DataFrame, name: str) -> bool:
