@@ -140,18 +140,17 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
     overwrite_partitions(spark, spark.read.parquet(os.path.join(staging, "current")), current_path)
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str = "end_day",
-                         files_per_partition: int = 64) -> None:
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str = "end_day") -> None:
     """Replace the partitions of ``path`` present in ``df`` (dynamic overwrite); others stay.
 
-    Rows are spread over up to ``files_per_partition`` tasks per partition
-    value (a hash salt), so one large day never lands in a single task.
+    The rows go through a rebalance on ``column``: adaptive execution splits a
+    large day over several tasks and files and packs small days together, so
+    one hot day never lands in a single task and quiet days make no tiny files.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != column]), F.lit(files_per_partition))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(column, salt).write.mode("overwrite").partitionBy(column).parquet(path)
+        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -96,9 +96,9 @@ def write_partitioned_raw(df: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # A hash salt spreads one large day over up to 64 tasks and files.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(64))
-        (opr_date_partition(df).repartition("opr_day", salt).write.mode("overwrite")
+        # A rebalance lets adaptive execution split a large day over several
+        # tasks and files and pack small days together.
+        (opr_date_partition(df).hint("rebalance", "opr_day").write.mode("overwrite")
          .partitionBy("opr_day").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
