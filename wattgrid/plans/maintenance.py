@@ -120,7 +120,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
     id_cols = ["end_day", *key, "payload_id", "record_pos"]
     new_ids = rows.select(*id_cols)
     candidates = rows.select("end_day", *CURRENT_COLUMNS)
-    if path_exists(spark, current_path):
+    existing = path_exists(spark, current_path)
+    if existing:
         # The touched days: one row per UTC day, a table bounded by the calendar, broadcast.
         days = F.broadcast(rows.select("end_day").distinct())
         new_ids = spark.read.parquet(ids_path).join(days, "end_day", "left_semi").select(*id_cols) \
@@ -128,13 +129,23 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
         candidates = spark.read.parquet(current_path).join(days, "end_day", "left_semi") \
             .select("end_day", *CURRENT_COLUMNS).unionByName(candidates)
     # Materialize the merged identities once; they feed the versions and the rewrite of ``ids``.
-    new_ids.dropDuplicates(["end_day", "payload_id", "record_pos"]).write.parquet(os.path.join(staging, "ids"))
-    ids = spark.read.parquet(os.path.join(staging, "ids"))
+    # A store being read is rewritten through a staging copy; a new store is written in place.
+    # Distinct over the key and the identity: copies collapse in a map-side hash aggregation.
+    merged_ids = new_ids.distinct()
+    if existing:
+        merged_ids.write.parquet(os.path.join(staging, "ids"))
+        ids = spark.read.parquet(os.path.join(staging, "ids"))
+    else:
+        overwrite_partitions(spark, merged_ids, ids_path)
+        ids = spark.read.parquet(ids_path)
     versions = ids.groupBy("end_day", *key).agg(F.count(F.lit(1)).alias("versions"))
     latest = candidates.groupBy("end_day", *key).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), fetch_order()).alias("_l"))
     current = latest.join(versions, ["end_day", *key]).select(
         "end_day", *key, *[F.col(f"_l.{c}").alias(c) for c in value_cols], "versions")
+    if not existing:
+        overwrite_partitions(spark, current, current_path)
+        return
     current.write.parquet(os.path.join(staging, "current"))
     overwrite_partitions(spark, ids, ids_path)
     overwrite_partitions(spark, spark.read.parquet(os.path.join(staging, "current")), current_path)
