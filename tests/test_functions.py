@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattgrid.functions import (
-    ceil_hour, floor_hour, instant_ok, number_status, pacific_offset_hours, parse_instant, parse_number,
-    parse_number_lenient, to_pacific,
+    ceil_hour, floor_hour, instant_micros, instant_ok, number_status, pacific_offset_hours, parse_instant,
+    parse_number, parse_number_lenient, to_pacific,
 )
 
 
@@ -53,3 +53,20 @@ def test_strict_instant_parse_fails_on_bad_text(spark):
     with pytest.raises(Exception, match="invalid"):
         df.select(parse_instant("t", strict=True)).collect()
     assert df.select(F.lit(1)).count() == 1
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_instant_offsets_agree_with_spark_offset_cast(spark, session_zone, zone):
+    session_zone(zone)
+    texts = ["2024-03-10T03:00:00-07:00", "2024-03-10T15:30:00+05:30", "2024-01-01T00:00:00+18:00",
+             "2024-01-01T00:00:00-18:00", "2024-01-01T00:00:00+18:01", "2024-01-01T00:00:00+19:00",
+             "2024-01-01T00:00:00+05:60", "2024-01-01T00:00:00-12:45", "2024-02-29T23:59:59Z",
+             "2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00+0000", "2024-1-01T00:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    c = F.col("t")
+    offset_cast = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"),
+                         F.unix_micros(c.try_cast("timestamp")))
+    got = df.select("t", instant_micros("t").alias("m"), offset_cast.alias("want")).collect()
+    for r in got:
+        assert r["m"] == r["want"], r["t"]
+    assert sum(r["m"] is not None for r in got) == 6

@@ -26,16 +26,35 @@ def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def instant_micros(c) -> Column:
-    """Epoch microseconds of an offset date-time text; null when absent or invalid.
+def _offset_minutes(c: Column) -> Column:
+    # After the 19 characters of date and time: 'Z', or a sign, HH, ':' and MM.
+    sign = F.when(F.substring(c, 20, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    hours, minutes = F.substring(c, 21, 2).cast("int"), F.substring(c, 24, 2).cast("int")
+    return F.when(F.length(c) == 20, F.lit(0)).otherwise(sign * (hours * 60 + minutes))
+
+
+def _utc_wall(c: Column) -> Column:
+    """UTC wall time (timestamp_ntz) of an offset date-time text; null when absent or invalid.
 
     The strict pattern admits only ``YYYY-MM-DDTHH:MM:SS`` plus ``Z`` or an
-    offset; the text then goes through Spark's own timestamp cast, which uses
-    the offset in the text (never the session zone) and rejects impossible
-    dates and times.
+    offset.  The date and time go through Spark's zone-free timestamp cast,
+    which rejects impossible dates and times; offsets are valid up to 18:00
+    with minutes below 60 (the range of a zone offset).  A zero offset, the
+    usual case, needs no arithmetic; any other is subtracted.  The session
+    zone never enters.
     """
-    c = _col(c)
-    return F.when(c.rlike(INSTANT_PATTERN), F.unix_micros(c.try_cast("timestamp")))
+    minutes = F.substring(c, 24, 2).cast("int")
+    offset = _offset_minutes(c)
+    zero = F.substring(c, 20, 6).isin("Z", "+00:00", "-00:00")
+    valid = c.rlike(INSTANT_PATTERN)
+    wall = F.substring(c, 1, 19).try_cast("timestamp_ntz")
+    return (F.when(valid & zero, wall)
+            .when(valid & (minutes < 60) & (F.abs(offset) <= 18 * 60), F.timestamp_add("MINUTE", -offset, wall)))
+
+
+def instant_micros(c) -> Column:
+    """Epoch microseconds of an offset date-time text; null when absent or invalid."""
+    return ntz_micros(_utc_wall(_col(c)))
 
 
 def instant_ok(c) -> Column:
@@ -60,7 +79,7 @@ def parse_instant(c, strict: bool = False, what: str = "INTERVAL_END_GMT") -> Co
     Invalid text gives null, or fails the job when ``strict``.
     """
     c = _col(c)
-    value = ntz_from_micros(instant_micros(c))
+    value = _utc_wall(c)
     if not strict:
         return value
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(value.isNotNull(), value).otherwise(
