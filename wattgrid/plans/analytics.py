@@ -182,11 +182,16 @@ def outage_runs(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame
 def duplicate_intervals(trans_rows: DataFrame) -> DataFrame:
     """Series intervals delivered more than once: rows, fetches, distinct rows and values, conflicts.
 
-    Rows are hash-partitioned on the key once; the whole-row distinct and the
-    per-key counts then run without further shuffles.
+    Rows are hash-partitioned on the key once; a count over each key (a
+    window on that partitioning) keeps only keys delivered more than once,
+    and the whole-row distinct and the distinct counts then run on those few
+    rows, all without further shuffles.  A key is one interval of one series,
+    so no key gathers much.
     """
     key = list(SERIES_KEY)
     rows = trans_rows.where(F.col("INTERVAL_END_GMT").isNotNull()).repartition(*key)
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).where(
+        F.col("_n") > 1).drop("_n")
     whole = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
     return whole.groupBy(*key).agg(
         F.sum("_c").alias("rows"),
@@ -199,9 +204,16 @@ def duplicate_intervals(trans_rows: DataFrame) -> DataFrame:
 
 
 def revision_audit(trans_rows: DataFrame) -> DataFrame:
-    """For intervals fetched by two or more payloads: first and latest value, change flag and delay."""
+    """For intervals fetched by two or more payloads: first and latest value, change flag and delay.
+
+    As in ``duplicate_intervals``, one hash partitioning on the key and a
+    per-key count keep only keys with more than one row before the
+    aggregation; everything after runs on that partitioning.
+    """
     key = list(SERIES_KEY)
-    rows = trans_rows.where(F.col("INTERVAL_END_GMT").isNotNull())
+    rows = trans_rows.where(F.col("INTERVAL_END_GMT").isNotNull()).repartition(*key)
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*key))).where(
+        F.col("_n") > 1).drop("_n")
     first_order = F.struct(F.col("fetched_at"), F.col("payload_id"), F.col("record_pos"))
     agg = rows.groupBy(*key).agg(
         F.count_distinct("payload_id").alias("fetches"),
