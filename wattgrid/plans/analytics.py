@@ -391,9 +391,9 @@ def approx_top_resources(trans_rows: DataFrame, threshold: float = 0.01) -> Data
     same small per-resource table.
     """
     counts = trans_rows.groupBy("RESOURCE_NAME").agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "RESOURCE_NAME", "rows", (F.col("rows") / F.col("_total")).alias("share")).where(
+    # The total is a scalar subquery: computed once, handed to every task as a constant.
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select("RESOURCE_NAME", "rows", (F.col("rows") / total).alias("share")).where(
         F.col("share") >= threshold)
 
 

@@ -60,12 +60,12 @@ def load_forecast_day_ahead(spark: SparkSession, load_rows: DataFrame, model_dir
     local = to_pacific(KEY)
     hod = F.hour(local).alias("hod")
     profile = train.groupBy(hod).agg(F.avg("load").alias("hod_mean"))
-    overall = train.agg(F.avg("load").alias("overall"))
+    overall = train.agg(F.avg("load")).scalar()
     featured = (ranked.join(_lag(ranked, 24, "lag24"), KEY, "left")
                 .join(_lag(ranked, 168, "lag168"), KEY, "left")
                 .withColumn("hod", hod)
                 .join(F.broadcast(profile), "hod", "left")
-                .crossJoin(F.broadcast(overall))
+                .withColumn("overall", overall)
                 .withColumn("naive", F.coalesce("lag168", "lag24")))
     complete = F.lit(True)
     for f in FEATURES:
