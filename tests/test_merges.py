@@ -52,3 +52,12 @@ def test_fetch_gives_up_after_attempt_limit_and_keeps_no_body_on_errors():
     assert SV.fetch_one({}, lambda p: (429, None), sleep=waits.append, max_attempts=4) == (429, None, 4)
     assert len(waits) == 3
     assert SV.fetch_one({}, lambda p: (500, b"oops"), sleep=waits.append) == (500, None, 1)
+
+
+def test_semi_join_keys_same_rows_broadcast_or_shuffled(spark):
+    from wattgrid.operators.joins import semi_join_keys
+    rows = spark.createDataFrame([(1, "d1"), (2, "d2"), (3, None), (4, "d1")], "id int, day string")
+    keys = spark.createDataFrame([("d1",), ("d3",), (None,)], "day string")
+    small = sorted(r["id"] for r in semi_join_keys(rows, keys, "day").collect())
+    large = sorted(r["id"] for r in semi_join_keys(rows, keys, "day", max_broadcast_rows=1).collect())
+    assert small == large == [1, 4]

@@ -36,3 +36,14 @@ def outer_join_many(frames: Sequence[DataFrame], keys: Sequence[str], suffixes=(
         out += [F.col(f"r.`{c}`").alias(c + suffixes[1] if c in clash else c) for c in right_cols]
         result = lhs.join(rhs, cond, "full").select(*out)
     return result
+
+
+def semi_join_keys(df: DataFrame, keys: DataFrame, on: str | list[str], max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Rows of ``df`` whose ``on`` values appear in ``keys`` (a left semi join).
+
+    ``keys`` is counted first and broadcast only when it has at most
+    ``max_broadcast_rows`` rows (for example the days a batch touches);
+    a larger key table is joined by a shuffle instead.
+    """
+    small = keys.count() <= max_broadcast_rows
+    return df.join(F.broadcast(keys) if small else keys, on, "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattgrid.functions import floor_hour, ntz_micros, number_status, parse_instant, parse_number_lenient
 from wattgrid.operators.current import fetch_order
+from wattgrid.operators.joins import semi_join_keys
 from wattgrid.plans.analytics import SERIES_KEY, validate_rows
 from wattgrid.session import path_exists
 
@@ -122,11 +123,12 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
     candidates = rows.select("end_day", *CURRENT_COLUMNS)
     existing = path_exists(spark, current_path)
     if existing:
-        # The touched days: one row per UTC day, a table bounded by the calendar, broadcast.
-        days = F.broadcast(rows.select("end_day").distinct())
-        new_ids = spark.read.parquet(ids_path).join(days, "end_day", "left_semi").select(*id_cols) \
+        # The touched days (one row per day of the batch) prune the stored partitions;
+        # they are broadcast when their counted number is small, else shuffled.
+        days = rows.select("end_day").distinct()
+        new_ids = semi_join_keys(spark.read.parquet(ids_path), days, "end_day").select(*id_cols) \
             .unionByName(new_ids)
-        candidates = spark.read.parquet(current_path).join(days, "end_day", "left_semi") \
+        candidates = semi_join_keys(spark.read.parquet(current_path), days, "end_day") \
             .select("end_day", *CURRENT_COLUMNS).unionByName(candidates)
     # Materialize the merged identities once; they feed the versions and the rewrite of ``ids``.
     # A store being read is rewritten through a staging copy; a new store is written in place.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.functions import floor_hour
+from wattgrid.operators.joins import semi_join_keys
 from wattgrid.operators.series import interchange_5min
 from wattgrid.plans import ingest as I
 from wattgrid.plans.analytics import validate_rows
@@ -68,7 +69,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     upd = spark.read.parquet(os.path.join(staging, "updates"))
     if path_exists(spark, path):
         days = upd.select(part).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(days), part, "left_semi")
+        stored = semi_join_keys(spark.read.parquet(path), days, part)
         kept = stored.join(upd.select(*keys), keys, "left_anti")
         combined = kept.unionByName(upd.select(*stored.columns))
     else:
