@@ -60,9 +60,10 @@ def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "medi
        quantile sketch (``percentile_approx``, rank error at most
        n/accuracy) giving a value bracket that surely holds the middle ranks
        (groups smaller than ``accuracy`` take their whole range);
-    2. one aggregation, combined map-side: per group the number of values
-       below the bracket, and per group and distinct value inside the
-       bracket its count, so repeated values collapse to one row;
+    2. one aggregation, combined map-side: per group and distinct value
+       inside the bracket its count (repeated values collapse to one row),
+       and per group one cell for the values outside it with the number
+       below the bracket;
     3. a range-partitioned sort of those distinct values with running
        counts gives each value its ranks, and the middle ranks are picked.
 
@@ -86,9 +87,14 @@ def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "medi
         bounds = F.broadcast(bounds)
     joined = join_null_safe(keyed, bounds, group)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    below = joined.groupBy(*group).agg(
-        F.first("_n").alias("_n"), F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"))
-    distinct = joined.where(inside).groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # One aggregation: a cell per distinct value inside the bracket, and one
+    # cell (null value) per group for everything outside it, with the count
+    # below the bracket.
+    cells = joined.groupBy(*group, F.when(inside, F.col("_v")).alias("_v")).agg(
+        F.max("_n").alias("_n"), F.count(F.lit(1)).alias("_c"),
+        F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"))
+    below = cells.groupBy(*group).agg(F.max("_n").alias("_n"), F.sum("_below").alias("_below"))
+    distinct = cells.where(F.col("_v").isNotNull()).select(*group, "_v", "_c")
     # Null group keys sort first and equal each other, so a group's values stay contiguous.
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc()]
     ends = weighted_positions(distinct, order, "_c", "_end")
