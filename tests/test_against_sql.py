@@ -34,7 +34,7 @@ CASES = [
     ("parse_number", A.PARSE_NUMBER_SQL), ("floor_hour", A.FLOOR_HOUR_SQL), ("drop_time_zone", A.DROP_TIME_ZONE_SQL),
     ("dedupe_staged_rows", A.DEDUPE_SQL), ("write_raw_table", A.WRITE_RAW_TABLE_SQL),
     ("stream_hourly_interchange", GS.HOURLY_MEAN_SQL), ("stream_upsert_latest", A.UPSERT_LATEST_SQL),
-    ("stream_validate_rows", A.STREAM_VALIDATE_ROWS_SQL),
+    ("stream_validate_rows", A.STREAM_VALIDATE_ROWS_SQL), ("hourly_grid_local_day", A.HOURLY_GRID_LOCAL_DAY_SQL),
 ]
 
 

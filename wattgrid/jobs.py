@@ -299,6 +299,11 @@ def operating_day_hours(spark, tables_dir):
     return _A().operating_day_hours(_t(spark, tables_dir, "load_rows"))
 
 
+def hourly_grid_local_day(spark, tables_dir):
+    """The current hourly grid summed per US Pacific operating day (23-, 24- and 25-hour days)."""
+    return _A().grid_local_day_energy(G.hourly_grid_current(*_raw(spark, tables_dir)))
+
+
 def peak_load_days(spark, tables_dir):
     return _A().peak_load_days(_t(spark, tables_dir, "load_rows"))
 

@@ -285,6 +285,43 @@ def peak_load_days(load_rows: DataFrame, top: int = 10) -> DataFrame:
                          "min_mw")
 
 
+def _sum_present(*cols: str) -> Column:
+    """Sum of the non-null values of ``cols`` over the group; null when there is none."""
+    total = None
+    for c in cols:
+        part = F.coalesce(F.sum(c), F.lit(0.0))
+        total = part if total is None else total + part
+    anything = F.lit(False)
+    for c in cols:
+        anything = anything | (F.count(c) > 0)
+    return F.when(anything, total)
+
+
+def grid_local_day_energy(grid: DataFrame) -> DataFrame:
+    """Energy per US Pacific operating day from a current hourly grid (one row per UTC hour).
+
+    An hour belongs to the operating day in which it starts: the Pacific date
+    one second before its UTC end, so the hour ending at local midnight closes
+    the previous day.  A day has 23, 24 or 25 hours at clock changes;
+    ``expected_hours`` states which and ``complete`` tells whether all are
+    present.  Hourly megawatt means sum to megawatt-hours; solar and wind add
+    their three hubs, and absent values are skipped (a measure with no value
+    in the day is null).  One map-side-combined aggregation on the day.
+    """
+    day = F.to_date(to_pacific(F.timestamp_add("SECOND", F.lit(-1), F.col("INTERVAL_END_GMT"))))
+    out = grid.where(F.col("INTERVAL_END_GMT").isNotNull()).groupBy(day.alias("opr_day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("LOAD").alias("load_mwh"),
+        _sum_present("SOLAR_SP15", "SOLAR_NP15", "SOLAR_ZP26").alias("solar_mwh"),
+        _sum_present("WIND_SP15", "WIND_NP15", "WIND_ZP26").alias("wind_mwh"),
+        F.sum("IMP_HOURLY_AVG").alias("import_mwh"),
+        F.sum("EXP_HOURLY_AVG").alias("export_mwh"))
+    expected = pacific_day_hours(F.col("opr_day"))
+    return out.select("opr_day", "hours", expected.alias("expected_hours"),
+                      (F.col("hours") == expected).alias("complete"),
+                      "load_mwh", "solar_mwh", "wind_mwh", "import_mwh", "export_mwh")
+
+
 def _all_rows(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame, cols) -> DataFrame:
     def pick(df, name):
         return df.select(F.lit(name).alias("table_name"), *[

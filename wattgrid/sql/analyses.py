@@ -299,6 +299,27 @@ SELECT cal.t AS INTERVAL_END_GMT, IMP_HOURLY_AVG, WIND_SP15, WIND_NP15, WIND_ZP2
 FROM cal LEFT JOIN g ON g.INTERVAL_END_GMT = cal.t
 """
 
+_DAY_HOURS = ("CAST(date_diff('hour', timezone('UTC', timezone('America/Los_Angeles', CAST(opr_day AS TIMESTAMP))), "
+              "timezone('UTC', timezone('America/Los_Angeles', CAST(opr_day + 1 AS TIMESTAMP)))) AS INTEGER)")
+
+
+def _sum_present(*cols: str) -> str:
+    counts = " + ".join(f"count({c})" for c in cols)
+    sums = " + ".join(f"coalesce(sum({c}), 0)" for c in cols)
+    return f"CASE WHEN {counts} > 0 THEN {sums} END"
+
+
+HOURLY_GRID_LOCAL_DAY_SQL = f"""
+WITH g AS ({HOURLY_GRID_CURRENT_SQL}),
+d AS (SELECT CAST({pacific("INTERVAL_END_GMT - INTERVAL 1 SECOND")} AS DATE) AS opr_day, *
+      FROM g WHERE INTERVAL_END_GMT IS NOT NULL)
+SELECT opr_day, count(*) AS hours, {_DAY_HOURS} AS expected_hours, count(*) = {_DAY_HOURS} AS complete,
+       sum(LOAD) AS load_mwh, {_sum_present("SOLAR_SP15", "SOLAR_NP15", "SOLAR_ZP26")} AS solar_mwh,
+       {_sum_present("WIND_SP15", "WIND_NP15", "WIND_ZP26")} AS wind_mwh,
+       sum(IMP_HOURLY_AVG) AS import_mwh, sum(EXP_HOURLY_AVG) AS export_mwh
+FROM d GROUP BY opr_day
+"""
+
 _WINDOWS = """
 WITH r AS (
   SELECT range_id, feed,
