@@ -126,3 +126,23 @@ def test_quarantine_summary_counts(spark, sf):
     records = Counter((r["table_name"].replace("_rows", ""), r["reason"]) for r in jobs.validate_staged_rows(spark, sf).collect())
     assert {k[1:]: v for k, v in summary.items() if k[0] == "record"} == dict(records)
     assert all(k[2] in ("not_zip", "no_xml_member", "not_utf8", "bad_xml") for k in summary if k[0] == "payload")
+
+
+def test_streaming_late_arrivals_over_many_batches_equals_batch(spark, sf, tmp_path):
+    from wattgrid.plans.analytics import late_arrivals
+    from wattgrid.streaming.jobs import stream_late_arrivals
+    trans = spark.read.parquet(os.path.join(sf, "trans_rows.parquet"))
+    source = str(tmp_path / "source")
+    # Rows dealt round-robin into four files: each day's rows arrive over four micro-batches.
+    trans.repartition(4).write.parquet(source)
+    result = str(tmp_path / "result")
+    stream_late_arrivals(spark, source, result, str(tmp_path / "checkpoint"))
+    cols = ["end_date", "rows", "late_rows", "max_lateness_hours", "mean_lateness_hours"]
+    got = {r["end_date"]: r for r in spark.read.parquet(result).select(*cols).collect()}
+    want = {r["end_date"]: r for r in late_arrivals(trans).select(*cols).collect()}
+    assert got.keys() == want.keys()
+    for day, w in want.items():
+        g = got[day]
+        assert (g["rows"], g["late_rows"]) == (w["rows"], w["late_rows"]), day
+        assert math.isclose(g["max_lateness_hours"], w["max_lateness_hours"], rel_tol=1e-12)
+        assert math.isclose(g["mean_lateness_hours"], w["mean_lateness_hours"], rel_tol=1e-9)

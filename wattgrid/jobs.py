@@ -478,6 +478,14 @@ def stream_hourly_interchange(spark, tables_dir):
     return spark.read.parquet(result).select("direction", "HOUR", "HOURLY_AVG", "n_values")
 
 
+def stream_late_arrivals(spark, tables_dir):
+    """Lateness per UTC day maintained from a stream of staged interchange records."""
+    result = work_path(spark, "stream_late")
+    _S().stream_late_arrivals(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
+    return spark.read.parquet(result).select("end_date", "rows", "late_rows", "max_lateness_hours",
+                                             "mean_lateness_hours")
+
+
 def stream_upsert_latest(spark, tables_dir):
     store = work_path(spark, "stream_current")
     _S().stream_upsert_latest(spark, _path(tables_dir, "trans_rows"), store, work_path(spark, "ckpt"))

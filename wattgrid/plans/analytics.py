@@ -234,14 +234,18 @@ def _micros_any(c: Column, dtype) -> Column:
     return ntz_micros(c) if dtype.typeName() == "timestamp_ntz" else F.unix_micros(c)
 
 
-def late_arrivals(trans_rows: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
-    """Per UTC day of the interval end: rows, rows later than the threshold, max and mean lateness in hours."""
+def lateness_rows(trans_rows: DataFrame) -> DataFrame:
+    """Per staged row with a valid interval end: its UTC end date and lateness ``h`` (fetch minus end, hours)."""
     dtype = trans_rows.schema["fetched_at"].dataType
     rows = trans_rows.select(instant_micros("INTERVAL_END_GMT").alias("m"), "fetched_at").where(
         F.col("m").isNotNull())
     lateness = (_micros_any(F.col("fetched_at"), dtype) - F.col("m")) / F.lit(float(MICROS_PER_HOUR))
-    return rows.select(F.to_date(ntz_from_micros("m")).alias("end_date"), lateness.alias("h")).groupBy(
-        "end_date").agg(
+    return rows.select(F.to_date(ntz_from_micros("m")).alias("end_date"), lateness.alias("h"))
+
+
+def late_arrivals(trans_rows: DataFrame, threshold_hours: float = 48.0) -> DataFrame:
+    """Per UTC day of the interval end: rows, rows later than the threshold, max and mean lateness in hours."""
+    return lateness_rows(trans_rows).groupBy("end_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("h") > threshold_hours, F.lit(1))).alias("late_rows"),
         F.max("h").alias("max_lateness_hours"),

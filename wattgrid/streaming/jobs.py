@@ -26,7 +26,7 @@ from wattgrid.functions import floor_hour
 from wattgrid.operators.joins import semi_join_keys
 from wattgrid.operators.series import interchange_5min
 from wattgrid.plans import ingest as I
-from wattgrid.plans.analytics import validate_rows
+from wattgrid.plans.analytics import lateness_rows, validate_rows
 from wattgrid.plans.incremental import TABLES, GridStore
 from wattgrid.plans.maintenance import merge_latest, overwrite_partitions
 from wattgrid.session import path_exists
@@ -99,6 +99,32 @@ def stream_hourly_interchange(spark: SparkSession, source: str, result: str, che
     return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
+def stream_late_arrivals(spark: SparkSession, source: str, result: str, checkpoint: str,
+                         threshold_hours: float = 48.0):
+    """Lateness per UTC day of the interval end, kept up to date as staged interchange records stream in.
+
+    The stream keeps per day the running row count, late-row count, maximum
+    and sum of lateness (state bounded by the number of days, not records);
+    each micro-batch upserts the days it changed into the result table,
+    partitioned by month.  Late records are never dropped.
+    """
+    rows = lateness_rows(stream_table(spark, source))
+    totals = rows.groupBy("end_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("h") > threshold_hours, F.lit(1))).alias("late_rows"),
+        F.max("h").alias("max_lateness_hours"),
+        F.sum("h").alias("_sum"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        out = batch.select(
+            "end_date", "rows", "late_rows", "max_lateness_hours",
+            (F.col("_sum") / F.col("rows")).alias("mean_lateness_hours"),
+            F.concat(F.lit("m"), F.date_format("end_date", "yyyy-MM")).alias("month"))
+        upsert_by_key(spark, out, result, ["end_date"], "month")
+
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
 def stream_upsert_latest(spark: SparkSession, source: str, store: str, checkpoint: str):
     """Merge each micro-batch of staged interchange records into the current-value store."""
     def write(batch: DataFrame, epoch: int) -> None:
