@@ -523,6 +523,11 @@ def load_forecast_day_ahead(spark, tables_dir):
     return forecast(spark, _t(spark, tables_dir, "load_rows"), work_path(spark, "load_forecast"))
 
 
+def stale_series(spark, tables_dir):
+    """Per named series: latest valid interval end and its lag behind the latest end of its table."""
+    return _A().stale_series(*_raw(spark, tables_dir))
+
+
 def grid_series_completeness(spark, tables_dir):
     """Per UTC day and named series: delivered intervals against the day's expected slots."""
     return _A().grid_series_completeness(*_raw(spark, tables_dir))

@@ -505,3 +505,21 @@ def grid_series_completeness(load_rows: DataFrame, gen_rows: DataFrame, trans_ro
     return per_day.select("series", "day", "delivered", expected.alias("expected"),
                           (expected - F.col("delivered")).alias("missing"),
                           (F.col("delivered") >= expected).alias("complete"))
+
+
+def stale_series(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame) -> DataFrame:
+    """Per named series: its latest valid interval end and how far it lags its own table.
+
+    A series whose latest end is hours behind the latest end of the other
+    named series of the same table points at a feed that stopped
+    delivering.  One aggregation per series (combined map-side); the
+    per-table maximum is a window over that table of a few rows.
+    """
+    rows = named_series_rows(load_rows, gen_rows, trans_rows).select(
+        "source_table", "series", instant_micros("INTERVAL_END_GMT").alias("m")).where(F.col("m").isNotNull())
+    per = rows.groupBy("source_table", "series").agg(F.max("m").alias("_last"), F.count(F.lit(1)).alias("rows"))
+    table_last = F.max("_last").over(Window.partitionBy("source_table"))
+    return per.select(
+        "source_table", "series", ntz_from_micros("_last").alias("latest_end"),
+        ntz_from_micros(table_last).alias("table_latest_end"),
+        ((table_last - F.col("_last")) / F.lit(float(MICROS_PER_HOUR))).alias("lag_hours"), "rows")

@@ -417,3 +417,13 @@ FROM d JOIN a ON d.RESOURCE_NAME IS NOT DISTINCT FROM a.RESOURCE_NAME AND d.DATA
      AND d.MARKET_RUN_ID IS NOT DISTINCT FROM a.MARKET_RUN_ID
 WHERE mad > 0 AND dev > 10 * mad
 """
+
+
+STALE_SERIES_SQL = f"""
+SELECT source_table, series, latest_end, max(latest_end) OVER (PARTITION BY source_table) AS table_latest_end,
+       epoch_us(max(latest_end) OVER (PARTITION BY source_table) - latest_end) / 3600e6 AS lag_hours, rows
+FROM (SELECT CASE WHEN series = 'LOAD' THEN 'load_rows'
+                  WHEN series IN ('IMP_HOURLY_AVG', 'EXP_HOURLY_AVG') THEN 'trans_rows' ELSE 'gen_rows' END AS source_table,
+             series, max(t) AS latest_end, count(*) AS rows
+      FROM (SELECT series, {inst('INTERVAL_END_GMT')} AS t FROM ({NAMED_ROWS_SQL})) WHERE t IS NOT NULL GROUP BY 1, 2)
+"""
