@@ -56,3 +56,19 @@ def test_positions_follow_order_and_weights(spark):
     for r in ends:
         running += r["w"]
         assert r["end"] == running
+
+
+def test_positions_stay_exact_when_rows_carry_wide_columns(spark):
+    """Every row keeps its columns and gets one position, over many sort partitions."""
+    from pyspark.sql import functions as F
+
+    from wattgrid.operators.ranking import global_positions, weighted_positions
+
+    n = 1_500_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).alias("k"), F.repeat(F.lit("x"), 40).alias("pad"))
+    out = global_positions(df, [F.col("k")])
+    got = out.agg(F.count(F.lit(1)), F.count_distinct("pos"), F.min("pos"), F.max("pos"),
+                  F.sum(F.when(F.col("pos") != F.col("k") + 1, 1).otherwise(0)), F.min(F.length("pad"))).first()
+    assert tuple(got) == (n, n, 1, n, 0, 40)
+    ends = weighted_positions(df.limit(50_000).withColumn("w", F.lit(2)), [F.col("k")], "w")
+    assert tuple(ends.agg(F.count(F.lit(1)), F.count_distinct("end"), F.max("end")).first()) == (50_000, 50_000, 100_000)

@@ -1,9 +1,11 @@
 """Exact ranks and medians without collecting a group into one task.
 
 ``global_positions`` numbers rows in a total order.  The rows are
-range-partitioned and sorted (so a hot key is spread over many partitions),
-each partition is counted, and a partition's offset is the sum of the counts
-before it.  Only the per-partition counts (one row per partition) are
+range-partitioned and sorted (so a hot key is spread over many partitions)
+and stored once with an id that holds the partition and the row's place in
+it; the counts and the rows are then read from the same stored table, so both
+always speak of the same partitions.  A partition's offset is the sum of the
+counts before it.  Only the per-partition counts (one row per partition) are
 windowed together.  This gives exact ranks inside skewed groups, e.g. for
 exact medians.
 """
@@ -15,38 +17,48 @@ from pyspark.sql import functions as F
 
 from wattgrid.session import materialize
 
+# monotonically_increasing_id keeps the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
+
+
+def _stored_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted and stored, with ``_part`` and ``_place`` (from 0) of each row."""
+    stored = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    return stored.withColumns({
+        "_part": F.shiftright("_id", _PLACE_BITS),
+        "_place": F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)),
+    }).drop("_id")
+
+
+def _offsets(ordered: DataFrame, amount: Column) -> DataFrame:
+    """Per partition the sum of ``amount`` over all partitions before it."""
+    sums = ordered.groupBy("_part").agg(amount.alias("_w"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select("_part", F.coalesce(F.sum("_w").over(before), F.lit(0)).alias("_off"))
+
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in ``order`` (ties broken arbitrarily)."""
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    within = Window.partitionBy("_part").orderBy(*order)
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn("_in", F.row_number().over(within))
-    return numbered.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop("_part", "_off", "_in")
+    ordered = _stored_in_order(df, order)
+    offsets = _offsets(ordered, F.count(F.lit(1)))
+    return (ordered.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_off") + F.col("_place") + 1).cast("bigint"))
+            .drop("_part", "_off", "_place"))
 
 
 def weighted_positions(df: DataFrame, order: list[Column], weight: str, name: str = "end") -> DataFrame:
     """Adds ``name``: the running sum of ``weight`` over all rows in ``order``, inclusive.
 
     The same scheme as ``global_positions`` with a weight per row (for
-    example the count of a distinct value): range-partitioned sort, per
-    partition sums, offsets from the one-row-per-partition table.
+    example the count of a distinct value): stored sorted rows, per partition
+    sums, offsets from the one-row-per-partition table.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sums = ordered.groupBy("_part").agg(F.sum(weight).alias("_w"))
-    offsets = sums.select(
-        "_part",
-        F.coalesce(F.sum("_w").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn("_in", F.sum(weight).over(within))
-    return numbered.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop("_part", "_off", "_in")
+    ordered = _stored_in_order(df, order)
+    offsets = _offsets(ordered, F.sum(weight))
+    within = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ordered.withColumn("_in", F.sum(weight).over(within)).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint")).drop(
+        "_part", "_off", "_in", "_place")
 
 
 def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "median",

@@ -37,6 +37,7 @@ from wattgrid.functions import (
 )
 from wattgrid.operators.current import fetch_order
 from wattgrid.operators.joins import outer_join_many
+from wattgrid.operators.ranking import global_positions
 from wattgrid.operators.series import (
     EXPORT_ITEM,
     GEN_JOIN_KEYS,
@@ -170,23 +171,8 @@ def order_by_interval(grid: DataFrame) -> DataFrame:
 
 
 def numbered_by_interval(grid: DataFrame) -> DataFrame:
-    """Adds ``pos``, the 1-based position in UTC interval-end order, without a single-task window.
-
-    Rows are range-partitioned and sorted by the key; each partition's offset
-    comes from a small per-partition count, so numbering stays distributed.
-    """
-    ordered = grid.orderBy(F.col(KEY).asc_nulls_last())
-    ordered = ordered.withColumn("_part", F.spark_partition_id())
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    numbered = ordered.join(F.broadcast(offsets), "_part").withColumn(
-        "_in", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(KEY).asc_nulls_last()))
-    )
-    return numbered.select((F.col("_off") + F.col("_in")).cast("bigint").alias("pos"),
-                           *[c for c in grid.columns])
+    """Adds ``pos``, the 1-based position in UTC interval-end order, without a single-task window."""
+    return global_positions(grid, [F.col(KEY).asc_nulls_last()]).select("pos", *grid.columns)
 
 
 # ---------------------------------------------------------------------------

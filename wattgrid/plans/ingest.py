@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.series import INTERCHANGE_ITEMS, TOTALS_RESOURCE
+from wattgrid.session import ship_package
 from wattgrid.sources import reports as R
+from wattgrid.sources.files import create_file
 from wattgrid.sources.tables import FEED_FIELDS, FEED_TABLES, REPORT_FIELDS
 
 STAGED_COLUMNS = ("payload_id", "feed", "record_pos", "fetched_at") + REPORT_FIELDS
@@ -187,11 +189,11 @@ def write_xml_files(archives: DataFrame, folder: str) -> None:
     readable = archives.where(F.col("error").isNull()).select("payload_id", "document")
 
     def write_partition(rows):
-        os.makedirs(folder, exist_ok=True)
         for row in rows:
-            with open(os.path.join(folder, f"{row['payload_id']}.xml"), "wb") as fh:
-                fh.write(row["document"].encode("utf-8"))
+            with create_file(f"{folder}/{row['payload_id']}.xml") as out:
+                out.write(row["document"].encode("utf-8"))
 
+    ship_package(archives.sparkSession)
     readable.foreachPartition(write_partition)
 
 

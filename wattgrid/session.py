@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +34,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local one only when unset."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a fresh temporary folder.  On a cluster a
+    folder of one machine would be invisible to the others, so there the
+    setting is required.
+    """
     conf_value = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_value:
         conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_value:
+        master = spark.sparkContext.master or ""
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_value = tempfile.mkdtemp(prefix="wattgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", conf_value)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -56,23 +65,16 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per SparkContext).
 
-    Python tasks that call the package's own functions need it on the workers;
-    the package is zipped into the shared checkpoint folder and added with
-    ``addPyFile``.  Skipped when executors can already import it.
+    Python tasks that call the package's own functions need it on the workers.
+    The driver zips the package into a temporary folder of its own and
+    ``addPyFile`` distributes the archive, so no shared folder is involved.
     """
-    import zipfile
-
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if os.environ.get("PYTHONPATH", "").find(os.path.dirname(package_dir)) >= 0:
-        _SHIPPED.add(key)
-        return
-    target = os.path.join(checkpoint_root(spark), "wattgrid-lib", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "wattgrid.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="wattgrid-lib-"), "wattgrid.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
