@@ -31,7 +31,7 @@ from wattgrid.sources.files import create_file, open_file
 from wattgrid.sources.tables import read_table
 
 DICTIONARY_BYTES = 64 << 10
-# Pages the dictionary is built from, and how much of each; the dictionary only affects sizes.
+# About as many pages the dictionary is built from, and how much of each; the dictionary only affects sizes.
 DICTIONARY_PAGES = 500
 DICTIONARY_PAGE_BYTES = 16 << 10
 # A new file is begun after so many compressed bytes.
@@ -133,7 +133,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("sha1", F.unhex(F.sha1("payload")))
-    some = pages.orderBy(F.xxhash64("sha1", "page_id")).limit(DICTIONARY_PAGES).select(
+    # Drawn by hash, so each task returns only its share of them.
+    share = min(1.0, DICTIONARY_PAGES / max(1, pages.count()))
+    some = pages.where(F.pmod(F.xxhash64("sha1", "page_id"), F.lit(1_000_000)) < share * 1_000_000).select(
         "page_id", "url", F.substring("payload", 1, DICTIONARY_PAGE_BYTES).alias("payload")).collect()
     dictionary = build_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), None, date) for r in some])
     shared = spark.sparkContext.broadcast(dictionary)
