@@ -145,10 +145,10 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     """The language of each word in the labelling of highest score, where each change costs ``penalty``."""
     best = int(scores.sum(axis=0).argmax())
     # A detour into another language gains at most its best run of words.  If no run gains more than
-    # one change costs, one language for the whole text is the best labelling.
+    # half of what a change costs, one language for the whole text is the best labelling.
     gain = np.cumsum(scores.astype(np.float64) - scores[:, [best]], axis=0)
     floor = np.minimum(np.minimum.accumulate(np.vstack((np.zeros(gain.shape[1]), gain[:-1])), axis=0), gain)
-    if (gain - floor).max() <= penalty:
+    if (gain - floor).max() <= penalty / 2:
         return np.full(len(scores), best)
     total, came = scores[0].astype(np.float64), np.empty(scores.shape, np.int16)
     stay = np.arange(scores.shape[1])
@@ -182,12 +182,13 @@ def label(texts: list[bytes | None], model: Model) -> Iterator[tuple[str, float,
                [{"lang": model.languages[path[a]], "words": b - a} for a, b in zip(cuts, cuts[1:], strict=False)])
 
 
-def with_languages(docs: DataFrame, model: Model) -> DataFrame:
+def with_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (share of the text in that language) and ``spans``.
 
     Only the text decides.  A text that is null or has no letter is ``und``
-    with score 0 and no spans, and so is every text if no language was learned.  All rows and columns are kept; an empty table
-    stays empty.
+    with score 0 and no spans, and so is every text if no language was
+    learned.  All rows are kept, and all columns but earlier ones of these
+    three names; an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -195,7 +196,7 @@ def with_languages(docs: DataFrame, model: Model) -> DataFrame:
     added = [("lang_pred", T.StringType(), pa.string()), ("score", T.DoubleType(), pa.float64()),
              ("spans", T.ArrayType(span), pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))]
     kept = docs.drop(*[name for name, _, _ in added])
-    at = kept.columns.index("text")
+    at = kept.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,8 +73,9 @@ def _has_cue(text: Column) -> Column:
 
 
 def notices_of(files: DataFrame) -> DataFrame:
-    """(file, sentence) of each distinct sentence of a file that may be a notice, in lower case."""
-    sentences = F.filter(F.split(F.col("text"), _SENTENCE_END), lambda s: _has_cue(F.lower(s)))
+    """(file, sentence) of each distinct sentence or line of a file that may be a notice, in lower case."""
+    parts = F.concat(F.split("text", _SENTENCE_END), F.split("text", "\n"))
+    sentences = F.filter(parts, lambda s: _has_cue(F.lower(s)))
     return (files.where(_has_cue(F.lower("text")))
             .select("file", F.explode(F.array_distinct(F.transform(sentences, lambda s: F.lower(F.trim(s))))))
             .withColumnRenamed("col", "sentence"))
@@ -137,18 +138,19 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     files = files.drop("license", "cosine", "license_dir")
-    keyed = files.withColumn("file", F.xxhash64("path", "text"))
-    found = materialize(notices_of(keyed.select("file", "text")).distinct())
+    keyed = files.select(F.struct("*").alias("row"), F.xxhash64("path", "text").alias("file"),
+                         directory(F.col("path")).alias("dir"))
+    found = materialize(notices_of(keyed.select("file", "row.text")).distinct())
     matches = match_notices(found.select("sentence").distinct())
     own = materialize(found.join(matches, "sentence").groupBy("file").agg(
         F.max(F.struct("cosine", "license")).alias("best")).select("file", "best.license", "best.cosine"))
-    narrow = materialize(keyed.select("file", "path", directory(F.col("path")).alias("dir")))
+    narrow = materialize(keyed.select("file", "row.path", "dir"))
     named = beside(narrow.where(F.col("path").rlike(LICENSE_FILE)), own, ["file"]).where(F.col("license").isNotNull())
     licensed = named.groupBy(F.col("dir").alias("license_dir")).agg(
         F.max(F.struct("cosine", "license"))["license"].alias("license"))
     above = materialize(inherited(narrow.where(F.col("dir").isNotNull()).select("dir"), licensed))
-    both = beside(beside(keyed.withColumn("dir", directory(F.col("path"))), own, ["file"]), above, ["dir"])
+    both = beside(beside(keyed, own, ["file"]), above, ["dir"])
     has_own = F.col("license").isNotNull()
     return both.select(
-        *files.columns, F.coalesce("license", "inherited").alias("license"), "cosine",
+        "row.*", F.coalesce("license", "inherited").alias("license"), "cosine",
         F.when(~has_own, F.col("license_dir")).alias("license_dir"))

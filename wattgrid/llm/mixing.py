@@ -85,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     ends = materialize(weighted_positions(docs, order, "size", "end"))
     starts = ends.groupBy("source").agg(F.min(F.col("end") - F.col("size")).alias("start"))
     placed = beside(ends, join_null_safe(goals, starts, ["source"]), ["source"])
-    fits = F.col("end") - F.col("start") <= F.col("rest")
+    fits = (F.col("size") > 0) & (F.col("end") - F.col("start") <= F.col("rest"))
     placed = placed.withColumn("first_part", fits)
 
     # What the first part leaves open, and one document of each size class that could fill it.
@@ -132,15 +132,15 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as many times as the mix takes it, with its columns."""
-    keyed = docs.withColumn("_size", word_count("text"))
-    narrow = materialize(keyed.select("doc_id", "source", F.col("_size").alias("size")))
-    plan = mix_sources(narrow, ranked_weights(narrow))
-    # Rows that repeat an id, source and size are alike to the mix: they share their repetitions by rank.
-    counts = plan.groupBy("doc_id", "source", "size").agg(F.sum("repeats").alias("_n"), F.count(F.lit(1)).alias("_of"))
-    alike = counts.withColumnsRenamed({"doc_id": "_id", "source": "_source", "size": "_s"})
-    joined = keyed.join(alike, keyed["doc_id"].eqNullSafe(alike["_id"]) & keyed["source"].eqNullSafe(alike["_source"])
-                        & (keyed["_size"] == alike["_s"]))
-    times = F.ceil(F.col("_n") / F.col("_of")).cast("int")
-    return (joined.where(times > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-            .select(*docs.columns))
+    """The mix itself: each document as many times as the mix takes it, with its columns.
+
+    Rows with the same id, source and text are taken equally often.
+    """
+    key = ["doc_id", "source", "text_key"]
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("text_key"))
+    narrow = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"),
+                                     word_count("text").alias("size")))
+    taken = mix_sources(narrow, ranked_weights(narrow)).groupBy(*key).agg(
+        F.ceil(F.avg("repeats")).cast("int").alias("times")).where(F.col("times") > 0)
+    return (join_null_safe(rows, taken, key)
+            .select("row", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("row.*"))

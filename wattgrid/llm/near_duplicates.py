@@ -276,13 +276,13 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     rows = materialize(grouped(docs))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("first")
     chosen = rows.where(F.col("group").isNotNull()).groupBy("group").agg(first).select("first.doc_id", "first.text_key")
-    copies = rows.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("_copies"))
+    copies = rows.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
     chosen = materialize(join_null_safe(chosen, copies, ["doc_id", "text_key"]).union(
         rows.where(F.col("group").isNull()).select("doc_id", "text_key", F.lit(1)).distinct()))
-    chosen = chosen.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    found = docs.join(chosen, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")))
-    once, repeated = found.where(F.col("_copies") == 1), found.where(F.col("_copies") > 1)
-    return once.union(repeated.dropDuplicates(["_id", "_key"])).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    found = join_null_safe(whole, chosen, ["doc_id", "text_key"])
+    once, repeated = found.where(F.col("copies") == 1), found.where(F.col("copies") > 1)
+    return once.union(repeated.dropDuplicates(["doc_id", "text_key"])).select("row.*")
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

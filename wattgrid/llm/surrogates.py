@@ -56,25 +56,30 @@ _SURNAME = f"[{_UPPER}][{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+)?"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,}"
+              r"|(?=[0-9A-F]*[0-9])(?=[0-9A-F]*[A-F])[0-9A-F]{32,}"
               r"|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|sk|pk|xoxb)[_-][0-9A-Za-z_-]{16,})(?![0-9A-Za-z])",
     "iban": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-]|\.\d)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+    # The second form has no fixed length, so it must not run on into an address behind it.
+    "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+             r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!(?:\d{1,3}\.){3}\d)\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])",
     "name": rf"\b(?:{'|'.join(_NAMES_OF)}) {_SURNAME}",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
                               for kind, p in PATTERNS.items()))
-# An entity has a digit, an at sign or a listed name; texts without any are not searched.
-_HINT = re.compile(rf"\d{{2}}|@|\b(?:{'|'.join(_NAMES_OF)}) ")
+# The start of a token by which its issuer is known; it stays.
+_ISSUER = re.compile("AKIA|ASIA|[a-z]+[_-]|")
+# An entity has a digit, an at sign, an issuer's mark or a listed name; texts without any are not searched.
+_HINT = re.compile(rf"\d|@|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{'|'.join(_NAMES_OF)}) ")
 
 
-def permute(digits: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
-    """A keyed permutation of all digit rows with these sizes: two halves shift one another in turns."""
-    digits, half = list(digits), (len(digits) + 1) // 2
-    for turn in range(ROUNDS):
+def _scramble(digits: list[int], sizes: list[int], key: bytes, kind: str, back: bool) -> list[int]:
+    """Two halves of the digits shift one another in turns; ``back`` undoes it."""
+    digits, half, sign = list(digits), (len(digits) + 1) // 2, -1 if back else 1
+    for turn in range(ROUNDS)[::sign]:
         own, other = (range(half), range(half, len(digits))) if turn % 2 == 0 else (range(half, len(digits)), range(half))
         said = f"{kind}/{turn}/{sizes}/{[digits[i] for i in other]}".encode()
         noise = hashlib.blake2b(said, key=key, digest_size=64).digest()
@@ -82,10 +87,21 @@ def permute(digits: list[int], sizes: list[int], key: bytes, kind: str) -> list[
             if n and n % 16 == 0:
                 noise = hashlib.blake2b(noise, key=key, digest_size=64).digest()
             at = 4 * (n % 16)
-            digits[i] = (digits[i] + int.from_bytes(noise[at: at + 4], "big")) % sizes[i]
+            digits[i] = (digits[i] + sign * int.from_bytes(noise[at: at + 4], "big")) % sizes[i]
     return digits
 
 
+def permute(digits: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
+    """A keyed permutation of all digit rows with these sizes that leaves none as it is.
+
+    Between scrambling and unscrambling, the first digit moves on by one.
+    """
+    if not digits:
+        return []
+    first, *rest = _scramble(digits, sizes, key, kind, back=False)
+    return _scramble([(first + 1) % sizes[0], *rest], sizes, key, kind, back=True)
+
+
 def same_form(text: str, key: bytes, kind: str) -> str:
     """Another text of the same form: letters and digits change within their class, all else stays."""
     at = [i for i, c in enumerate(text) if c in _CLASS_OF]
@@ -114,10 +130,12 @@ def _card(text: str, key: bytes) -> str:
     return "".join(str(next(row)) if c.isdigit() else c for c in text)
 
 
-def _hex(text: str, key: bytes) -> str:
-    if not re.fullmatch("[0-9a-f]+", text):
-        return same_form(text, key, "secret")
-    return "".join("0123456789abcdef"[d] for d in permute([int(c, 16) for c in text], [16] * len(text), key, "secret"))
+def _secret(text: str, key: bytes) -> str:
+    letters = next((x for x in ("0123456789abcdef", "0123456789ABCDEF") if set(text) <= set(x)), None)
+    if letters is None:
+        issuer = _ISSUER.match(text)[0]
+        return issuer + same_form(text[len(issuer):], key, "secret")
+    return "".join(letters[d] for d in permute([int(c, 16) for c in text], [16] * len(text), key, "secret"))
 
 
 def _email(text: str, key: bytes) -> str:
@@ -141,17 +159,16 @@ def _name(text: str, key: bytes) -> str:
 
 
 _MAKERS = {
-    "email": _email, "secret": _hex, "card": _card, "name": _name, "phone": _phone,
+    "email": _email, "secret": _secret, "card": _card, "name": _name, "phone": _phone,
     "ip": lambda text, key: ".".join(map(str, permute([int(x) for x in text.split(".")], [256] * 4, key, "ip"))),
 }
 
 
 @lru_cache(maxsize=10_000)
 def surrogate(kind: str, text: str, key: bytes) -> str:
-    """The surrogate of an entity; the permutation goes on in the rare case that it gives the entity itself."""
-    make = _MAKERS.get(kind, lambda t, k: same_form(t, k, kind))
-    new = make(text, key)
-    return make(new, key) if new == text else new
+    """The surrogate of an entity."""
+    make = _MAKERS.get(kind)
+    return make(text, key) if make else same_form(text, key, kind)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:

@@ -26,7 +26,8 @@ PIECE_BYTES = 1 << 15
 BATCH_BYTES = 1 << 19
 # A single space between two visible characters.  The tokenizer puts such a space at the start of
 # the next token and itself adds one before each piece, so the piece starts after the space.
-_SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+# U+2581 is its own sign for a space.
+_SAFE_CUT = re.compile("(?<=[^\\s\u2581]) (?=[^\\s\u2581])")
 
 
 @cache
