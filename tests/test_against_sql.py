@@ -35,6 +35,9 @@ CASES = [
     ("dedupe_staged_rows", A.DEDUPE_SQL), ("write_raw_table", A.WRITE_RAW_TABLE_SQL),
     ("stream_hourly_interchange", GS.HOURLY_MEAN_SQL), ("stream_upsert_latest", A.UPSERT_LATEST_SQL),
     ("stream_validate_rows", A.STREAM_VALIDATE_ROWS_SQL), ("hourly_grid_local_day", A.HOURLY_GRID_LOCAL_DAY_SQL),
+    ("write_result_table", GS.HOURLY_GRID_SQL), ("interchange_5min", GS.INTERCHANGE_5MIN_SQL),
+    ("filter_equals", GS.FILTER_EQUALS_SQL), ("filter_interchange", GS.FILTER_INTERCHANGE_SQL),
+    ("project_measures", GS.PROJECT_MEASURES_SQL), ("read_raw_table", A.READ_RAW_TABLE_SQL),
     ("stream_late_arrivals", A.LATE_ARRIVALS_SQL), ("stale_series", A.STALE_SERIES_SQL),
 ]
 

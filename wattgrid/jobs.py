@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattgrid.operators import series as S
 from wattgrid.operators import joins as J
 from wattgrid.plans import grid as G
-from wattgrid.session import work_path
+from wattgrid.session import materialize, work_path
 from wattgrid.sources import tables as TB
 
 
@@ -143,18 +143,15 @@ def project_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- landed payloads -------------------------------------------------------
 
-def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from wattgrid.sources.reports import PAYLOAD_BATCH_ROWS
-    # Each payload row holds a whole archive: keep Arrow batches to a few rows.
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > PAYLOAD_BATCH_ROWS:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(PAYLOAD_BATCH_ROWS))
-    return _t(spark, tables_dir, "payloads")
+def _payloads(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    payloads = _t(spark, tables_dir, "payloads")
+    return payloads if feed is None else payloads.where(F.col("feed") == feed)
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _parsed(spark: SparkSession, tables_dir: str, feed: str | None = None) -> DataFrame:
+    """The records of all landed reports, or of one feed's, decoded once and stored."""
     from wattgrid.sources import reports as R
-    return R.parse_payloads(_payloads(spark, tables_dir))
+    return materialize(R.parse_payloads(_payloads(spark, tables_dir, feed)))
 
 
 def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,12 +181,12 @@ def drop_missing_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattgrid.plans import ingest as I
-    return I.preview_rows(_parsed(spark, tables_dir), feed="load", n=5)
+    return I.preview_rows(_parsed(spark, tables_dir, "load"), feed="load", n=5)
 
 
 def append_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     from wattgrid.plans import ingest as I
-    return I.append_batches(_parsed(spark, tables_dir), feed="gen")
+    return I.append_batches(_parsed(spark, tables_dir, "gen"), feed="gen")
 
 
 def payload_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,12 +202,16 @@ def ingest_landed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_xml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read a folder of plain XML reports into records; the folder is built from the landed archives."""
+    """Read a folder of plain XML reports into records; the folder is built from the landed archives.
+
+    The names of unreadable files are saved beside it.
+    """
     from wattgrid.plans import ingest as I
     from wattgrid.sources import reports as R
     folder = work_path(spark, "xml_files")
     I.write_xml_files(R.extract_archives(_payloads(spark, tables_dir)), folder)
-    records, _ = I.stage_xml_files(spark, folder)
+    records, unreadable = I.stage_xml_files(spark, folder)
+    unreadable.write.parquet(f"{folder}_unreadable")
     return records
 
 
@@ -503,7 +504,6 @@ def stream_ingest_payloads(spark, tables_dir):
     from wattgrid.plans import ingest as I
     from wattgrid.sources.tables import FEED_TABLES
     from os.path import join
-    _payloads(spark, tables_dir)
     root = work_path(spark, "stream_staged")
     _S().stream_ingest_payloads(spark, _path(tables_dir, "payloads"), root, work_path(spark, "ckpt"))
     return I.staged_union(spark, {t: join(root, t) for t in FEED_TABLES.values()})

@@ -374,7 +374,9 @@ def diurnal_profile(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataF
 
 def interchange_reconciliation(trans_rows: DataFrame) -> DataFrame:
     """Per measure code and five-minute end: system total vs the sum over individual ties."""
-    rows = trans_rows.where(F.col("DATA_ITEM").isin(*INTERCHANGE_ITEMS) & F.col("RESOURCE_NAME").isNotNull())
+    # A record belongs to a series only if no part of its key is missing.
+    rows = trans_rows.where(F.col("DATA_ITEM").isin(*INTERCHANGE_ITEMS) & F.col("RESOURCE_NAME").isNotNull()
+                            & F.col("MARKET_RUN_ID").isNotNull() & F.col("INTERVAL_END_GMT").isNotNull())
     cur = latest_records(rows, list(SERIES_KEY), ["VALUE"])
     typed = cur.select("RESOURCE_NAME", "DATA_ITEM", parse_instant("INTERVAL_END_GMT").alias("INTERVAL_END_GMT"),
                        parse_number_lenient("VALUE").alias("v")).where(F.col("INTERVAL_END_GMT").isNotNull())
@@ -386,16 +388,22 @@ def interchange_reconciliation(trans_rows: DataFrame) -> DataFrame:
     return out.withColumn("diff", F.col("total") - F.col("ties_sum"))
 
 
+def _broadcast_if_few(per_series: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """One row per series, stored and counted; broadcast unless there are too many, as one series can hold most values."""
+    stored = materialize(per_series)
+    return F.broadcast(stored) if stored.count() <= most else stored
+
+
 def flag_outlier_values(trans_rows: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Current numeric values more than ``threshold`` median absolute deviations from their series median."""
     group = ["RESOURCE_NAME", "DATA_ITEM", "MARKET_RUN_ID"]
     cur = latest_records(trans_rows.where(F.col("INTERVAL_END_GMT").isNotNull()), list(SERIES_KEY), ["VALUE"])
     vals = materialize(
         cur.select(*SERIES_KEY, parse_number_lenient("VALUE").alias("value")).where(F.col("value").isNotNull()))
-    med = exact_medians(vals, group, "value", "median")
+    med = _broadcast_if_few(exact_medians(vals, group, "value", "median"))
     with_med = materialize(
         join_null_safe(vals, med, group).withColumn("dev", F.abs(F.col("value") - F.col("median"))))
-    mad = exact_medians(with_med, group, "dev", "mad")
+    mad = _broadcast_if_few(exact_medians(with_med, group, "dev", "mad"))
     scored = join_null_safe(with_med, mad, group)
     return scored.where((F.col("mad") > 0) & (F.col("dev") > threshold * F.col("mad"))).select(
         *SERIES_KEY, "value", "median", "mad", (F.col("dev") / F.col("mad")).alias("score"))

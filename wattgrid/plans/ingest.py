@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid.operators.series import INTERCHANGE_ITEMS, TOTALS_RESOURCE
-from wattgrid.session import ship_package
+from wattgrid.session import materialize, ship_package
 from wattgrid.sources import reports as R
 from wattgrid.sources.files import create_file
 from wattgrid.sources.tables import FEED_FIELDS, FEED_TABLES, REPORT_FIELDS
@@ -205,7 +205,7 @@ def stage_xml_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     are not well-formed XML.  A bad file never stops the job.
     """
     files = R.read_xml_folder(spark, folder)
-    parsed = R.parse_documents(files)
+    parsed = materialize(R.parse_documents(files))
     records = R.with_report_fields(parsed.where(F.col("record_pos").isNotNull())).select(
         "payload_id", "record_pos", *REPORT_FIELDS)
     unreadable = parsed.where(F.col("error").isNotNull()).join(

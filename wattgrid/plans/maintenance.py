@@ -76,7 +76,13 @@ def validate_staged_rows(spark: SparkSession, tables: dict[str, DataFrame], out_
     checked = checked.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     checked.write.mode("overwrite").partitionBy("outcome", "table_name").parquet(out_dir)
-    return {"quarantine": os.path.join(out_dir, "outcome=quarantine"), "clean": os.path.join(out_dir, "outcome=clean")}
+    paths = {name: os.path.join(out_dir, f"outcome={name}") for name in ("quarantine", "clean")}
+    for path in paths.values():
+        # A partition without rows has no folder; an empty table of it can still be read.
+        if not path_exists(spark, path):
+            nothing = spark.createDataFrame([], checked.drop("outcome", "table_name").schema)
+            nothing.write.parquet(os.path.join(path, f"table_name={next(iter(tables))}"))
+    return paths
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -160,12 +166,8 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column:
     large day over several tasks and files and packs small days together, so
     one hot day never lands in a single task and quiet days make no tiny files.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:

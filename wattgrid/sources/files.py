@@ -12,7 +12,8 @@ from typing import BinaryIO
 from pyarrow import fs
 
 
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a URI or an absolute path names, and the path in it."""
     # Hadoop writes local URIs with one slash (file:/a), which the URI parser does not accept.
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
@@ -21,12 +22,12 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
 
 def create_file(uri: str) -> BinaryIO:
     """A new binary file at ``uri``, its folders made where the store has folders."""
-    system, path = _resolve(uri)
+    system, path = file_system(uri)
     system.create_dir(path.rsplit("/", 1)[0], recursive=True)
     return system.open_output_stream(path)
 
 
 def open_file(uri: str) -> BinaryIO:
     """The binary file at ``uri``, for reading from the start."""
-    system, path = _resolve(uri)
+    system, path = file_system(uri)
     return system.open_input_stream(path)

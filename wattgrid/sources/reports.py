@@ -166,16 +166,20 @@ def landed(payloads: DataFrame) -> DataFrame:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Spread archives over all cores before decoding.
+    """Archives ready for decoding: over all cores, and few to an Arrow batch.
 
-    A payload table is a few large rows per file, so a scan yields few
-    partitions and one task would decode many archives in a row.  A
-    hash repartition on ``payload_id`` to a fixed count (twice the default
-    parallelism; a fixed count is not coalesced away by adaptive execution)
-    gives every core its share.
+    A large payload table has more files than there are cores and is decoded
+    where it is read.  Only a table of so few files that cores would stay idle
+    is dealt out again; a fixed count is not coalesced away by adaptive
+    execution.
     """
-    n = max(1, payloads.sparkSession.sparkContext.defaultParallelism * 2)
-    return payloads.repartition(n, "payload_id")
+    spark = payloads.sparkSession
+    # Each row holds a whole archive.
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting, "10000")) > PAYLOAD_BATCH_ROWS:
+        spark.conf.set(setting, str(PAYLOAD_BATCH_ROWS))
+    cores = spark.sparkContext.defaultParallelism
+    return payloads if len(payloads.inputFiles()) >= cores else payloads.repartition(2 * cores, "payload_id")
 
 
 def extract_archives(payloads: DataFrame) -> DataFrame:

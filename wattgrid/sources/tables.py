@@ -72,11 +72,17 @@ def write_result_table(grid: DataFrame, path: str, fmt: str = "csv") -> None:
 
 
 def read_result_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read a saved hourly grid back with its declared column types."""
+    """Read a saved hourly grid back with its declared column types, in order of its interval ends, nulls last.
+
+    Several files come back in any order, so the order has to be made on reading.
+    """
+    reader = spark.read.schema(GRID_SCHEMA)
     if fmt == "parquet":
-        return spark.read.parquet(path)
-    return (spark.read.schema(GRID_SCHEMA).option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").option("nullValue", "").csv(path))
+        grid = reader.parquet(path)
+    else:
+        grid = (reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
+                .option("nullValue", "").csv(path))
+    return grid.orderBy(F.col("INTERVAL_END_GMT").asc_nulls_last())
 
 
 def opr_date_partition(df: DataFrame) -> DataFrame:
@@ -92,16 +98,10 @@ def write_partitioned_raw(df: DataFrame, path: str) -> None:
     Rows with a null or invalid OPR_DATE share one partition of their own.
     Dynamic partition overwrite leaves days not present in ``df`` untouched.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # A rebalance lets adaptive execution split a large day over several
-        # tasks and files and pack small days together.
-        (opr_date_partition(df).hint("rebalance", "opr_day").write.mode("overwrite")
-         .partitionBy("opr_day").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # A rebalance lets adaptive execution split a large day over several
+    # tasks and files and pack small days together.
+    (opr_date_partition(df).hint("rebalance", "opr_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("opr_day").parquet(path))
 
 
 def read_partitioned_raw(spark: SparkSession, path: str, days=None) -> DataFrame:

@@ -206,6 +206,7 @@ INTERCHANGE_RECONCILIATION_SQL = f"""
 WITH cur AS (
   SELECT RESOURCE_NAME, DATA_ITEM, {inst('INTERVAL_END_GMT')} AS t, {num_lenient('VALUE')} AS v
   FROM trans_rows WHERE DATA_ITEM IN ('ISO_TOT_IMP_MW', 'ISO_TOT_EXP_MW') AND RESOURCE_NAME IS NOT NULL
+    AND MARKET_RUN_ID IS NOT NULL AND INTERVAL_END_GMT IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY fetched_at DESC, payload_id DESC, record_pos DESC) = 1)
 SELECT DATA_ITEM, t AS INTERVAL_END_GMT, max(CASE WHEN RESOURCE_NAME = 'Caiso_Totals' THEN v END) AS total,
        sum(CASE WHEN RESOURCE_NAME <> 'Caiso_Totals' THEN v END) AS ties_sum,
