@@ -4,8 +4,10 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
 
 from wattgrid import jobs
+from wattgrid.operators.joins import combinations
 from wattgrid.operators.windows import REQUEST_KEY
 from wattgrid.plans import analytics, fetching, ingest, maintenance
 from wattgrid.plans.incremental import GridStore
@@ -96,3 +98,10 @@ def test_reports_of_drifting_schemas_and_missing_documents(spark):
     together = ingest.append_batches(reports.parse_payloads(payloads), "gen")
     assert together.columns == ["payload_id", "record_pos", "VALUE", "EXTRA"]
     assert sorted(map(tuple, together.collect()), key=lambda r: r[0]) == [(1, 0, "1", None), (2, 0, "2", "x")]
+
+
+def test_combinations_of_rows(spark):
+    frame = lambda name, n: spark.range(n).select(F.col("id").alias(name))
+    found = combinations([frame("a", 7), frame("b", 0), frame("c", 5), frame("d", 3)])
+    assert sorted(map(tuple, found.collect())) == [(a, c, d) for a in range(7) for c in range(5) for d in range(3)]
+    assert combinations([frame("a", 0), frame("b", 0)]) is None

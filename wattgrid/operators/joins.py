@@ -47,3 +47,23 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, on: str | list[str], max_broa
     """
     small = keys.count() <= max_broadcast_rows
     return df.join(F.broadcast(keys) if small else keys, on, "left_semi")
+
+
+def combinations(frames: list[DataFrame], parts: int = 64) -> DataFrame | None:
+    """Every combination of one row from each frame; frames without rows are left out, None if all are.
+
+    The rows of one side are dealt to ``parts`` tasks by their values and those
+    of the next go to each of them, so the work is spread however many rows
+    there are.
+    """
+    result = None
+    for frame in frames:
+        if frame.isEmpty():
+            continue
+        if result is None:
+            result = frame
+            continue
+        dealt = result.withColumn("_part", F.pmod(F.xxhash64(*result.columns), F.lit(parts)).cast("int"))
+        everywhere = frame.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        result = dealt.join(everywhere, "_part").drop("_part")
+    return result

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from datetime import datetime, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -51,40 +52,57 @@ def split_holdout(hours: DataFrame, fraction: float = 0.1) -> tuple[DataFrame, i
     return ranked.withColumn("is_test", F.col("pos") > F.lit(n - k)), n, k
 
 
+def with_features(hours: DataFrame, start: datetime | None) -> DataFrame:
+    """FEATURES of every hour, for forecasts from ``start`` on.
+
+    The means are taken over hours at least 24 hours older than ``start``, so
+    no forecast rests on values that are not known a day ahead.
+    """
+    known = hours
+    if start is not None:
+        known = hours.where(F.col(KEY) <= F.lit((start - timedelta(hours=24)).isoformat(" ")).cast("timestamp_ntz"))
+    hod = F.hour(to_pacific(KEY)).alias("hod")
+    profile = known.groupBy(hod).agg(F.avg("load").alias("hod_mean"))
+    return (hours.join(_lag(hours, 24, "lag24"), KEY, "left")
+            .join(_lag(hours, 168, "lag168"), KEY, "left")
+            .withColumn("hod", hod)
+            .join(F.broadcast(profile), "hod", "left")
+            .withColumn("overall", known.agg(F.avg("load")).scalar())
+            .withColumn("naive", F.coalesce("lag168", "lag24")))
+
+
 def load_forecast_day_ahead(spark: SparkSession, load_rows: DataFrame, model_dir: str) -> DataFrame:
-    """Forecast the held-out last tenth of hours; saves the model, its training span and the errors."""
+    """Forecast the held-out last tenth of hours; saves the model, its training span and the errors.
+
+    Only without a single training hour that has all features (a span of less
+    than about a week) is there no model to save.
+    """
     hours = hourly_load(load_rows)
     ranked, n, k = split_holdout(hours)
     ranked = ranked.persist()
     train = ranked.where(~F.col("is_test"))
-    local = to_pacific(KEY)
-    hod = F.hour(local).alias("hod")
-    profile = train.groupBy(hod).agg(F.avg("load").alias("hod_mean"))
-    overall = train.agg(F.avg("load")).scalar()
-    featured = (ranked.join(_lag(ranked, 24, "lag24"), KEY, "left")
-                .join(_lag(ranked, 168, "lag168"), KEY, "left")
-                .withColumn("hod", hod)
-                .join(F.broadcast(profile), "hod", "left")
-                .withColumn("overall", overall)
-                .withColumn("naive", F.coalesce("lag168", "lag24")))
+    cut = int((n - k) * 0.8)
+    starts = {r["pos"]: r[KEY] for r in ranked.where(F.col("pos").isin(cut + 1, n - k + 1)).select("pos", KEY).collect()}
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
     fallback = F.coalesce("naive", "hod_mean", "overall")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip")
-    fit_rows = featured.where(~F.col("is_test") & complete)
-    model, use_model = None, False
-    if fit_rows.limit(10 * len(FEATURES)).count() >= 10 * len(FEATURES):
-        # Model selection on training hours only: fit on the earlier 80%, compare with the naive
-        # forecast on the later 20%; keep the regression only where it beats the naive forecast.
-        cut = F.lit(n - k) * 0.8
-        early, late = fit_rows.where(F.col("pos") <= cut), fit_rows.where(F.col("pos") > cut)
-        regression = LinearRegression(featuresCol="features", labelCol="load", regParam=0.1, elasticNetParam=0.0)
-        trial = regression.fit(assembler.transform(early))
-        check = trial.transform(assembler.transform(late)).agg(
+    regression = LinearRegression(featuresCol="features", labelCol="load", regParam=0.1, elasticNetParam=0.0)
+
+    # Model selection on training hours only: fit on the earlier 80%, compare with the naive
+    # forecast on the later 20%; keep the regression only where it beats the naive forecast.
+    trial = with_features(ranked, starts.get(cut + 1)).where(~F.col("is_test") & complete)
+    early, late = trial.where(F.col("pos") <= cut), trial.where(F.col("pos") > cut)
+    use_model = False
+    if not early.isEmpty():
+        check = regression.fit(assembler.transform(early)).transform(assembler.transform(late)).agg(
             F.avg(F.abs(F.col("prediction") - F.col("load"))).alias("m"),
             F.avg(F.abs(F.col("naive") - F.col("load"))).alias("b")).first()
-        use_model = check["m"] is not None and check["b"] is not None and check["m"] < check["b"]
+        use_model = check["m"] is not None and check["m"] < check["b"]
+    featured = with_features(ranked, starts.get(n - k + 1))
+    fit_rows, model = featured.where(~F.col("is_test") & complete), None
+    if not fit_rows.isEmpty():
         model = regression.fit(assembler.transform(fit_rows))
         model.write().overwrite().save(os.path.join(model_dir, "model"))
     if use_model:

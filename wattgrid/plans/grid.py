@@ -36,7 +36,7 @@ from wattgrid.functions import (
     to_pacific,
 )
 from wattgrid.operators.current import fetch_order
-from wattgrid.operators.joins import outer_join_many
+from wattgrid.operators.joins import combinations
 from wattgrid.operators.ranking import global_positions
 from wattgrid.operators.series import (
     EXPORT_ITEM,
@@ -96,7 +96,7 @@ def assemble(interchange: DataFrame, wind: DataFrame, solar: DataFrame, load: Da
     ``interchange`` has at most one row per (non-null) hour; ``wind``,
     ``solar`` and ``load`` have non-null instants that may repeat.  The
     ``null_*`` inputs hold the rows whose instant is null: they all match each
-    other, so their cross product goes through a null-safe join that streams.
+    other, and their combinations are spread over many tasks.
     """
     f_null = F.lit(None)
     long = (
@@ -125,11 +125,10 @@ def assemble(interchange: DataFrame, wind: DataFrame, solar: DataFrame, load: Da
         F.col("f.EXP_HOURLY_AVG").alias("EXP_HOURLY_AVG"),
         F.col("l.LOAD").alias("LOAD"),
     )
-    nulls = outer_join_many([null_wind, null_solar, null_load.select(KEY, "LOAD")], [KEY]).select(
-        KEY, F.lit(None).cast("double").alias("IMP_HOURLY_AVG"), *WIND_COLUMNS, *SOLAR_COLUMNS,
-        F.lit(None).cast("double").alias("EXP_HOURLY_AVG"), "LOAD",
-    )
-    return keyed.unionByName(nulls)
+    nulls = combinations([null_wind.select(*WIND_COLUMNS), null_solar.select(*SOLAR_COLUMNS), null_load.select("LOAD")])
+    if nulls is None:
+        return keyed
+    return keyed.unionByName(nulls.withColumn(KEY, F.lit(None).cast("timestamp_ntz")), allowMissingColumns=True)
 
 
 def with_local_time(grid: DataFrame) -> DataFrame:
