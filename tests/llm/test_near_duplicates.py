@@ -43,6 +43,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_variants_of_one_text_that_are_just_alike_enough(spark):
+    draw, base, rows = random.Random(5), prose("form", 150), []
+    for k in range(250):
+        words = list(base)
+        # Each has a few changes; some changes are common to many texts.
+        for at in draw.sample(range(150), draw.choice([3, 4, 5])):
+            words[at] = f"new{at}" if draw.random() < 0.5 else f"own{k}"
+        rows.append((k, " ".join(words)))
+    group, _ = exact_groups(rows)
+    assert 5 < len(set(group.values())) < 245
+    found = near_duplicates.group_near_duplicates(documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = documents(spark, ODD).withColumns({"node": F.lit("own"), "row": F.lit(1), "text_key": F.lit(None)})
     found = near_duplicates.group_near_duplicates(docs).collect()

@@ -11,10 +11,12 @@ node from the start.  Then:
    unless it is most of a document.
 2. Each list links its members to its most typical member only, which joins
    large groups of copies with about one comparison per document.
-3. What is still apart is compared in pairs in short lists.  Members of long
-   lists first meet in shorter ones, of runs of hashes that they share.
+3. What is still apart is compared in pairs in short lists, and with two
+   members of each long one.
 4. Candidates pass an estimate from the union of their sketches and are then
    confirmed on their full sets.  Connected documents form a group.
+5. The few members of long lists that are still outside the list's largest
+   group are searched, in blocks, for links with all members of such lists.
 
 Nothing about all documents reaches the driver, and no list is gathered in
 one task.
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,7 @@ from pyspark.sql import types as T
 from wattgrid.llm.words import blocks, mix, shingle_sets, words
 from wattgrid.operators.ranking import join_null_safe
 from wattgrid.session import materialize, ship_package
+from wattgrid.sources.files import file_system
 from wattgrid.sources.tables import read_table
 
 SKETCH_SIZE = 64
@@ -43,7 +47,8 @@ SHARED_AT_LEAST = 34
 LEAST_ESTIMATE = 0.55
 # Longest list whose members are compared in pairs.
 SHORT_LIST = 24
-RUN = 3
+# Bytes of full sets that a task searches at a time.
+BLOCK_BYTES = 16 << 20
 BROADCAST_IDS = 1_000_000
 
 
@@ -133,21 +138,6 @@ def still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
             .union(drawn.select(*_pair(F.col("node"), F.col("lot.node")))).distinct())
 
 
-def runs_of_long_lists(entries: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Lists of runs of RUN neighbouring hashes, for the members of long lists that hold different groups."""
-    grouped = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    long = grouped.groupBy("value").agg(
-        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
-        (F.col("n") > SHORT_LIST) & (F.col("low") != F.col("high")))
-    members = grouped.join(long.select("value"), "value", "left_semi").groupBy("node").agg(
-        F.max("common").alias("common"))
-    last = F.size("hashes") - RUN + 1
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))),
-                       lambda i: F.xxhash64(F.slice("hashes", i, F.lit(RUN))))
-    return members.join(sketches(nodes), "node").select(
-        "node", F.explode(F.array_distinct(runs)).alias("value"), "common")
-
-
 def _lists(column: pa.Array) -> Iterator[np.ndarray]:
     offsets, values = column.offsets.to_numpy(), column.values.to_numpy().view(np.uint64)
     return (values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True))
@@ -177,18 +167,22 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("a", "b", "hashes_a", "hashes_b").mapInArrow(estimate, "a bigint, b bigint"))
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs whose full sets are similar enough, stored; the sets are built again for these documents only."""
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def full_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, hashes) of the ``wanted`` nodes with their full sets, built again from the texts and stored."""
     chosen = materialize(nodes.join(wanted, "node", "left_semi").select("node", "first_id", "set_a", "set_b"))
     ids = chosen.select("first_id").distinct()
     ids = F.broadcast(ids) if chosen.count() <= BROADCAST_IDS else ids
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["first_id"]), "left_semi")
-    sets = materialize(_hashed(texts, full=True).join(
+    return materialize(_hashed(texts, full=True).join(
         chosen.select("node", "set_a", "set_b"), ["set_a", "set_b"]).select("node", "hashes")
                        .dropDuplicates(["node"]))
 
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs whose full sets are similar enough, stored; the sets are built again for these documents only."""
+    pairs = materialize(pairs)
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -203,6 +197,65 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                        .select("a", "b", "hashes_a", "hashes_b").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def in_open_lists(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, root, apart) of the members of long lists that hold several groups.
+
+    ``apart`` marks those that are outside the largest group of such a list.
+    """
+    grouped = entries.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parts = grouped.groupBy("value", "root").agg(F.count(F.lit(1)).alias("n"))
+    open_lists = parts.groupBy("value").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "root"))["root"].alias("main")).where(
+        (F.col("n") > SHORT_LIST) & (F.col("groups") > 1))
+    return grouped.join(open_lists.select("value", "main"), "value").groupBy("node").agg(
+        F.any_value("root").alias("root"), F.max(F.col("root") != F.col("main")).alias("apart"))
+
+
+def found_in_blocks(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """All links between ``members`` (node, root, apart) of different groups of which one is apart.
+
+    The sets of those apart are a query set, stored in files of about
+    BLOCK_BYTES.  Each file is searched in one pass over the members, through
+    lists of the sets that have a hash, so nothing is shuffled and texts that
+    share nothing never meet.
+    """
+    members = materialize(members)
+    sets = materialize(full_sets(members.select("node"), nodes, docs).join(members, "node"))
+    apart = sets.where("apart")
+    size = apart.agg(F.sum(F.length("hashes"))).first()[0] or 0
+    queries = materialize(apart.select("node", "root", "hashes").repartition(1 + size // BLOCK_BYTES))
+
+    def search(uri: str):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = file_system(uri)
+            block = pq.read_table(path, filesystem=system, partitioning=None).combine_chunks()
+            own = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["hashes"]]
+            sizes = np.array([len(x) for x in own], np.int64)
+            hashes = np.concatenate([np.empty(0, np.uint64), *own])
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], np.repeat(np.arange(len(own)), sizes)[order]
+            ids, roots = block["node"].to_numpy(), block["root"].to_numpy()
+            for batch in batches:
+                a, b = [], []
+                for node, root, x in zip(*batch.columns, strict=True):
+                    x = np.frombuffer(x.as_buffer(), np.uint64)
+                    low = np.searchsorted(hashes, x)
+                    times = np.searchsorted(hashes, x, side="right") - low
+                    at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+                    common = np.bincount(owner[at], minlength=len(own))
+                    linked = ids[(100 * common >= 75 * (len(x) + sizes - common)) & (roots != root.as_py())]
+                    a += [node.as_py()] * len(linked)
+                    b += linked.tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        return run
+
+    rows = sets.select("node", "root", "hashes")
+    links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    for uri in queries.inputFiles():
+        links = links.union(rows.mapInArrow(search(uri), "a bigint, b bigint"))
+    return materialize(links)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every linked node, ``root`` the smallest node it is connected with.
 
@@ -242,8 +295,9 @@ def grouped(docs: DataFrame) -> DataFrame:
     entries = materialize(listed_hashes(nodes))
     links = confirmed(likely(to_typical(entries), nodes), nodes, docs)
     groups = connected(links)
-    more = still_apart(entries, groups).union(still_apart(runs_of_long_lists(entries, groups, nodes), groups))
-    groups = connected(links.union(confirmed(likely(more.distinct(), nodes), nodes, docs)))
+    links = links.union(confirmed(likely(still_apart(entries, groups), nodes), nodes, docs))
+    groups = connected(links)
+    groups = connected(links.union(found_in_blocks(in_open_lists(entries, groups), nodes, docs)))
 
     members = materialize(nodes.select("node", "set_a", "set_b", "first_id").join(groups, "node", "left")
                           .withColumn("group", F.coalesce("root", "node")).drop("node", "root"))
