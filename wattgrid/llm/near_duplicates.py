@@ -214,8 +214,8 @@ def in_open_lists(entries: DataFrame, groups: DataFrame) -> DataFrame:
 def found_in_blocks(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """All links between ``members`` (node, root, apart) of different groups of which one is apart.
 
-    The sets of those apart are a query set, stored in files of about
-    BLOCK_BYTES.  Each file is searched in one pass over the members, through
+    The sets of those apart are a query set, stored in blocks of about
+    BLOCK_BYTES.  Each block is searched in one pass over the members, through
     lists of the sets that have a hash, so nothing is shuffled and texts that
     share nothing never meet.
     """
@@ -223,12 +223,13 @@ def found_in_blocks(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> Da
     sets = materialize(full_sets(members.select("node"), nodes, docs).join(members, "node"))
     apart = sets.where("apart")
     size = apart.agg(F.sum(F.length("hashes"))).first()[0] or 0
-    queries = materialize(apart.select("node", "root", "hashes").repartition(1 + size // BLOCK_BYTES))
+    blocks_needed = 1 + size // BLOCK_BYTES
+    queries = materialize(apart.select("node", "root", "hashes").repartition(blocks_needed)).inputFiles()
 
-    def search(uri: str):
+    def search(uris: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = file_system(uri)
-            block = pq.read_table(path, filesystem=system, partitioning=None).combine_chunks()
+            block = pa.concat_tables(pq.read_table(path, filesystem=system, partitioning=None)
+                                     for system, path in map(file_system, uris)).combine_chunks()
             own = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["hashes"]]
             sizes = np.array([len(x) for x in own], np.int64)
             hashes = np.concatenate([np.empty(0, np.uint64), *own])
@@ -251,8 +252,8 @@ def found_in_blocks(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> Da
 
     rows = sets.select("node", "root", "hashes")
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    for uri in queries.inputFiles():
-        links = links.union(rows.mapInArrow(search(uri), "a bigint, b bigint"))
+    for k in range(min(blocks_needed, len(queries))):
+        links = links.union(rows.mapInArrow(search(queries[k::blocks_needed]), "a bigint, b bigint"))
     return materialize(links)
 
 
