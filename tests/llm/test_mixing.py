@@ -43,6 +43,17 @@ def test_reruns_agree_and_seeds_differ(mix):
     assert not order(mixing.mix_sources(docs, weights, seed=1).toPandas()).equals(order(first))
 
 
+def test_short_documents_fill_the_gap_of_a_long_one(spark):
+    # Each source has one document of 30,000 words that may or may not fit, and 400 short ones.
+    sizes = [(1000 * s + k, f"s{s:02}", 30_000 if k == 0 else 50 + k * 7919 % 200) for s in range(12) for k in range(401)]
+    docs = spark.createDataFrame(sizes, "doc_id bigint, source string, size bigint")
+    weights = docs.select("source").distinct().withColumn("weight", F.lit(1.0))
+    rows = mixing.mix_sources(docs, weights, total_share=0.5).toPandas()
+    for _, own in rows.groupby("source"):
+        missing = own.target.max() - own.taken.sum()
+        assert 0 <= missing < own[own.repeats == 0]["size"].min()
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = documents(spark, ODD).withColumns({"size": F.lit("own"), "row": F.lit(1), "times": F.lit(None)})
     found = mixing.mixed_rows(docs)

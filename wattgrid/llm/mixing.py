@@ -14,6 +14,8 @@ third of all documents is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,6 @@ from wattgrid.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
-# Sizes are below 2^40, so this many power-of-two classes hold every document.
-_CLASSES = 40
 
 
 def beside(rows: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
@@ -64,10 +64,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
     the mix as a share of all sizes.  Returns all rows with ``source_size``,
     ``target`` (of the source), ``repeats`` and ``taken`` (repeats times size).
 
-    The fractional repetition takes documents in seeded order up to the first
-    that does not fit, and fills the rest with one fitting document of each
-    power-of-two size class, largest first, so a source with few or very long
-    documents still comes close to its target.  Reruns agree.  A null source
+    The fractional repetition goes through the documents in seeded order and
+    takes each one that still fits, so no document that is left out would fit
+    what is missing to the target.  Reruns agree.  A null source
     is a source of its own; rows of size 0 are taken as often as whole
     repetitions say; repeated rows count separately; an empty table gives an
     empty result.
@@ -83,35 +82,48 @@ def mix_sources(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, m
 
     order = [F.col("source").asc_nulls_first(), F.xxhash64(F.lit(seed), "doc_id", "size"), F.col("doc_id")]
     ends = materialize(weighted_positions(docs, order, "size", "end"))
-    starts = ends.groupBy("source").agg(F.min(F.col("end") - F.col("size")).alias("start"))
-    placed = beside(ends, join_null_safe(goals, starts, ["source"]), ["source"])
-    fits = (F.col("size") > 0) & (F.col("end") - F.col("start") <= F.col("rest"))
-    placed = placed.withColumn("first_part", fits)
-
-    # What the first part leaves open, and one document of each size class that could fill it.
-    filled = placed.groupBy("source").agg(
-        (F.max("rest") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("open"))
-    size_class = F.floor(F.log2("size")).cast("int")
-    spare = (beside(placed.where(~fits & (F.col("size") > 0)), filled, ["source"])
-             .where(F.col("size") <= F.col("open"))
-             .groupBy("source", size_class.alias("class"))
-             .agg(F.min(F.struct("end", "size")).alias("doc"), F.max("open").alias("open")))
-    # At most one candidate per class: the list has no more than _CLASSES entries.
-    chosen = spare.where(F.col("class") < _CLASSES).groupBy("source").agg(
-        F.sort_array(F.collect_list(F.struct("class", "doc")), asc=False).alias("docs"), F.max("open").alias("open"))
-    fill = F.aggregate(
-        "docs", F.struct(F.col("open").alias("open"), F.array().cast("array<bigint>").alias("ends")),
-        lambda acc, d: F.when(d["doc"]["size"] <= acc["open"], F.struct(
-            (acc["open"] - d["doc"]["size"]).alias("open"),
-            F.concat(acc["ends"], F.array(d["doc"]["end"])).alias("ends"))).otherwise(acc))
-    extra = chosen.select("source", fill["ends"].alias("extra"))
-    repeats = F.col("whole") + (F.col("first_part") | F.coalesce(
-        F.array_contains("extra", F.col("end")) & (F.col("size") > 0), F.lit(False))).cast("int")
-    return (beside(placed, extra, ["source"]).withColumn("repeats", repeats)
+    steps = beside(goals, fractional_steps(ends, goals), ["source"])
+    placed = beside(ends, steps, ["source"])
+    in_part = F.exists("steps", lambda s: (F.col("size") <= s["open"]) & (F.col("end") <= s["last"]))
+    repeats = F.col("whole") + F.coalesce(in_part & (F.col("size") > 0), F.lit(False)).cast("int")
+    return (placed.withColumn("repeats", repeats)
             .withColumn("taken", F.col("repeats") * F.col("size"))
             .select(*docs.columns, "source_size", "target", "repeats", "taken"))
 
 
+def fractional_steps(ends: DataFrame, goals: DataFrame) -> DataFrame:
+    """(source, steps): which rows of ``ends`` (source, size, end) to take so that each source gets its ``rest``.
+
+    Going through a source in order of ``end``, each row that fits what is
+    still open is taken.  A step goes up to the first row that does not fit;
+    the next one goes on behind it with the rows that still can.  So the rows
+    taken are those with ``size <= open`` and ``end <= last`` for some step.
+    What is open shrinks below the size of a row drawn by lot at every step,
+    so the number of steps grows with the logarithm of the number of rows.
+    """
+    rows = ends.where(F.col("size") > 0).select("source", "size", "end")
+    left = goals.select("source", F.col("rest").alias("open"))
+    summed, done = rows.withColumn("sum", F.col("end")), []
+    while True:
+        starts = summed.groupBy("source").agg(F.min(F.col("sum") - F.col("size")).alias("start"))
+        upto = F.col("sum") - F.col("start")
+        fits = upto <= F.col("open")
+        step = materialize(beside(summed, join_null_safe(left, starts, ["source"]), ["source"]).groupBy("source").agg(
+            F.max("open").alias("open"),
+            F.coalesce(F.max(F.when(fits, F.col("end"))), F.min(F.col("end") - F.col("size"))).alias("last"),
+            F.coalesce(F.max(F.when(fits, upto)), F.lit(0)).alias("filled")))
+        done.append(step)
+        left = step.select("source", (F.col("open") - F.col("filled")).alias("open"), "last")
+        later = materialize(beside(rows, left, ["source"]).where(
+            (F.col("size") <= F.col("open")) & (F.col("end") > F.col("last"))).select("source", "size", "end"))
+        if later.isEmpty():
+            break
+        rows, left = later, left.drop("last")
+        summed = weighted_positions(rows, [F.col("end")], "size", "sum")
+    return reduce(DataFrame.unionByName, done).groupBy("source").agg(
+        F.collect_list(F.struct("open", "last")).alias("steps"))
+
+
 def ranked_weights(docs: DataFrame, cycle: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
     """A weight per source: ``cycle`` repeated over the sources in code point order, null last."""
     ranked = global_positions(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
