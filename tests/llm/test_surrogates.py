@@ -47,6 +47,13 @@ def test_cards_stay_valid_and_names_keep_gender_and_script():
         assert given in next(names for names in surrogates.GIVEN_NAMES if name.split()[0] in names)
 
 
+def test_a_key_of_letters_alone_is_found():
+    # Made-up keys without a digit, in texts that have no other entity.
+    for secret in ("AKIA" + "QZ" * 8, "ASIA" + "QZ" * 8):
+        new, kinds = surrogates.replace_entities(f"the key is {secret}", KEY)
+        assert kinds == ["secret"] and secret not in new
+
+
 def test_neighbouring_entities_are_told_apart():
     _, kinds = surrogates.replace_entities("+1 (974) 555-3436 96.153.118.61 +49 30 12345 96.153.118.61 4785380592391139", KEY)
     assert kinds == ["phone", "ip", "phone", "ip", "card"]

@@ -73,7 +73,7 @@ _ENTITY = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)')
 # The start of a token by which its issuer is known; it stays.
 _ISSUER = re.compile("AKIA|ASIA|[a-z]+[_-]|")
 # An entity has a digit, an at sign, an issuer's mark or a listed name; texts without any are not searched.
-_HINT = re.compile(rf"\d|@|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{'|'.join(_NAMES_OF)}) ")
+_HINT = re.compile(rf"\d|@|AKIA|ASIA|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{'|'.join(_NAMES_OF)}) ")
 
 
 def _scramble(digits: list[int], sizes: list[int], key: bytes, kind: str, back: bool) -> list[int]:
