@@ -54,6 +54,33 @@ def test_a_key_of_letters_alone_is_found():
         assert kinds == ["secret"] and secret not in new
 
 
+def test_a_person_keeps_one_surrogate_throughout_a_text():
+    # Made-up people.
+    text = "Petrova called. Anna Petrova and Ms Petrova are one; so are PETROVA and Anna. Annabel is not."
+    new, kinds = surrogates.replace_entities(text, KEY)
+    given, surname = surrogates.surrogate("name", "Anna Petrova", KEY).split()
+    assert new == (f"{surname} called. {given} {surname} and Ms {surname} are one; so are {surname.upper()} and {given}. "
+                   "Annabel is not.")
+    assert kinds == ["name"] * 5
+
+
+def test_names_are_found_by_list_title_and_introduction():
+    # Made-up people.
+    for text, names in (("ask Kevin Brown", "Kevin Brown"), ("ask Dr. Zorblatt", "Zorblatt"), ("Frau Quendel kam", "Quendel"),
+                        ("my name is Zilpah Quendel", "Zilpah Quendel"), ("John F. O'Hara", "John Hara"),
+                        ("Jean-Pierre van den Berg", "Jean Pierre Berg")):
+        new, kinds = surrogates.replace_entities(text, KEY)
+        assert kinds == ["name"] and not set(names.split()) & set(re.findall(r"\w+", new)), (text, new)
+
+
+def test_a_phone_number_has_one_surrogate_in_all_spellings():
+    # Made-up numbers.
+    for same in (["+1 (974) 555-3436", "+1 974-555-3436", "+19745553436", "(974) 555-3436"],
+                 ["+49 30 1234567", "+49 (0) 30 123 4567"]):
+        new = [re.sub(r"\(0\)|\D", "", surrogates.replace_entities(t, KEY)[0])[-9:] for t in same]
+        assert len(set(new)) == 1 and new[0] != re.sub(r"\D", "", same[0])[-9:]
+
+
 def test_neighbouring_entities_are_told_apart():
     _, kinds = surrogates.replace_entities("+1 (974) 555-3436 96.153.118.61 +49 30 12345 96.153.118.61 4785380592391139", KEY)
     assert kinds == ["phone", "ip", "phone", "ip", "card"]

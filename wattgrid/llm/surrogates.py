@@ -14,8 +14,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,20 +38,70 @@ LETTER_CLASSES = (
 )
 _CLASS_OF = {c: letters for letters in LETTER_CLASSES for c in letters}
 
-# Given names by gender and script; a name is replaced by another of its own list.
-GIVEN_NAMES = (
-    ("Anna", "Camille", "Carmen", "Charlotte", "Claire", "Elena", "Elizabeth", "Emily", "Emma", "Hannah", "Ingrid",
-     "Isabel", "Jennifer", "Julia", "Laura", "Linda", "Lucy", "Maria", "Marie", "Mary", "Olivia", "Patricia", "Sarah",
-     "Sofia", "Sophie", "Susan"),
-    ("Alexander", "Andrew", "Antonio", "Carlos", "Charles", "Daniel", "David", "Fritz", "George", "Hans", "Henry",
-     "James", "Jean", "John", "José", "Klaus", "Louis", "Luis", "Michael", "Miguel", "Paul", "Peter", "Pierre",
-     "Robert", "Thomas", "William"),
-    ("Анна", "Екатерина", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна", "Юлия"),
-    ("Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей", "Юрий"),
-)
+# Given names by gender and script; a name is replaced by another of its own list.  Names that are
+# more often words or places (Will, May, Paris) are left to titles and introductions.
+GIVEN_NAMES = tuple(tuple(names.split()) for names in (
+    """Abigail Adriana Agnes Aisha Alexandra Alice Alicia Alina Allison Amanda Amber Amelia Amy Ana Andrea Angela
+    Angelika Anita Anja Ann Anna Anne Annette Antonia Ashley Astrid Aurélie Barbara Beatrice Beatriz Bernadette
+    Beth Birgit Brenda Brigitte Brittany Camille Carla Carmen Carol Caroline Catherine Cecilia Chantal Charlotte
+    Cheryl Chiara Chloé Christina Christine Claire Clara Claudia Cristina Cynthia Céline Daniela Danielle
+    Deborah Denise Diana Diane Donna Doris Dorothy Elena Elisabeth Elizabeth Ella Ellen Emily Emma Erika Esther
+    Eva Evelyn Fatima Fernanda Fiona Frances Francesca Franziska Françoise Frida Gabriela Gabriele Gisela Giulia
+    Gloria Hannah Heather Heidi Heike Helen Helena Hélène Ingrid Irene Isabel Isabella Isabelle Jacqueline Jana
+    Jane Janet Janice Jessica Joan Joanna Josephine Joyce Juana Judith Judy Julia Julie Karen Karin Katarina
+    Kate Katharina Katherine Kathleen Katja Kelly Kimberly Kirsten Kristina Larissa Laura Lauren Lena Leonie
+    Leticia Lina Linda Lisa Lorraine Louise Lucia Lucy Lucía Luisa Léa Magdalena Manon Margaret Margarita Maria
+    Marie Marina Marion Marta Martha Martina Martine Mary María Mathilde Megan Melanie Melissa Mercedes Mia
+    Michelle Monika Monique Mónica Nancy Natalia Natalie Nathalie Nicole Nina Nora Olga Olivia Pamela Patricia
+    Paula Petra Pilar Priya Rachel Rebecca Renate Ricarda Rita Roberta Rosa Rosalie Ruth Sabine Samantha Sandra
+    Sara Sarah Sharon Shirley Silvia Simone Sofia Sofía Sonja Sophia Sophie Stephanie Susan Susanne Svetlana
+    Sylvie Tamara Tanja Tatiana Teresa Theresa Tiffany Ulrike Ursula Valentina Valérie Vanessa Vera Verónica
+    Victoria Virginie Yolanda Yvonne Zoe""",
+    """Aaron Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alessandro Alex Alexander Alfred Ali Andreas
+    Andrew Andrés Anthony Antoine Anton Antonio Arnold Arthur Benjamin Bernard Bernd Björn Bob Brandon Brian
+    Bruce Bruno Bryan Carl Carlos Charles Christian Christoph Christophe Christopher Claude Craig Daniel David
+    Dennis Derek Diego Dieter Dirk Donald Douglas Dylan Eduardo Edward Emmanuel Enrique Eric Erik Ernst Ethan
+    Eugene Fabian Felipe Felix Fernando Florian Francesco Francis Francisco Frank Franz François Friedrich Fritz
+    Frédéric Gabriel Gary Gavin Georg George Gerald Gerhard Giovanni Giuseppe Gordon Graham Gregory Guillaume
+    Gustav Gérard Hans Harold Harry Hassan Hector Heinrich Helmut Henri Henry Herbert Hermann Horst Howard Hugo
+    Ian Ibrahim Ignacio Igor Isaac Ivan Jack Jacob Jacques Jakob James Jan Jason Javier Jean Jeffrey Jens Jeremy
+    Jerry Jesús Joachim Joaquín Joe Johann Johannes John Jonas Jonathan Jorge Joseph Joshua José Juan Julien
+    Julio Justin Jürgen Karl Keith Kenneth Kevin Klaus Kurt Kyle Lars Laurent Lawrence Leonard Liam Logan Louis
+    Luca Lucas Luis Lukas Luke Manfred Manuel Marc Marcel Marco Marcus Mario Markus Martin Mateo Matteo Matthew
+    Matthias Maurice Max Maximilian Michael Michel Miguel Mohamed Mohammed Muhammad Nathan Neil Nicholas Nicolas
+    Nils Noah Olaf Oliver Olivier Oscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael
+    Raj Ralf Ralph Ramón Raymond Raúl René Ricardo Richard Robert Roberto Rodrigo Roger Roland Rolf Ronald
+    Russell Ryan Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steven Stuart Sven Terry Theodore
+    Thierry Thomas Timothy Tobias Tom Tyler Ulrich Uwe Vincent Vladimir Walter Wayne Werner Wilhelm William
+    Wolfgang Xavier Yusuf Yves Zachary""",
+    """Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Екатерина
+    Елена Елизавета Инна Ирина Кристина Ксения Лариса Лидия Людмила Маргарита Марина Мария Надежда Наталия
+    Наталья Нина Оксана Ольга Полина Раиса Светлана София Тамара Татьяна Юлия Яна""",
+    """Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир
+    Владислав Вячеслав Геннадий Георгий Григорий Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин
+    Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий Ярослав""",
+))
 _NAMES_OF = {name: names for names in GIVEN_NAMES for name in names}
-_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯΑ-Ω", "a-zß-öø-ÿа-яёα-ω"
-_SURNAME = f"[{_UPPER}][{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+)?"
+
+
+def _one_of(names: Iterable[str]) -> str:
+    """A pattern for any of the names, sorted by first letter so that most words are ruled out at once."""
+    ordered = sorted(names)
+    return "|".join(f"{first}(?:{'|'.join(n[1:] for n in rest)})" for first, rest in groupby(ordered, lambda n: n[0]))
+
+
+_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω", "a-zß-öø-ÿа-яёα-ω"
+_GIVEN = rf"(?:{_one_of(_NAMES_OF)})(?![{_LOWER}])"
+_INITIALS = rf"(?:[{_UPPER}]\. ?)*"
+_PARTICLES = "(?:(?:van|von|de|der|den|del|della|di|da|dos|du|la|le|ten|zu|bin|al) )*"
+_SURNAME = (rf"{_PARTICLES}(?:[ODL]['’])?[{_UPPER}][{_LOWER}]+(?:[{_UPPER}][{_LOWER}]+)?"
+            rf"(?:-[{_UPPER}][{_LOWER}]+)*")
+_TITLE = (r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señor|Señora|Señorita"
+          r"|Sra?|Srta|Don|Doña|Signora?|г-н|г-жа|[Гг]осподин|[Гг]оспожа)(?:\. ?| )")
+_INTRODUCTION = (r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
+                 r"|[Мм]еня зовут)\s+")
+# What tells that a name follows; it stays.
+_LEAD = rf"(?:{_INTRODUCTION}(?:{_TITLE})*|(?:{_TITLE})+)"
 
 # Kinds of entities in order of precedence, with the pattern of each.
 PATTERNS = {
@@ -66,14 +117,18 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
              r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!(?:\d{1,3}\.){3}\d)\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])",
-    "name": rf"\b(?:{'|'.join(_NAMES_OF)}) {_SURNAME}",
+    "name": rf"\b(?:{_LEAD}{_INITIALS}{_SURNAME}(?: {_INITIALS}{_SURNAME})?|{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_SURNAME})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
                               for kind, p in PATTERNS.items()))
 # The start of a token by which its issuer is known; it stays.
 _ISSUER = re.compile("AKIA|ASIA|[a-z]+[_-]|")
-# An entity has a digit, an at sign, an issuer's mark or a listed name; texts without any are not searched.
-_HINT = re.compile(rf"\d|@|AKIA|ASIA|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{'|'.join(_NAMES_OF)}) ")
+_LEADS = re.compile(f"{_LEAD}|")
+_CAPITALIZED = re.compile(rf"(?<!\w)[{_UPPER}]\w+")
+# Country codes of one and two digits; all others have three.
+_COUNTRY = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+# An entity has a digit, an at sign, an issuer's mark, a listed name or a title; texts without any are not searched.
+_HINT = re.compile(rf"\d|@|AKIA|ASIA|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{_GIVEN}|{_LEAD})")
 
 
 def _scramble(digits: list[int], sizes: list[int], key: bytes, kind: str, back: bool) -> list[int]:
@@ -146,16 +201,51 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    # The country stays.
-    country = re.match(r"\+\d{1,3}(?!\d)|", text)[0]
-    return country + same_form(text[len(country):], key, "phone")
+    # Only digits count, so a number has one surrogate however it is written.  The country and a "(0)" behind it stay.
+    digits = re.sub(r"\(0\)|\D", "", text)
+    country = _COUNTRY.match(digits) if text.startswith("+") else None
+    fixed = len(country[0]) if country else 0
+    new = permute([int(d) for d in digits[fixed:]], [10] * (len(digits) - fixed), key, "phone")
+    row = iter(digits[:fixed] + "".join(map(str, new)))
+    return re.sub(r"\(0\)|\d", lambda m: m[0] if m[0] == "(0)" else next(row), text)
+
+
+def _name_part(word: str, key: bytes, given: bool) -> str:
+    if not word[0].isupper():
+        return word
+    if given and word in _NAMES_OF:
+        order = _in_key_order(_NAMES_OF[word], key)
+        return order[(order.index(word) + 1) % len(order)]
+    new = same_form(word, key, "surname")
+    # Listed names are surrogates of listed names only, so that no two given names get the same one.
+    while given and new in _NAMES_OF:
+        new = same_form(new, key, "surname")
+    return new
+
+
+@lru_cache(maxsize=100)
+def _in_key_order(names: tuple[str, ...], key: bytes) -> list[str]:
+    return sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
 
 
 def _name(text: str, key: bytes) -> str:
-    given, _, surname = text.partition(" ")
-    names = _NAMES_OF[given]
-    order = sorted(names, key=lambda n: hashlib.blake2b(n.encode(), key=key).digest())
-    return f"{order[(order.index(given) + 1) % len(order)]} {same_form(surname, key, 'surname')}"
+    # Each part has its own surrogate, so a person is the same one under the surname alone.
+    lead = _LEADS.match(text)[0]
+    given, gap, surname = text[len(lead):].rpartition(" ")
+    return lead + re.sub(r"\w+", lambda m: _name_part(m[0], key, True), given) + gap + re.sub(
+        r"\w+", lambda m: _name_part(m[0], key, False), surname)
+
+
+def _people(names: Iterable[str], key: bytes) -> dict[str, str]:
+    """The surrogate of each part of the names, also in capitals."""
+    parts = {}
+    for text in names:
+        at = len(_LEADS.match(text)[0])
+        for old, new in zip(re.findall(r"\w+", text[at:]), re.findall(r"\w+", surrogate("name", text, key)[at:]), strict=True):
+            if len(old) > 1 and old[0].isupper():
+                parts.setdefault(old, new)
+                parts.setdefault(old.upper(), new.upper())
+    return parts
 
 
 _MAKERS = {
@@ -172,20 +262,34 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with surrogates, and the kinds of its entities in order."""
+    """The text with surrogates, and the kinds of its entities in order.
+
+    Once a person's name is found, its parts are replaced wherever else they
+    stand alone in the text.
+    """
     if not _HINT.search(text):
         return text, []
-    kinds, seen = [], {}
+    found = [(m.lastgroup if m.lastgroup != "gap" else "card", m) for m in _ENTITY.finditer(text)]
+    people = _people([m[0] for kind, m in found if kind == "name"], key)
+    kinds, seen, out, at = [], {}, [], 0
+
+    def mention(match: re.Match) -> str:
+        if match[0] in people:
+            kinds.append("name")
+        return people.get(match[0], match[0])
 
-    def put(match: re.Match) -> str:
-        kind = match.lastgroup if match.lastgroup != "gap" else "card"
+    def between(end: int) -> str:
+        return _CAPITALIZED.sub(mention, text[at:end]) if people else text[at:end]
+
+    for kind, match in found:
+        out.append(between(match.start()))
         kinds.append(kind)
         new = surrogate(kind, match[0], key)
         if seen.setdefault((kind, new), match[0]) != match[0]:
             raise ValueError(f"two entities of kind {kind} got one surrogate")
-        return new
-
-    return _ENTITY.sub(put, text), kinds
+        out.append(new)
+        at = match.end()
+    return "".join([*out, between(len(text))]), kinds
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
