@@ -20,12 +20,12 @@ MIN_LANGUAGE_SHARE = 0.25
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a known language; what has no letters or no main language goes."""
+    """Documents in a learned language; what has no letters, no main language or another language goes."""
     model = languages.learn(docs.select("text", "lang"))
     # Columns of the documents may have the names of those that are added.
     own = docs.toDF(*[f"own_{c}" for c in docs.columns])
     found = languages.with_languages(own, model, text="own_text")
-    kept = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE))
+    kept = found.where(F.col("known") & (F.col("score") >= MIN_LANGUAGE_SHARE))
     return kept.select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
 
 

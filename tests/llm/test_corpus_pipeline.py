@@ -34,6 +34,15 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert placed.count() == docs.count() and placed.where(~F.col("shard").between(0, 39)).count() == 0
 
 
+def test_texts_in_languages_that_were_not_learned_go(spark, tmp_path):
+    rows = [(k, " ".join(prose(k, 300)), "en", "a") for k in range(60)]
+    others = ["Сегодня утром мы пошли на рынок и купили свежие овощи для супа.", "今天早上我们去市场买了新鲜的蔬菜做汤。",
+              "Questa mattina siamo andati al mercato e abbiamo comprato verdure fresche per la zuppa della nonna."]
+    docs = documents(spark, rows + [(100 + k, text, None, "a") for k, text in enumerate(others)])
+    kept = corpus_pipeline.identify_languages(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(60))
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     saved(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -30,6 +30,11 @@ SAMPLE_DOCS = 5_000
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 25.0
 UNKNOWN = "und"
+# How far the mean trigram score of a text may lie below that of its language: long labelled texts stay within
+# 2.4 and texts in another language of the same script start at 2.9; short texts vary more.
+SCORE_GAP, SHORT_GAP = 2.7, 10.0
+# Bytes; what is longer is a code or in a script without spaces, and its trigrams say little about the language.
+LONGEST_WORD = 32
 
 # First and last code point of each script's main letters.
 SCRIPTS = {
@@ -66,11 +71,12 @@ _SCRIPT_BITS = _script_bits()
 
 
 class Model(NamedTuple):
-    """Languages, their log probability of each trigram bucket, and the scripts they use."""
+    """Languages, their log probability of each trigram bucket, the scripts they use, and their mean score of own text."""
 
     languages: list[str]
     scores: np.ndarray
     scripts: np.ndarray
+    typical: np.ndarray
 
 
 def trigrams(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,18 +133,23 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     scores = np.log(smooth / smooth.sum(axis=1, keepdims=True)).astype(np.float32)
     by_script = counts[:, BUCKETS:]
     used = by_script >= 0.01 * np.maximum(by_script.sum(axis=1, keepdims=True), 1)
-    return Model(languages, scores, (used * (1 << np.arange(n_scripts))).sum(axis=1).astype(np.uint16))
+    typical = (counts[:, :BUCKETS] * scores).sum(axis=1) / np.maximum(counts[:, :BUCKETS].sum(axis=1), 1)
+    return Model(languages, scores, (used * (1 << np.arange(n_scripts))).sum(axis=1).astype(np.uint16), typical)
 
 
-def word_scores(found: Words, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of each word per language, and whether it has letters; words without letters favour none."""
+def word_scores(found: Words, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of each word per language, whether it has letters, and whether a language uses its script.
+
+    Words without letters favour no language.
+    """
     buckets, offsets, scripts = trigrams(found)
     scores = np.stack([np.add.reduceat(table[buckets], offsets) for table in model.scores], axis=1)
     possible = (scripts[:, None] & model.scripts) != 0
-    possible |= ~possible.any(axis=1, keepdims=True)
+    used = possible.any(axis=1)
+    possible |= ~used[:, None]
     scores = np.where(possible, scores, scores.min(axis=1, keepdims=True) - 2 * SWITCH_PENALTY)
     scores[scripts == 0] = 0
-    return scores, scripts != 0
+    return scores, scripts != 0, used
 
 
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -164,37 +175,57 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     return path
 
 
-def label(texts: list[bytes | None], model: Model) -> Iterator[tuple[str, float, list[dict]]]:
-    """Per text its language, the share of its words' bytes in that language, and its spans in words."""
+def is_known(path: np.ndarray, scores: np.ndarray, sizes: np.ndarray, used: np.ndarray, model: Model) -> bool:
+    """Whether words with letters, labelled by ``path``, look like text in the learned languages.
+
+    At least half of their bytes are in scripts that these use, and their
+    trigrams are not much rarer than in the texts learned from.
+    """
+    total = sizes.sum()
+    if not total or sizes[used].sum() * 2 < total:
+        return False
+    plain = sizes <= LONGEST_WORD
+    total = sizes[plain].sum()
+    gap = (model.typical[path] * sizes - scores[np.arange(len(path)), path])[plain].sum()
+    return bool(gap <= SCORE_GAP * total + SHORT_GAP * np.sqrt(total))
+
+
+def label(texts: list[bytes | None], model: Model) -> Iterator[tuple[str, float, list[dict], bool]]:
+    """Per text its language, the share of its words' bytes in that language, its spans in words, and if it is known."""
     if not model.languages:
-        yield from [(UNKNOWN, 0.0, [])] * len(texts)
+        yield from [(UNKNOWN, 0.0, [], False)] * len(texts)
         return
     found = words(texts)
-    scores, letters = word_scores(found, model) if len(found.starts) else (np.empty((0, 1)), np.empty(0, bool))
+    none = np.empty(0, bool)
+    scores, letters, used = word_scores(found, model) if len(found.starts) else (np.empty((0, 1)), none, none)
     for text, begin, end in zip(texts, found.first[:-1], found.first[1:], strict=True):
         if not letters[begin:end].any() and not any(c.isalpha() for c in (text or b"").decode()):
-            yield UNKNOWN, 0.0, []
+            yield UNKNOWN, 0.0, [], False
             continue
-        path = best_path(scores[begin:end])
+        path, has = best_path(scores[begin:end]), letters[begin:end]
         sizes = np.bincount(path, weights=found.lengths[begin:end], minlength=len(model.languages))
         cuts = [0, *(np.flatnonzero(np.diff(path)) + 1).tolist(), len(path)]
         yield (model.languages[int(sizes.argmax())], float(sizes.max() / sizes.sum()),
-               [{"lang": model.languages[path[a]], "words": b - a} for a, b in zip(cuts, cuts[1:], strict=False)])
+               [{"lang": model.languages[path[a]], "words": b - a} for a, b in zip(cuts, cuts[1:], strict=False)],
+               is_known(path[has], scores[begin:end][has], found.lengths[begin:end][has], used[begin:end][has], model))
 
 
 def with_languages(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (share of the text in that language) and ``spans``.
+    """``docs`` with ``lang_pred``, ``score`` (share of the text in that language), ``spans`` and ``known``.
 
+    ``lang_pred`` is the closest of the learned languages; ``known`` is false
+    if the text does not look like any of them.
     Only the text decides.  A text that is null or has no letter is ``und``
     with score 0 and no spans, and so is every text if no language was
     learned.  All rows are kept, and all columns but earlier ones of these
-    three names; an empty table stays empty.
+    four names; an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = T.StructType([T.StructField("lang", T.StringType()), T.StructField("words", T.IntegerType())])
     added = [("lang_pred", T.StringType(), pa.string()), ("score", T.DoubleType(), pa.float64()),
-             ("spans", T.ArrayType(span), pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))]
+             ("spans", T.ArrayType(span), pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())]))),
+             ("known", T.BooleanType(), pa.bool_())]
     kept = docs.drop(*[name for name, _, _ in added])
     at = kept.columns.index(text)
 
