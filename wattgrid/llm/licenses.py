@@ -41,8 +41,10 @@ NOTICES = (
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0-only", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
+    ("BSD-2-Clause", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -61,6 +63,8 @@ NOTICES = (
 CUES = ("licen", "spdx-", "permission", "redistribut", "free software", "public domain")
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
 MIN_COSINE = 0.6
+BSD_OPENING = r"redistribution\W+and\W+use"
+BSD_THIRD_CLAUSE = r"endorse\W+or\W+promote"
 _SENTENCE_END = r"(?<=[.!?:;])[\s*#/%&$]*\s+|\n\s*\n"
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 
@@ -92,6 +96,18 @@ def weighted_terms(texts: DataFrame) -> DataFrame:
     return weights.join(norms, "key")
 
 
+def exact_license(license: Column, sentence: Column) -> Column:
+    """The GNU licence that the sentence itself names; their notices differ only in name, version and "or later"."""
+    family = (F.when(F.contains(sentence, F.lit("affero")) | F.contains(sentence, F.lit("agpl")), "AGPL")
+              .when(sentence.rlike(r"lesser|lgpl|library\W+general"), "LGPL").otherwise("GPL"))
+    version = F.regexp_extract(sentence, r"(?:version|gpl|\bv)\W*([0-9]+(?:\.[0-9]+)?)", 1)
+    full = F.when(F.contains(version, F.lit(".")), version).otherwise(F.concat(version, F.lit(".0")))
+    later = F.when(sentence.rlike(r"any\W+later|or[\s-]+(?:later|newer)"), "-or-later").otherwise("-only")
+    named = F.concat(family, F.when(version != "", F.concat(F.lit("-"), full, later)).otherwise(
+        F.regexp_replace(license, "^[A-Z]+", "")))
+    return F.when(license.rlike("^[AL]?GPL-"), named).otherwise(license)
+
+
 def match_notices(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """(sentence, license, cosine) of each distinct sentence that resembles a known notice."""
     spark = sentences.sparkSession
@@ -108,7 +124,7 @@ def match_notices(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             .where(F.col("cosine") >= min_cosine)
             .groupBy(F.expr("substring(key, 6)").alias("sentence"))
             .agg(F.max(F.struct("cosine", "license")).alias("best"))
-            .select("sentence", "best.license", "best.cosine"))
+            .select("sentence", exact_license(F.col("best.license"), F.col("sentence")).alias("license"), "best.cosine"))
 
 
 def directory(path: Column) -> Column:
@@ -142,8 +158,13 @@ def scan_licenses(files: DataFrame) -> DataFrame:
                          directory(F.col("path")).alias("dir"))
     found = materialize(notices_of(keyed.select("file", "row.text")).distinct())
     matches = match_notices(found.select("sentence").distinct())
-    own = materialize(found.join(matches, "sentence").groupBy("file").agg(
-        F.max(F.struct("cosine", "license")).alias("best")).select("file", "best.license", "best.cosine"))
+    best = found.join(matches, "sentence").groupBy("file").agg(
+        F.max(F.struct("cosine", "license", F.col("sentence").rlike(BSD_OPENING).alias("opening"))).alias("best"))
+    # Both BSD licences open alike; the one of three clauses also forbids to advertise with the authors' names.
+    third = found.where(F.col("sentence").rlike(BSD_THIRD_CLAUSE)).select("file", F.lit(True).alias("third")).distinct()
+    own = materialize(best.join(third, "file", "left").select(
+        "file", F.when(F.col("best.opening") & F.col("third") & (F.col("best.license") == "BSD-2-Clause"), "BSD-3-Clause")
+        .otherwise(F.col("best.license")).alias("license"), "best.cosine"))
     narrow = materialize(keyed.select("file", "row.path", "dir"))
     named = beside(narrow.where(F.col("path").rlike(LICENSE_FILE)), own, ["file"]).where(F.col("license").isNotNull())
     licensed = named.groupBy(F.col("dir").alias("license_dir")).agg(
