@@ -27,13 +27,14 @@ def test_notices_and_inheritance(spark):
 def test_close_licences_are_told_apart(spark):
     gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
            "# the Free Software Foundation, either version {} of the\n# License, or (at your option) any later version.\n")
+    old = gnu.replace("Foundation, either", "Foundation; either")
     bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
            "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
     third = ("\n3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products "
              "derived from\nthis software without specific prior written permission.\n")
     rows = {
-        "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3), "GPL-2.0-or-later": gnu.format("General Public License", 2),
-        "GPL-3.0-or-later": gnu.format("General Public License", 3), "LGPL-2.1-or-later": gnu.format("Lesser General Public License", 2.1),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3), "GPL-2.0-or-later": old.format("General Public License", 2),
+        "GPL-3.0-or-later": gnu.format("General Public License", 3), "LGPL-2.1-or-later": old.format("Lesser General Public License", 2.1),
         "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + third}
     files = spark.createDataFrame([(f"{name}/COPYING", text) for name, text in rows.items()], SCHEMA)
     assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {f"{name}/COPYING": name for name in rows}

@@ -65,7 +65,8 @@ LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
 MIN_COSINE = 0.6
 BSD_OPENING = r"redistribution\W+and\W+use"
 BSD_THIRD_CLAUSE = r"endorse\W+or\W+promote"
-_SENTENCE_END = r"(?<=[.!?:;])[\s*#/%&$]*\s+|\n\s*\n"
+# Older GNU notices have a semicolon before their version, which belongs to the same sentence.
+_SENTENCE_END = r"(?<=[.!?:;])[\s*#/%&$]*\s+(?![\s*#/%&$]*either\s+version)|\n\s*\n"
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
 
 
