@@ -447,8 +447,8 @@ def refresh_hourly_grid(spark, tables_dir):
     return TB.read_result_table(spark, out, fmt="parquet")
 
 
-def incremental_hourly_grid(spark, tables_dir):
-    """Save the current grid of the staged tables, merge in the records of the landed payloads, return it."""
+def _merged_grid(spark, tables_dir, changes_path=None):
+    """The store of the staged tables' current grid with the records of the landed payloads merged in."""
     from wattgrid.plans import ingest as I
     from wattgrid.plans.incremental import GridStore
     from wattgrid.sources.tables import FEED_TABLES
@@ -457,8 +457,21 @@ def incremental_hourly_grid(spark, tables_dir):
     store.initialize(load_rows, gen_rows, trans_rows)
     paths = I.ingest_landed_payloads(spark, _payloads(spark, tables_dir), work_path(spark, "incremental_staged"))
     base = {"load_rows": load_rows, "gen_rows": gen_rows, "trans_rows": trans_rows}
-    store.merge({t: I.read_staged(spark, paths[t]).select(*base[t].columns) for t in FEED_TABLES.values()})
-    return store.read_grid()
+    store.merge({t: I.read_staged(spark, paths[t]).select(*base[t].columns) for t in FEED_TABLES.values()},
+                changes_path)
+    return store
+
+
+def incremental_hourly_grid(spark, tables_dir):
+    """Save the current grid of the staged tables, merge in the records of the landed payloads, return it."""
+    return _merged_grid(spark, tables_dir).read_grid()
+
+
+def hourly_grid_changes(spark, tables_dir):
+    """What the records of the landed payloads change in the current grid of the staged tables."""
+    path = work_path(spark, "grid_changes")
+    _merged_grid(spark, tables_dir, path)
+    return spark.read.parquet(path)
 
 
 # --- streaming ----------------------------------------------------------------
@@ -476,15 +489,14 @@ def _path(tables_dir, name):
 def stream_hourly_interchange(spark, tables_dir):
     result = work_path(spark, "stream_hourly")
     _S().stream_hourly_interchange(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
-    return spark.read.parquet(result).select("direction", "HOUR", "HOURLY_AVG", "n_values")
+    return spark.read.schema(_S().HOURLY_SCHEMA).parquet(result)
 
 
 def stream_late_arrivals(spark, tables_dir):
     """Lateness per UTC day maintained from a stream of staged interchange records."""
     result = work_path(spark, "stream_late")
     _S().stream_late_arrivals(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
-    return spark.read.parquet(result).select("end_date", "rows", "late_rows", "max_lateness_hours",
-                                             "mean_lateness_hours")
+    return spark.read.schema(_S().LATENESS_SCHEMA).parquet(result)
 
 
 def stream_upsert_latest(spark, tables_dir):
@@ -531,3 +543,46 @@ def stale_series(spark, tables_dir):
 def grid_series_completeness(spark, tables_dir):
     """Per UTC day and named series: delivered intervals against the day's expected slots."""
     return _A().grid_series_completeness(*_raw(spark, tables_dir))
+
+
+# --- studies, histories and repairs -------------------------------------------------
+
+def representative_days(spark, tables_dir):
+    """Twelve real days that best stand for all complete days of the grid."""
+    from wattgrid.plans import studies
+    return studies.representative_days(fill_short_gaps(spark, tables_dir), k=12)
+
+
+def interchange_response(spark, tables_dir):
+    """Per month, how hourly net imports follow load, wind and solar."""
+    from wattgrid.plans import studies
+    return studies.interchange_response(hourly_grid_current(spark, tables_dir))
+
+
+def renewable_share_daily(spark, tables_dir):
+    """Solar and wind energy as a share of load energy per Pacific operating day."""
+    from wattgrid.plans import studies
+    return studies.renewable_share_daily(hourly_grid_current(spark, tables_dir))
+
+
+def _named_tables(spark, tables_dir):
+    return dict(zip(("load_rows", "gen_rows", "trans_rows"), _raw(spark, tables_dir)))
+
+
+def series_value_history(spark, tables_dir):
+    """Every value each series had, with the time during which it was the latest known."""
+    from wattgrid.plans import history
+    return history.value_history(_named_tables(spark, tables_dir))
+
+
+def withdraw_fetches(spark, tables_dir):
+    """Take all fetches made on a Wednesday back out and report the values that take their place."""
+    from wattgrid.plans import history
+    return history.withdraw_fetches(spark, _named_tables(spark, tables_dir), history.fetched_on_weekday(),
+                                    work_path(spark, "withdrawn"))
+
+
+def gap_refetch_requests(spark, tables_dir):
+    """Report requests for exactly the days on which a named series has missing intervals."""
+    from wattgrid.plans import refetch
+    return refetch.gap_refetch_requests(*_raw(spark, tables_dir), _t(spark, tables_dir, "feeds"))

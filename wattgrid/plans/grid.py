@@ -14,9 +14,9 @@ form is computed as: one map-side-combined aggregation for the interchange
 means, one grouping of the generation rows on the six text keys, and one
 grouping of all series on the instant, after which each group's lists are
 expanded into their cross product with ``explode_outer``.  Every group is
-bounded by the number of fetches of one interval.  Null instants are the one
-group that grows with the data, so they take a separate null-safe sort-merge
-join path, which streams and spills instead of collecting.
+bounded by the number of fetches of one interval.  Rows without an interval end
+are the one group that grows with the data, so they take a path of their own
+that deals their combinations to many tasks and gathers nothing.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from wattgrid.functions import (
 )
 from wattgrid.operators.current import fetch_order
 from wattgrid.operators.joins import combinations
-from wattgrid.operators.ranking import global_positions
+from wattgrid.operators.ranking import global_positions, join_null_safe
 from wattgrid.operators.series import (
     EXPORT_ITEM,
     GEN_JOIN_KEYS,
@@ -80,6 +80,32 @@ def combine_hubs(gen_rows: DataFrame) -> DataFrame:
     return grouped.select(*GEN_JOIN_KEYS, *[F.col(f"{h}.v").alias(h) for h in HUBS])
 
 
+def combine_endless_hubs(gen_rows: DataFrame, parts: int = 64) -> DataFrame:
+    """As ``combine_hubs``, for rows without an interval end.
+
+    Any number of these can share their keys, so no key is gathered: the rows
+    of the first hub are dealt to ``parts`` tasks and those of the others go
+    to each of them.  A hub without rows for a key takes part with one empty row.
+    """
+    keys, first = list(GEN_JOIN_KEYS), HUBS[0]
+    rows = select_generation(gen_rows)
+    if rows.isEmpty():
+        return combine_hubs(rows)
+    rows = rows.select(*keys, "TRADING_HUB", parse_number("VALUE").alias("v"),
+                       F.pmod(F.xxhash64("payload_id", "record_pos"), F.lit(parts)).cast("int").alias("_part"))
+    absent = [F.when(F.count(F.when(F.col("TRADING_HUB") == h, F.lit(1))) == 0, F.lit(h)) for h in HUBS]
+    silent = rows.groupBy(*keys).agg(F.array_compact(F.array(*absent)).alias("_hubs")).select(
+        *keys, F.explode("_hubs").alias("TRADING_HUB"), F.lit(None).cast("double").alias("v"),
+        F.lit(0).alias("_part"))
+    rows = rows.unionByName(silent)
+    combined = rows.where(F.col("TRADING_HUB") == first).select(*keys, "_part", F.col("v").alias(first))
+    for h in HUBS[1:]:
+        everywhere = rows.where(F.col("TRADING_HUB") == h).select(
+            *keys, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"), F.col("v").alias(h))
+        combined = join_null_safe(combined, everywhere, [*keys, "_part"])
+    return combined.drop("_part")
+
+
 def widen_hubs(combined: DataFrame, renewable_type: str) -> DataFrame:
     """The rows of one renewable type with its hub values named like TYPE_HUB, keyed by instant."""
     prefix = renewable_type.upper()
@@ -152,7 +178,7 @@ def hourly_grid(
     # Rows without an interval end are split off on the raw text, so that filter reaches the scans.
     has_end, no_end = F.col(KEY).isNotNull(), F.col(KEY).isNull()
     combined = combine_hubs(gen_rows.where(has_end))
-    null_combined = combine_hubs(gen_rows.where(no_end))
+    null_combined = combine_endless_hubs(gen_rows.where(no_end))
     grid = assemble(
         interchange,
         widen_hubs(combined, "Wind"), widen_hubs(combined, "Solar"),

@@ -204,10 +204,10 @@ def stage_xml_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     field map, payload_id from the file name; unreadable lists file names that
     are not well-formed XML.  A bad file never stops the job.
     """
-    files = R.read_xml_folder(spark, folder)
+    # The field that holds a payload's feed carries the file's name, since not every name is a payload id.
+    files = R.read_xml_folder(spark, folder).select("payload_id", F.col("file_name").alias("feed"), "document")
     parsed = materialize(R.parse_documents(files))
     records = R.with_report_fields(parsed.where(F.col("record_pos").isNotNull())).select(
         "payload_id", "record_pos", *REPORT_FIELDS)
-    unreadable = parsed.where(F.col("error").isNotNull()).join(
-        files.select("payload_id", "file_name"), "payload_id").select("file_name", "error")
+    unreadable = parsed.where(F.col("error").isNotNull()).select(F.col("feed").alias("file_name"), "error")
     return records, unreadable

@@ -10,16 +10,17 @@ parts and in any order, gives the same table.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wattgrid.functions import floor_hour, ntz_micros, number_status, parse_instant, parse_number_lenient
 from wattgrid.operators.current import fetch_order
 from wattgrid.operators.joins import semi_join_keys
 from wattgrid.plans.analytics import SERIES_KEY, validate_rows
-from wattgrid.session import path_exists
+from wattgrid.session import path_exists, staging_folder
+from wattgrid.sources.tables import read_stored
 
 
 def _tables(load_rows, gen_rows, trans_rows):
@@ -100,6 +101,8 @@ def dedupe_staged_rows(rows: DataFrame, path: str) -> None:
 
 CURRENT_COLUMNS = ("RESOURCE_NAME", "DATA_ITEM", "MARKET_RUN_ID", "INTERVAL_END_GMT", "INTERVAL_START_GMT",
                    "VALUE", "payload_id", "record_pos", "fetched_at")
+CURRENT_SCHEMA = (", ".join(f"{c} string" for c in CURRENT_COLUMNS[:6])
+                  + ", payload_id bigint, record_pos int, fetched_at timestamp_ntz, versions bigint, end_day string")
 
 
 def _end_day(c="INTERVAL_END_GMT"):
@@ -123,40 +126,43 @@ def merge_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
                        & F.col("MARKET_RUN_ID").isNotNull() & F.col("INTERVAL_END_GMT").isNotNull())
     rows = rows.select(*CURRENT_COLUMNS).withColumn("end_day", _end_day())
     ids_path, current_path = os.path.join(store, "ids"), os.path.join(store, "current")
-    staging = os.path.join(store, "_merge", uuid.uuid4().hex)
     id_cols = ["end_day", *key, "payload_id", "record_pos"]
     new_ids = rows.select(*id_cols)
     candidates = rows.select("end_day", *CURRENT_COLUMNS)
-    existing = path_exists(spark, current_path)
-    if existing:
-        # The touched days (one row per day of the batch) prune the stored partitions;
-        # they are broadcast when their counted number is small, else shuffled.
-        days = rows.select("end_day").distinct()
-        new_ids = semi_join_keys(spark.read.parquet(ids_path), days, "end_day").select(*id_cols) \
-            .unionByName(new_ids)
-        candidates = semi_join_keys(spark.read.parquet(current_path), days, "end_day") \
-            .select("end_day", *CURRENT_COLUMNS).unionByName(candidates)
-    # Materialize the merged identities once; they feed the versions and the rewrite of ``ids``.
-    # A store being read is rewritten through a staging copy; a new store is written in place.
+    # Tables are read with these schemas, since one without rows has no files to read them from.
+    versions_type = StructField("versions", LongType())
+    ids_schema, current_schema = new_ids.schema, StructType([*candidates.schema.fields, versions_type])
+
+    def latest_of(candidates: DataFrame, ids: DataFrame) -> DataFrame:
+        versions = ids.groupBy("end_day", *key).agg(F.count(F.lit(1)).alias("versions"))
+        latest = candidates.groupBy("end_day", *key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in value_cols]), fetch_order()).alias("_l"))
+        return latest.join(versions, ["end_day", *key]).select(
+            "end_day", *key, *[F.col(f"_l.{c}").alias(c) for c in value_cols], "versions")
+
     # Distinct over the key and the identity: copies collapse in a map-side hash aggregation.
-    merged_ids = new_ids.distinct()
-    if existing:
-        merged_ids.write.parquet(os.path.join(staging, "ids"))
-        ids = spark.read.parquet(os.path.join(staging, "ids"))
-    else:
-        overwrite_partitions(spark, merged_ids, ids_path)
-        ids = spark.read.parquet(ids_path)
-    versions = ids.groupBy("end_day", *key).agg(F.count(F.lit(1)).alias("versions"))
-    latest = candidates.groupBy("end_day", *key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), fetch_order()).alias("_l"))
-    current = latest.join(versions, ["end_day", *key]).select(
-        "end_day", *key, *[F.col(f"_l.{c}").alias(c) for c in value_cols], "versions")
-    if not existing:
-        overwrite_partitions(spark, current, current_path)
+    if not path_exists(spark, current_path):
+        # A new store is written in place.
+        overwrite_partitions(spark, new_ids.distinct(), ids_path)
+        ids = spark.read.schema(ids_schema).parquet(ids_path)
+        overwrite_partitions(spark, latest_of(candidates, ids), current_path)
         return
-    current.write.parquet(os.path.join(staging, "current"))
-    overwrite_partitions(spark, ids, ids_path)
-    overwrite_partitions(spark, spark.read.parquet(os.path.join(staging, "current")), current_path)
+    # The touched days (one row per day of the batch) prune the stored partitions;
+    # they are broadcast when their counted number is small, else shuffled.
+    days = rows.select("end_day").distinct()
+    stored_ids = spark.read.schema(ids_schema).parquet(ids_path)
+    stored = spark.read.schema(current_schema).parquet(current_path)
+    new_ids = semi_join_keys(stored_ids, days, "end_day").select(*id_cols).unionByName(new_ids)
+    candidates = semi_join_keys(stored, days, "end_day").select("end_day", *CURRENT_COLUMNS).unionByName(candidates)
+    # A store being read is rewritten through a staging copy; the merged identities
+    # feed both the versions and the rewrite of ``ids``.
+    with staging_folder(spark, os.path.join(store, "_merge")) as staging:
+        new_ids.distinct().write.parquet(os.path.join(staging, "ids"))
+        ids = spark.read.schema(ids_schema).parquet(os.path.join(staging, "ids"))
+        latest_of(candidates, ids).write.parquet(os.path.join(staging, "current"))
+        overwrite_partitions(spark, ids, ids_path)
+        overwrite_partitions(
+            spark, spark.read.schema(current_schema).parquet(os.path.join(staging, "current")), current_path)
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str = "end_day") -> None:
@@ -171,6 +177,6 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, column:
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:
-    """The current-value table of a store."""
-    return spark.read.parquet(os.path.join(store, "current")).select(*SERIES_KEY, *[
-        c for c in CURRENT_COLUMNS if c not in SERIES_KEY], "versions")
+    """The current-value table of a store, also of one without rows."""
+    current = read_stored(spark, os.path.join(store, "current"), CURRENT_SCHEMA)
+    return current.select(*SERIES_KEY, *[c for c in CURRENT_COLUMNS if c not in SERIES_KEY], "versions")

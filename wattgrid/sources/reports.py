@@ -9,8 +9,9 @@ child of that name in the root's namespace; empty or text-less children are
 null, white space is kept, attributes are ignored).
 
 ZIP and XML decoding have no Spark equivalent, so they run in Python workers
-through ``mapInArrow``, one payload at a time; archives are not splittable, so
-parallelism comes from the number of payloads.  Everything downstream
+through ``mapInArrow``, one payload at a time, in batches that Spark limits by
+their bytes; archives are not splittable, so parallelism comes from the number
+of payloads.  Everything downstream
 (filters, the interchange filter, staging, quarantine counts) is built-in
 Spark on the flattened rows.
 """
@@ -33,8 +34,8 @@ from wattgrid.sources.tables import REPORT_FIELDS
 RECORD_TAG = "REPORT_DATA"
 NOT_ZIP, NO_XML_MEMBER, NOT_UTF8, BAD_XML = "not_zip", "no_xml_member", "not_utf8", "bad_xml"
 
-# Payload rows carry whole archives; keep Arrow batches small so one batch stays well within memory.
-PAYLOAD_BATCH_ROWS = 16
+# Decoded documents leave a task in batches of about this many characters.
+DOCUMENT_BATCH_CHARS = 1 << 24
 
 ARCHIVE_SCHEMA = "payload_id bigint, member string, document string, error string"
 PARSED_SCHEMA = ("payload_id bigint, feed string, fetched_us bigint, record_pos int, "
@@ -91,19 +92,22 @@ def report_records(document: str | bytes) -> list[dict[str, str | None]]:
     return records
 
 
+_ARCHIVE_ARROW = pa.schema([
+    ("payload_id", pa.int64()), ("member", pa.string()), ("document", pa.string()), ("error", pa.string())])
+
+
 def _archive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
     for batch in batches:
-        ids = batch.column("payload_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        out = {"payload_id": [], "member": [], "document": [], "error": []}
-        for pid, content in zip(ids, contents):
-            member, document, error = open_archive(content)
-            out["payload_id"].append(pid)
-            out["member"].append(member)
-            out["document"].append(document)
-            out["error"].append(error)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("payload_id", pa.int64()), ("member", pa.string()), ("document", pa.string()), ("error", pa.string())]))
+        for pid, content in zip(batch.column("payload_id"), batch.column("content"), strict=True):
+            member, document, error = open_archive(content.as_py())
+            rows.append({"payload_id": pid.as_py(), "member": member, "document": document, "error": error})
+            size += len(document or "")
+            if size >= DOCUMENT_BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(rows, schema=_ARCHIVE_ARROW)
+                rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema=_ARCHIVE_ARROW)
 
 
 _PARSED_ARROW = pa.schema([
@@ -132,10 +136,11 @@ def _parsed_batches(batches: Iterator[pa.RecordBatch], max_rows: int = 50_000) -
     for batch in batches:
         ids = batch.column("payload_id").to_pylist()
         is_doc = "document" in batch.schema.names
-        payloads = batch.column("document" if is_doc else "content").to_pylist()
+        payloads = batch.column("document" if is_doc else "content")
         feeds = batch.column("feed").to_pylist()
         fetched_list = batch.column("fetched_us").to_pylist()
         for pid, feed, fetched, payload in zip(ids, feeds, fetched_list, payloads):
+            payload = payload.as_py()
             if is_doc:
                 document, error = payload, None
             else:
@@ -166,19 +171,14 @@ def landed(payloads: DataFrame) -> DataFrame:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Archives ready for decoding: over all cores, and few to an Arrow batch.
+    """Archives ready for decoding over all cores.
 
     A large payload table has more files than there are cores and is decoded
     where it is read.  Only a table of so few files that cores would stay idle
     is dealt out again; a fixed count is not coalesced away by adaptive
     execution.
     """
-    spark = payloads.sparkSession
-    # Each row holds a whole archive.
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(setting, "10000")) > PAYLOAD_BATCH_ROWS:
-        spark.conf.set(setting, str(PAYLOAD_BATCH_ROWS))
-    cores = spark.sparkContext.defaultParallelism
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
     return payloads if len(payloads.inputFiles()) >= cores else payloads.repartition(2 * cores, "payload_id")
 
 

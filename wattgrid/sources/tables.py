@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,16 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     raise ValueError(f"unknown raw table format {fmt!r}")
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table saved by a job; a partitioned one without rows has no files and gets its columns from ``schema``."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_raw_table(df: DataFrame, path: str) -> None:
     """Save a staged raw table, replacing the previous one; Parquet keeps nulls, empties and types."""
     df.write.mode("overwrite").parquet(path)
@@ -120,5 +131,5 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "FEED_FIELDS", "FEED_TABLES", "GRID_SCHEMA", "REPORT_FIELDS",
     "opr_date_partition", "partition_row_counts", "read_partitioned_raw", "read_raw_table",
-    "read_result_table", "read_table", "write_partitioned_raw", "write_raw_table", "write_result_table",
+    "read_result_table", "read_stored", "read_table", "write_partitioned_raw", "write_raw_table", "write_result_table",
 ]

@@ -17,7 +17,6 @@ bounded by the number of hours, not by the number of records.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from wattgrid.plans import ingest as I
 from wattgrid.plans.analytics import lateness_rows, validate_rows
 from wattgrid.plans.incremental import TABLES, GridStore
 from wattgrid.plans.maintenance import merge_latest, overwrite_partitions
-from wattgrid.session import path_exists
+from wattgrid.session import path_exists, staging_folder
 
 
 def stream_table(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -64,18 +63,22 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], part: str) -> None:
     """Replace rows of ``path`` whose keys appear in ``updates``; only touched partitions are rewritten."""
-    staging = os.path.join(os.path.dirname(path.rstrip("/")), "_upsert", uuid.uuid4().hex)
-    updates.write.parquet(os.path.join(staging, "updates"))
-    upd = spark.read.parquet(os.path.join(staging, "updates"))
-    if path_exists(spark, path):
-        days = upd.select(part).distinct()
-        stored = semi_join_keys(spark.read.parquet(path), days, part)
-        kept = stored.join(upd.select(*keys), keys, "left_anti")
-        combined = kept.unionByName(upd.select(*stored.columns))
-    else:
-        combined = upd
-    combined.write.partitionBy(part).parquet(os.path.join(staging, "merged"))
-    overwrite_partitions(spark, spark.read.parquet(os.path.join(staging, "merged")), path, part)
+    schema = updates.schema
+    with staging_folder(spark, os.path.join(os.path.dirname(path.rstrip("/")), "_upsert")) as staging:
+        updates.write.parquet(os.path.join(staging, "updates"))
+        combined = upd = spark.read.parquet(os.path.join(staging, "updates"))
+        if path_exists(spark, path):
+            # Declared schemas, since a table without rows has no files to read them from.
+            stored = semi_join_keys(spark.read.schema(schema).parquet(path), upd.select(part).distinct(), part)
+            kept = stored.join(upd.select(*keys), keys, "left_anti")
+            combined = kept.unionByName(upd.select(*stored.columns))
+        combined.write.partitionBy(part).parquet(os.path.join(staging, "merged"))
+        overwrite_partitions(spark, spark.read.schema(schema).parquet(os.path.join(staging, "merged")), path, part)
+
+
+HOURLY_SCHEMA = "direction string, HOUR timestamp_ntz, HOURLY_AVG double, n_values bigint"
+LATENESS_SCHEMA = ("end_date date, rows bigint, late_rows bigint, max_lateness_hours double, "
+                   "mean_lateness_hours double")
 
 
 def stream_hourly_interchange(spark: SparkSession, source: str, result: str, checkpoint: str):
