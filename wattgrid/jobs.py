@@ -586,3 +586,15 @@ def gap_refetch_requests(spark, tables_dir):
     """Report requests for exactly the days on which a named series has missing intervals."""
     from wattgrid.plans import refetch
     return refetch.gap_refetch_requests(*_raw(spark, tables_dir), _t(spark, tables_dir, "feeds"))
+
+
+def repair_series_names(spark, tables_dir):
+    """Save the staged tables with every name in its usual spelling and report the other spellings."""
+    from wattgrid.plans import names
+    return names.repair_series_names(spark, _named_tables(spark, tables_dir), work_path(spark, "repaired_names"))
+
+
+def estimate_missing_hours(spark, tables_dir):
+    """Save the hourly grid with every missing value estimated and return the estimates of all values."""
+    from wattgrid.plans import estimates
+    return estimates.estimate_missing_hours(spark, hourly_grid_filled(spark, tables_dir), work_path(spark, "completed_grid"))

@@ -156,9 +156,10 @@ def outage_runs(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame
     Starts and ends are then paired in order per series; only run boundaries,
     not every missing interval, meet in that per-series window.
     """
-    missing = missing_intervals(load_rows, gen_rows, trans_rows).select(
+    # Stored, since four branches read it.
+    missing = materialize(missing_intervals(load_rows, gen_rows, trans_rows).select(
         "series", ntz_micros("missing_end").alias("m")).withColumn(
-        "_step", step_minutes(F.col("series")).cast("long") * F.lit(MICROS_PER_MINUTE))
+        "_step", step_minutes(F.col("series")).cast("long") * F.lit(MICROS_PER_MINUTE)))
     shifted_prev = missing.select("series", (F.col("m") + F.col("_step")).alias("m"))
     shifted_next = missing.select("series", (F.col("m") - F.col("_step")).alias("m"))
     starts = missing.join(shifted_prev, ["series", "m"], "left_anti").select(

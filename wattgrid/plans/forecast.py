@@ -10,8 +10,10 @@ regression is used only when, fitted on the earlier 80% of the training hours,
 it beats the naive forecast on the later 20%; otherwise the naive forecast is
 the model.
 
-The last tenth of hours (rounded up) is held out.  A test hour only ever sees
-values at least 24 hours older than itself.
+The last tenth of hours (rounded up) is held out.  No forecast rests on a value
+that is less than 24 hours older than the first hour to forecast, be it in a
+mean or in the fit of the model; only the lags look closer, 24 hours back at
+least.
 """
 
 from __future__ import annotations
@@ -52,15 +54,16 @@ def split_holdout(hours: DataFrame, fraction: float = 0.1) -> tuple[DataFrame, i
     return ranked.withColumn("is_test", F.col("pos") > F.lit(n - k)), n, k
 
 
-def with_features(hours: DataFrame, start: datetime | None) -> DataFrame:
-    """FEATURES of every hour, for forecasts from ``start`` on.
+def known_before(hours: DataFrame, start: datetime | None) -> DataFrame:
+    """The hours whose values are known a day ahead of ``start``; all without a start."""
+    if start is None:
+        return hours
+    return hours.where(F.col(KEY) <= F.lit((start - timedelta(hours=24)).isoformat(" ")).cast("timestamp_ntz"))
 
-    The means are taken over hours at least 24 hours older than ``start``, so
-    no forecast rests on values that are not known a day ahead.
-    """
-    known = hours
-    if start is not None:
-        known = hours.where(F.col(KEY) <= F.lit((start - timedelta(hours=24)).isoformat(" ")).cast("timestamp_ntz"))
+
+def with_features(hours: DataFrame, start: datetime | None) -> DataFrame:
+    """FEATURES of every hour, for forecasts from ``start`` on; the means are over hours known by then."""
+    known = known_before(hours, start)
     hod = F.hour(to_pacific(KEY)).alias("hod")
     profile = known.groupBy(hod).agg(F.avg("load").alias("hod_mean"))
     return (hours.join(_lag(hours, 24, "lag24"), KEY, "left")
@@ -80,7 +83,6 @@ def load_forecast_day_ahead(spark: SparkSession, load_rows: DataFrame, model_dir
     hours = hourly_load(load_rows)
     ranked, n, k = split_holdout(hours)
     ranked = ranked.persist()
-    train = ranked.where(~F.col("is_test"))
     cut = int((n - k) * 0.8)
     starts = {r["pos"]: r[KEY] for r in ranked.where(F.col("pos").isin(cut + 1, n - k + 1)).select("pos", KEY).collect()}
     complete = F.lit(True)
@@ -93,7 +95,8 @@ def load_forecast_day_ahead(spark: SparkSession, load_rows: DataFrame, model_dir
     # Model selection on training hours only: fit on the earlier 80%, compare with the naive
     # forecast on the later 20%; keep the regression only where it beats the naive forecast.
     trial = with_features(ranked, starts.get(cut + 1)).where(~F.col("is_test") & complete)
-    early, late = trial.where(F.col("pos") <= cut), trial.where(F.col("pos") > cut)
+    early = known_before(trial, starts.get(cut + 1))
+    late = known_before(trial.where(F.col("pos") > cut), starts.get(n - k + 1))
     use_model = False
     if not early.isEmpty():
         check = regression.fit(assembler.transform(early)).transform(assembler.transform(late)).agg(
@@ -101,7 +104,8 @@ def load_forecast_day_ahead(spark: SparkSession, load_rows: DataFrame, model_dir
             F.avg(F.abs(F.col("naive") - F.col("load"))).alias("b")).first()
         use_model = check["m"] is not None and check["m"] < check["b"]
     featured = with_features(ranked, starts.get(n - k + 1))
-    fit_rows, model = featured.where(~F.col("is_test") & complete), None
+    train = known_before(ranked.where(~F.col("is_test")), starts.get(n - k + 1))
+    fit_rows, model = known_before(featured.where(~F.col("is_test") & complete), starts.get(n - k + 1)), None
     if not fit_rows.isEmpty():
         model = regression.fit(assembler.transform(fit_rows))
         model.write().overwrite().save(os.path.join(model_dir, "model"))

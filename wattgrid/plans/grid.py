@@ -54,6 +54,7 @@ from wattgrid.operators.series import (
     load_series,
     select_generation,
 )
+from wattgrid.session import materialize
 
 GRID_COLUMNS = ("INTERVAL_END_GMT",) + GRID_MEASURES + ("INTERVAL_END_PST",)
 WIND_COLUMNS = ("WIND_SP15", "WIND_NP15", "WIND_ZP26")
@@ -287,7 +288,8 @@ def hourly_calendar(grid: DataFrame) -> DataFrame:
 
 def hourly_grid_filled(load_rows: DataFrame, gen_rows: DataFrame, trans_rows: DataFrame) -> DataFrame:
     """The current grid on a complete hourly calendar; added all-null hours have ``is_gap`` true."""
-    current = hourly_grid_current(load_rows, gen_rows, trans_rows).drop("INTERVAL_END_PST")
+    # Stored, since both the calendar's span and the join read it.
+    current = materialize(hourly_grid_current(load_rows, gen_rows, trans_rows).drop("INTERVAL_END_PST"))
     calendar = hourly_calendar(current)
     filled = calendar.join(current.withColumn("_present", F.lit(True)), KEY, "full")
     return with_local_time(filled).select(
