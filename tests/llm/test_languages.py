@@ -62,3 +62,20 @@ def test_odd_rows_and_an_empty_table(spark, model):
     assert languages.with_languages(documents(spark, []), model).count() == 0
     nothing = languages.learn(documents(spark, []))
     assert {r["lang_pred"] for r in languages.with_languages(documents(spark, ODD), nothing).collect()} == {"und"}
+
+
+def test_digits_and_symbols_are_no_letters(spark, model):
+    texts = ["5 × 4", "÷", "฿ 100", "٣ ٤", "१२", "…", "ª", "5 × a"]
+    found = languages.with_languages(documents(spark, list(enumerate(texts))), model).collect()
+    assert {r["text"] for r in found if r["lang_pred"] != "und"} == {"ª", "5 × a"}
+
+
+def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
+    rows = [(k, text(lang, 20, k), lang, "web") for i, lang in enumerate(WORDS) for k in range(100 * i, 100 * i + 60)]
+    found = []
+    for name, label in (("right", "lang"), ("wrong", "CASE WHEN held THEN 'zz' ELSE lang END")):
+        docs = documents(spark, rows).withColumn("held", languages.is_held_out())
+        docs.selectExpr("doc_id", "text", f"{label} AS lang", "source").write.parquet(str(tmp_path / name / "documents.parquet"))
+        found.append({r["doc_id"]: tuple(r) for r in languages.identify_document_languages(spark, str(tmp_path / name)).collect()})
+    assert found[0] == found[1] and {r[1] for r in found[0].values()} == {True, False}
+    assert np.mean([found[0][k][2] == lang for k, _, lang, _ in rows]) > 0.98

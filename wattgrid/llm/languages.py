@@ -12,6 +12,7 @@ goes to every task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ from wattgrid.sources.tables import read_table
 
 # Labelled documents to learn from, per language; more are thinned at random.
 SAMPLE_DOCS = 5_000
+# Languages to learn, those with the most documents; further labels are mostly typing errors.
+MOST_LANGUAGES = 200
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 25.0
 UNKNOWN = "und"
@@ -63,11 +66,14 @@ def _script_bits() -> np.ndarray:
     bits = np.zeros(65536, np.uint16)
     for k, (low, high) in enumerate(SCRIPTS.values()):
         bits[is_lead & (code >= low) & (code <= high)] = 1 << k
+    # Two bytes are a whole sign up to U+07FF, so digits and symbols among the letters can be told.
+    bits[[k for k in np.flatnonzero(bits) if k < 0xE000 and not chr(code[k]).isalpha()]] = 0
     bits[(first >= ord("a")) & (first <= ord("z"))] = 1
     return bits
 
 
 _SCRIPT_BITS = _script_bits()
+_ASCII_LETTER = re.compile(b"[A-Za-z]")
 
 
 class Model(NamedTuple):
@@ -94,11 +100,12 @@ def trigrams(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
-    """Fits trigram scores per language on (text, lang) rows, at most about ``sample_docs`` per language."""
+    """Fits trigram scores of up to ``MOST_LANGUAGES`` on (text, lang) rows, at most about ``sample_docs`` of each."""
     spark = labelled.sparkSession
     ship_package(spark)
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    sizes = {r["lang"]: r["count"] for r in common.collect()}
     part = F.lit(0.0)
     for lang, n in sizes.items():
         part = F.when(F.col("lang") == lang, F.lit(min(1.0, sample_docs / n))).otherwise(part)
@@ -190,6 +197,10 @@ def is_known(path: np.ndarray, scores: np.ndarray, sizes: np.ndarray, used: np.n
     return bool(gap <= SCORE_GAP * total + SHORT_GAP * np.sqrt(total))
 
 
+def has_letter(text: bytes | None) -> bool:
+    return text is not None and (_ASCII_LETTER.search(text) is not None or any(c.isalpha() for c in text.decode()))
+
+
 def label(texts: list[bytes | None], model: Model) -> Iterator[tuple[str, float, list[dict], bool]]:
     """Per text its language, the share of its words' bytes in that language, its spans in words, and if it is known."""
     if not model.languages:
@@ -199,7 +210,7 @@ def label(texts: list[bytes | None], model: Model) -> Iterator[tuple[str, float,
     none = np.empty(0, bool)
     scores, letters, used = word_scores(found, model) if len(found.starts) else (np.empty((0, 1)), none, none)
     for text, begin, end in zip(texts, found.first[:-1], found.first[1:], strict=True):
-        if not letters[begin:end].any() and not any(c.isalpha() for c in (text or b"").decode()):
+        if not has_letter(text):
             yield UNKNOWN, 0.0, [], False
             continue
         path, has = best_path(scores[begin:end]), letters[begin:end]

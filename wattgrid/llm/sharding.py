@@ -4,8 +4,10 @@ Every document is a point whose coordinates are statistics of its text.  The
 tree splits the whole corpus at weighted medians (weight: bytes), each cell
 along its widest dimension, until each leaf holds the bytes of one shard.
 Shards are thus nearly equal in bytes and hold similar texts.  Equal texts
-have equal coordinates and stay together, except texts whose copies alone
-fill a good part of a shard; those are spread by document.
+have equal coordinates and stay together.  Those whose copies fill a good part
+of a shard would leave no even cut, so they get their shard first, and the
+tree fills what room is left.  Only copies that do not fit into one shard are
+spread by document.
 
 All cells of a level are split together: one distributed histogram brackets
 the medians and a second one inside the brackets refines them.  The driver
@@ -29,8 +31,8 @@ ROW_OVERHEAD_BYTES = 16
 BINS = 1024
 # Share of a coordinate's range over which points with the same statistic are spread by a hash.
 SPREAD = 1 / 1024
-# Texts whose copies fill this part of a shard are spread over shards; there are at most 8 per shard.
-HEAVY_PART = 1 / 8
+# Texts whose copies fill this part of a shard get their shard before the others; there are at most 16 per shard.
+HEAVY_PART = 1 / 16
 
 
 class Split(NamedTuple):
@@ -46,12 +48,15 @@ def unit_hash(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
-def text_coordinates(heavy: list[int]) -> dict[str, Column]:
-    """Metadata dimensions of a text, scaled to 0..1: its length and its share of non-ASCII bytes."""
+def text_coordinates(spread: list[int]) -> dict[str, Column]:
+    """Metadata dimensions of a text, scaled to 0..1: its length and its share of non-ASCII bytes.
+
+    Copies of the texts whose hash is in ``spread`` are not at one point.
+    """
     text, key = F.coalesce("text", F.lit("")), F.xxhash64("text")
     jitter = unit_hash(F.lit(1), "text")
-    if heavy:
-        jitter = F.when(key.isin(heavy), unit_hash(F.lit(2), "doc_id", "source")).otherwise(jitter)
+    if spread:
+        jitter = F.when(key.isin(spread), unit_hash(F.lit(2), "doc_id", "source")).otherwise(jitter)
     n_bytes = F.octet_length(text)
     return {
         "length": F.log2(n_bytes + F.lit(1)) / F.lit(32.0) + jitter * F.lit(SPREAD),
@@ -97,8 +102,21 @@ def _median_bins(histogram: dict, shares: dict[int, float]) -> dict[int, int]:
     return bins
 
 
-def build_tree(points: DataFrame, dims: list[str], shards: int) -> dict[tuple[int, int], Split]:
-    """Splits of all cells, keyed by a cell's first shard and number of shards."""
+def place_heavy(sizes: dict[int, int], room: list[float]) -> dict[int, int]:
+    """A shard for each text, the largest first and each where most room is left; takes its size off ``room``."""
+    placed = {}
+    for key, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        placed[key] = max(range(len(room)), key=lambda shard: (room[shard], -shard))
+        room[placed[key]] -= size
+    return placed
+
+
+def build_tree(points: DataFrame, dims: list[str], room: list[float]) -> dict[tuple[int, int], Split]:
+    """Splits of all cells, keyed by a cell's first shard and number of shards.
+
+    Shards are filled in proportion to their ``room``.
+    """
+    shards, room = len(room), [max(r, 0.0) for r in room]
     tree: dict[tuple[int, int], Split] = {}
     cells = [(0, shards)]
     while cells := [c for c in cells if c[1] > 1]:
@@ -109,7 +127,8 @@ def build_tree(points: DataFrame, dims: list[str], shards: int) -> dict[tuple[in
         for first, n in cells:
             if row := spans.get(first):
                 dim = max(dims, key=lambda d: row[f"max_{d}"] - row[f"min_{d}"])
-                ranges[first], shares[first] = (dim, row[f"min_{dim}"], row[f"max_{dim}"]), (n // 2) / n
+                ranges[first] = (dim, row[f"min_{dim}"], row[f"max_{dim}"])
+                shares[first] = sum(room[first:first + n // 2]) / (sum(room[first:first + n]) or 1.0)
         for _ in range(2):
             histogram = _histogram(points, cell, ranges) if ranges else {}
             for first, k in _median_bins(histogram, shares).items():
@@ -127,23 +146,37 @@ def build_tree(points: DataFrame, dims: list[str], shards: int) -> dict[tuple[in
 def shard_by_tree(docs: DataFrame, shards: int) -> DataFrame:
     """All rows of ``docs`` with ``size`` (UTF-8 bytes plus overhead) and ``shard`` from 0.
 
-    A null text has no bytes and no length; repeated rows stay in one shard;
-    fewer distinct texts than shards leave some shards empty; an empty table
-    gives an empty result; further columns are kept.
+    A null text has no bytes and no length; equal texts share a shard if they
+    fit into one; fewer distinct texts than shards leave some shards empty; an
+    empty table gives an empty result; further columns are kept, but for
+    earlier ones of these two names.
     """
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES).cast("bigint")
-    points = materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("key"),
-                                     *[c.alias(d) for d, c in text_coordinates([]).items()]))
-    total = points.agg(F.sum("size")).first()[0] or 0
-    copies = points.groupBy("key").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-    heavy = [r["key"] for r in copies.where((F.col("n") > 1) & (F.col("size") > total / shards * HEAVY_PART)).collect()]
-    dims = text_coordinates(heavy)
-    if heavy:
-        points = materialize(docs.select(size.alias("size"), *[c.alias(d) for d, c in dims.items()]))
-    tree = build_tree(points, list(dims), shards)
-    placed = docs.withColumns({"size": size, **{f"_{d}": c for d, c in dims.items()}})
-    named = {cell: split._replace(dim=f"_{split.dim}") for cell, split in tree.items()}
-    return placed.withColumn("shard", _cell_of(named, 0, shards).cast("int")).drop(*[f"_{d}" for d in dims])
+
+    def stored(spread: list[int]) -> DataFrame:
+        return materialize(docs.select(size.alias("size"), F.xxhash64("text").alias("key"),
+                                       *[c.alias(d) for d, c in text_coordinates(spread).items()]))
+
+    points = stored([])
+    full = (points.agg(F.sum("size")).first()[0] or 0) / shards
+    copies = points.groupBy("key").agg(F.sum("size").alias("size"))
+    heavy = {r["key"]: r["size"] for r in copies.where(F.col("size") > full * HEAVY_PART).collect()}
+    spread = [key for key, total in heavy.items() if total > full]
+    if spread:
+        points = stored(spread)
+    room = [full] * shards
+    fixed = place_heavy({key: total for key, total in heavy.items() if total <= full}, room)
+    dims = text_coordinates(spread)
+    tree = build_tree(points.where(~F.col("key").isin(list(fixed))) if fixed else points, list(dims), room)
+    # Longer than any column's name, so that none is overwritten.
+    mark = "_" * max(map(len, docs.columns))
+    placed = docs.withColumns({f"{mark}{d}": c for d, c in dims.items()} | {f"{mark}key": F.xxhash64("text")})
+    named = {cell: split._replace(dim=f"{mark}{split.dim}") for cell, split in tree.items()}
+    shard = _cell_of(named, 0, shards)
+    if fixed:
+        given = F.create_map(*[F.lit(x) for item in fixed.items() for x in item])
+        shard = F.coalesce(F.try_element_at(given, F.col(f"{mark}key")), shard)
+    return placed.withColumns({"size": size, "shard": shard.cast("int")}).drop(*[f"{mark}{d}" for d in (*dims, "key")])
 
 
 def with_slots(placed: DataFrame) -> DataFrame:
