@@ -1,6 +1,8 @@
 import itertools
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.tables import ODD, documents
@@ -81,6 +83,39 @@ def test_a_phone_number_has_one_surrogate_in_all_spellings():
         assert len(set(new)) == 1 and new[0] != re.sub(r"\D", "", same[0])[-9:]
 
 
+def test_an_account_has_one_valid_surrogate_in_all_spellings():
+    # A made-up account, right and with a wrong check digit.
+    spaced, wrong = "DE89 3704 0044 0532 0130 00", "DE88370400440532013000"
+    new, joined = (surrogates.surrogate("iban", t, KEY) for t in (spaced, spaced.replace(" ", "")))
+    valid = lambda t: int("".join(str(int(c, 36)) for c in t[4:] + t[:4])) % 97 == 1
+    assert new.replace(" ", "") == joined != spaced.replace(" ", "") and [len(p) for p in new.split()] == [4, 4, 4, 4, 4, 2]
+    assert valid(joined) and joined.startswith("DE") and not valid(surrogates.surrogate("iban", wrong, KEY))
+
+
+def test_letters_of_any_script_are_replaced():
+    # Made-up addresses and people.
+    for text in ("张伟@例子.cn", "สมชาย@ตัวอย่าง.th", "ŁŻ@ść.pl", "ask Łukasz Nowak", "ask Zhang Wei", "Contact: Zilpah Quendel"):
+        new, kinds = surrogates.replace_entities(text, KEY)
+        old = re.findall(r"\w+", re.sub("ask |Contact: |[.]\\w+$", "", text))
+        assert len(kinds) == 1 and not set(old) & set(re.findall(r"\w+", new)), (text, new)
+
+
+def test_two_entities_never_get_one_surrogate():
+    new, kinds = surrogates.replace_entities("from 10.0.0.1 to 10.0.0.01", KEY)
+    assert kinds == ["ip", "ip"] and len(set(new.split()) - {"from", "to"}) == 2
+    seen = {("ssn", surrogates.surrogate("ssn", "078-05-1120", KEY)): "another one"}
+    assert surrogates._distinct("ssn", "078-05-1120", seen, KEY) not in {new for _, new in list(seen)[:1]}
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.one_of(st.sampled_from([
+    "10.0.0.1", "010.0.0.01", "+1 ", "(974) 555-3436", "078-05-1120", "4539 1488 0343 6467", "Anna", "Dr. ", "Name: ", "O'Hara", "DE89 3704 0044",
+    "0532 0130 00", "@", ".cn", "例", "AKIA", "Q7" * 8, "ſ", "ǅ", "İ", " "]), st.text(max_size=5))).map("".join))
+def test_no_text_stops_the_replacement(text):
+    new, kinds = surrogates.replace_entities(text, KEY)
+    assert kinds or new == text
+
+
 def test_neighbouring_entities_are_told_apart():
     _, kinds = surrogates.replace_entities("+1 (974) 555-3436 96.153.118.61 +49 30 12345 96.153.118.61 4785380592391139", KEY)
     assert kinds == ["phone", "ip", "phone", "ip", "card"]

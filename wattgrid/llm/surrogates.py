@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -38,6 +39,19 @@ LETTER_CLASSES = (
 )
 _CLASS_OF = {c: letters for letters in LETTER_CLASSES for c in letters}
 
+
+@lru_cache(maxsize=10_000)
+def class_of(sign: str) -> str:
+    """The signs that may replace a letter or digit, itself included; none for other signs.
+
+    Beyond LETTER_CLASSES these are the signs of the same kind (capital,
+    small, letter, digit) in its row of 128 code points.
+    """
+    if sign in _CLASS_OF or not sign.isalnum():
+        return _CLASS_OF.get(sign, "")
+    row, kind = ord(sign) & ~0x7F, unicodedata.category(sign)
+    return "".join(c for c in map(chr, range(row, row + 128)) if unicodedata.category(c) == kind and c not in _CLASS_OF)
+
 # Given names by gender and script; a name is replaced by another of its own list.  Names that are
 # more often words or places (Will, May, Paris) are left to titles and introductions.
 GIVEN_NAMES = tuple(tuple(names.split()) for names in (
@@ -80,6 +94,11 @@ GIVEN_NAMES = tuple(tuple(names.split()) for names in (
     """Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир
     Владислав Вячеслав Геннадий Георгий Григорий Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин
     Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий Ярослав""",
+    # Polish.
+    "Agnieszka Bożena Ewa Grażyna Katarzyna Małgorzata Zofia",
+    "Andrzej Grzegorz Jarosław Krzysztof Łukasz Paweł Stanisław Tomasz Wojciech",
+    # Family names of languages that put them first.
+    "Chen Huang Liu Nakamura Nguyen Suzuki Tanaka Tran Wang Watanabe Yamamoto Zhang Zhao Zhou",
 ))
 _NAMES_OF = {name: names for names in GIVEN_NAMES for name in names}
 
@@ -90,7 +109,10 @@ def _one_of(names: Iterable[str]) -> str:
     return "|".join(f"{first}(?:{'|'.join(n[1:] for n in rest)})" for first, rest in groupby(ordered, lambda n: n[0]))
 
 
-_UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω", "a-zß-öø-ÿа-яёα-ω"
+# In Latin Extended-A capital and small letters take turns.
+_EXTENDED = [chr(c) for c in range(0x100, 0x180)]
+_UPPER = "A-ZÀ-ÖØ-ÞА-ЯЁΑ-Ω" + "".join(c for c in _EXTENDED if c.isupper())
+_LOWER = "a-zß-öø-ÿа-яёα-ω" + "".join(c for c in _EXTENDED if c.islower())
 _GIVEN = rf"(?:{_one_of(_NAMES_OF)})(?![{_LOWER}])"
 _INITIALS = rf"(?:[{_UPPER}]\. ?)*"
 _PARTICLES = "(?:(?:van|von|de|der|den|del|della|di|da|dos|du|la|le|ten|zu|bin|al) )*"
@@ -100,12 +122,18 @@ _TITLE = (r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Herrn?|Frau|Monsieur|Mada
           r"|Sra?|Srta|Don|Doña|Signora?|г-н|г-жа|[Гг]осподин|[Гг]оспожа)(?:\. ?| )")
 _INTRODUCTION = (r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
                  r"|[Мм]еня зовут)\s+")
+# Labels of forms, bylines and signatures; what follows counts as a name only if it has two parts.
+_LABEL = (r"(?:(?:[Ff]ull )?[Nn]ame|NAME|[Cc]ontact(?: person)?|[Aa]uthor|[Pp]atient|[Cc]ustomer|[Ee]mployee|[Ss]igned|[Kk]ontakt"
+          r"|[Aa]nsprechpartner(?:in)?|[Aa]utor|[Nn]om|[Nn]ombre|[Cc]liente?|[Кк]онтакт|[Аа]втор|[Ии]мя): ?")
 # What tells that a name follows; it stays.
 _LEAD = rf"(?:{_INTRODUCTION}(?:{_TITLE})*|(?:{_TITLE})+)"
 
+# Letters and digits, also with the vowel signs of the scripts of India and South-East Asia.
+_SIGNS = r"\w\u0300-\u036F\u0900-\u0EFF"
+
 # Kinds of entities in order of precedence, with the pattern of each.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": rf"(?<![{_SIGNS}.+-])[{_SIGNS}.+-]+@[{_SIGNS}-]+(?:\.[{_SIGNS}-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,}"
               r"|(?=[0-9A-F]*[0-9])(?=[0-9A-F]*[A-F])[0-9A-F]{32,}"
               r"|(?:AKIA|ASIA)[0-9A-Z]{16}|(?:ghp|gho|sk|pk|xoxb)[_-][0-9A-Za-z_-]{16,})(?![0-9A-Za-z])",
@@ -117,18 +145,18 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
              r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?(?!(?:\d{1,3}\.){3}\d)\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])",
-    "name": rf"\b(?:{_LEAD}{_INITIALS}{_SURNAME}(?: {_INITIALS}{_SURNAME})?|{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_SURNAME})",
+    "name": rf"\b(?:{_LEAD}{_INITIALS}{_SURNAME}(?: {_INITIALS}{_SURNAME})?|{_LABEL}{_INITIALS}{_SURNAME} {_INITIALS}{_SURNAME}|{_GIVEN}(?:[ -]{_GIVEN})* {_INITIALS}{_SURNAME})",
 }
 _ENTITY = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})"
                               for kind, p in PATTERNS.items()))
 # The start of a token by which its issuer is known; it stays.
 _ISSUER = re.compile("AKIA|ASIA|[a-z]+[_-]|")
-_LEADS = re.compile(f"{_LEAD}|")
+_LEADS = re.compile(f"{_LEAD}|{_LABEL}|")
 _CAPITALIZED = re.compile(rf"(?<!\w)[{_UPPER}]\w+")
 # Country codes of one and two digits; all others have three.
 _COUNTRY = re.compile("1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
 # An entity has a digit, an at sign, an issuer's mark, a listed name or a title; texts without any are not searched.
-_HINT = re.compile(rf"\d|@|AKIA|ASIA|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{_GIVEN}|{_LEAD})")
+_HINT = re.compile(rf"\d|@|AKIA|ASIA|(?:ghp|gho|sk|pk|xoxb)[_-]|\b(?:{_GIVEN}|{_LEAD}|{_LABEL})")
 
 
 def _scramble(digits: list[int], sizes: list[int], key: bytes, kind: str, back: bool) -> list[int]:
@@ -159,8 +187,8 @@ def permute(digits: list[int], sizes: list[int], key: bytes, kind: str) -> list[
 
 def same_form(text: str, key: bytes, kind: str) -> str:
     """Another text of the same form: letters and digits change within their class, all else stays."""
-    at = [i for i, c in enumerate(text) if c in _CLASS_OF]
-    classes = [_CLASS_OF[text[i]] for i in at]
+    at = [i for i, c in enumerate(text) if class_of(c)]
+    classes = [class_of(text[i]) for i in at]
     new = permute([c.index(text[i]) for i, c in zip(at, classes, strict=True)], [len(c) for c in classes], key,
                   kind + re.sub(r"\w", "", text))
     out = list(text)
@@ -185,6 +213,29 @@ def _card(text: str, key: bytes) -> str:
     return "".join(str(next(row)) if c.isdigit() else c for c in text)
 
 
+def iban_check(country: str, account: str) -> int:
+    """The two check digits of an account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
+
+
+def _iban(text: str, key: bytes) -> str:
+    # Spaces do not count, so an account has one surrogate however it is written.  The country stays.
+    plain = text.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    new = same_form(account, key, "iban" + country)
+    # As with cards, right check digits stay right and wrong ones wrong.
+    check = (iban_check(country, new) + int(plain[2:4]) - iban_check(country, account) - 2) % 97 + 2
+    row = iter(f"{country}{check:02}{new}")
+    return "".join(c if c == " " else next(row) for c in text)
+
+
+def _ip(text: str, key: bytes) -> str:
+    parts = text.split(".")
+    new = permute([int(p) for p in parts], [256] * 4, key, "ip")
+    # Zeros in front stay, so that another spelling stays another one.
+    return ".".join("0" * (len(p) - len(str(int(p)))) + str(n) for p, n in zip(parts, new, strict=True))
+
+
 def _secret(text: str, key: bytes) -> str:
     letters = next((x for x in ("0123456789abcdef", "0123456789ABCDEF") if set(text) <= set(x)), None)
     if letters is None:
@@ -249,8 +300,7 @@ def _people(names: Iterable[str], key: bytes) -> dict[str, str]:
 
 
 _MAKERS = {
-    "email": _email, "secret": _secret, "card": _card, "name": _name, "phone": _phone,
-    "ip": lambda text, key: ".".join(map(str, permute([int(x) for x in text.split(".")], [256] * 4, key, "ip"))),
+    "email": _email, "secret": _secret, "iban": _iban, "card": _card, "ip": _ip, "name": _name, "phone": _phone,
 }
 
 
@@ -261,6 +311,16 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return make(text, key) if make else same_form(text, key, kind)
 
 
+def _distinct(kind: str, old: str, seen: dict[tuple[str, str], str], key: bytes) -> str:
+    """The surrogate of an entity, or the next one if another entity of the text has it already."""
+    new = surrogate(kind, old, key)
+    for _ in range(len(seen) + 1):
+        if seen.setdefault((kind, new), old) == old:
+            break
+        new = surrogate(kind, new, key)
+    return new
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds of its entities in order.
 
@@ -284,10 +344,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     for kind, match in found:
         out.append(between(match.start()))
         kinds.append(kind)
-        new = surrogate(kind, match[0], key)
-        if seen.setdefault((kind, new), match[0]) != match[0]:
-            raise ValueError(f"two entities of kind {kind} got one surrogate")
-        out.append(new)
+        out.append(_distinct(kind, match[0], seen, key))
         at = match.end()
     return "".join([*out, between(len(text))]), kinds
 
