@@ -30,7 +30,7 @@ def test_coverage_equals_plain_greedy_tiling_of_reordered_passages():
         parts = [item[a:b] for a, b in zip([0, *cuts], [*cuts, len(item)], strict=True)]
         draw.shuffle(parts)
         doc = [w for p in parts[: draw.randrange(1, 5)] for w in [*p, *prose(case, draw.randrange(4))]]
-        items = decontamination.index_items([7], [" ".join(item).encode()])
+        items = decontamination.index_items([7], [" ".join(item).encode()], 1e-9)
         found = list(decontamination.leaks([" ".join(doc).encode()], items, 1e-9))
         covered = greedy_tiles(doc, item)
         assert [(t, i, round(c * len(item))) for t, i, c in found] == ([(0, 0, covered)] if covered else [])
@@ -44,11 +44,27 @@ def test_documents_with_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other)), (3, None), (4, ""), (5, "one short line")],
                                       "item_id bigint, text string")
     found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(100, 1), (101, 1), (103, 1), (103, 2)}
+    assert found == {(6, 5), (100, 1), (101, 1), (103, 1), (103, 2)}
     kept = decontamination.without_leaks(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect() if (r["doc_id"] or 0) >= 100) == [102, 104]
-    assert kept.count() == len(ODD) + 2
+    # Both rows of document 6 consist of the short item.
+    assert kept.count() == len(ODD)
+
+
+def test_common_prompts_change_no_result(monkeypatch):
+    # Items that begin with one prompt: some go on by themselves, some are little more than the prompt.
+    draw, prompt = random.Random(3), prose("prompt", 20)
+    items = [prompt + prose(f"own{k}", 18 if k % 3 else 4) for k in range(120)]
+    texts = [" ".join(prose(k, 30) + draw.choice([prompt, [], items[k][5:], items[k]]) + items[-k][-12:] + prose(-k, 9)).encode()
+             for k in range(100)]
+    found = []
+    for common in (50, 10_000):
+        monkeypatch.setattr(decontamination, "COMMON", common)
+        block = decontamination.index_items(list(range(120)), [" ".join(i).encode() for i in items], 0.75)
+        found.append(sorted(decontamination.leaks(texts, block, 0.75)))
+        assert (len(block.seeds) < len(block.windows)) == (common == 50)
+    assert found[0] == found[1] and len(found[0]) > 1000
 
 
 def test_empty_tables(spark):

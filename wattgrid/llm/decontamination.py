@@ -29,19 +29,54 @@ from wattgrid.sources.tables import read_table
 
 # Bytes of benchmark text that one pass holds in every task.
 QUERY_BYTES = 16 << 20
+# A word window that more items than these have says little about any of them.
+COMMON = 50
 
 
 class Items(NamedTuple):
-    """A block of benchmark items: their window hashes in order, with the item and place of each."""
+    """A block of benchmark items.
+
+    ``windows`` are the hashes of all word windows, item by item from
+    ``first`` on and sorted within each, with their ``place`` in the item;
+    ``known`` has them all in order.  ``seeds`` are those that make an item a
+    candidate, with its ``owner``.  ``short`` finds items of fewer words than
+    a window by the hash of all their words.
+    """
 
     windows: np.ndarray
-    owner: np.ndarray
     place: np.ndarray
+    first: np.ndarray
+    known: np.ndarray
+    seeds: np.ndarray
+    owner: np.ndarray
+    short: dict[int, list[int]]
     ids: list
     sizes: np.ndarray
 
 
-def index_items(ids: list, texts: list[bytes | None]) -> Items:
+def short_hash(hashes: np.ndarray) -> int:
+    """The hash of all words of a text that has fewer than a window."""
+    return int(window_hashes(hashes, len(hashes))[0]) ^ len(hashes)
+
+
+def seed_windows(windows: np.ndarray, owner: np.ndarray, place: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each window makes its item a candidate where a document has it.
+
+    Windows of more than ``COMMON`` others, such as those of a prompt that
+    thousands of items begin with, do not, unless they alone could cover
+    enough of the item.
+    """
+    _, back, times = np.unique(windows, return_inverse=True, return_counts=True)
+    common = times[back] > COMMON
+    at = np.flatnonzero(common)
+    # A window covers its words up to the next common one of the same item.
+    step = np.full(len(at), SHINGLE_WORDS)
+    step[:-1] = np.where(owner[at[1:]] == owner[at[:-1]], np.minimum(place[at[1:]] - place[at[:-1]], SHINGLE_WORDS), SHINGLE_WORDS)
+    covered = np.bincount(owner[at], weights=step, minlength=len(sizes))
+    return ~common | (covered >= threshold * sizes)[owner]
+
+
+def index_items(ids: list, texts: list[bytes | None], threshold: float) -> Items:
     found = words(texts)
     windows = window_hashes(found.hashes, SHINGLE_WORDS)
     sizes = np.diff(found.first)
@@ -49,8 +84,23 @@ def index_items(ids: list, texts: list[bytes | None]) -> Items:
     owner = np.searchsorted(found.first, begins, side="right") - 1
     place = begins - found.first[owner]
     whole = place + SHINGLE_WORDS <= sizes[owner]
-    order = np.argsort(windows[whole], kind="stable")
-    return Items(windows[whole][order], owner[whole][order], place[whole][order], ids, sizes)
+    windows, owner, place = windows[whole], owner[whole], place[whole]
+    seeds = np.flatnonzero(seed_windows(windows, owner, place, sizes, threshold))
+    seeds = seeds[np.argsort(windows[seeds], kind="stable")]
+    order = np.lexsort((windows, owner))
+    short: dict[int, list[int]] = {}
+    for i in np.flatnonzero((sizes > 0) & (sizes < SHINGLE_WORDS)):
+        short.setdefault(short_hash(found.hashes[found.first[i]:found.first[i + 1]]), []).append(int(i))
+    return Items(windows[order], place[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1)), np.unique(windows),
+                 windows[seeds], owner[seeds], short, ids, sizes)
+
+
+def matches(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal values in ``wanted`` and in ``ordered``, every pair of them."""
+    low = np.searchsorted(ordered, wanted)
+    times = np.searchsorted(ordered, wanted, side="right") - low
+    return (np.repeat(np.arange(len(wanted)), times),
+            np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum()))
 
 
 def tiled_words(doc_places: np.ndarray, item_places: np.ndarray, n_words: int) -> int:
@@ -80,46 +130,46 @@ def tiled_words(doc_places: np.ndarray, item_places: np.ndarray, n_words: int) -
 def leaks(texts: list[bytes | None], items: Items, threshold: float) -> Iterator[tuple[int, int, float]]:
     """(text, item, coverage) of each text that contains at least ``threshold`` of an item's words."""
     found = words(texts)
+    for i in np.flatnonzero((np.diff(found.first) > 0) & (np.diff(found.first) < SHINGLE_WORDS)) if items.short else ():
+        for item in items.short.get(short_hash(found.hashes[found.first[i]:found.first[i + 1]]), ()):
+            yield int(i), item, 1.0
     windows = window_hashes(found.hashes, SHINGLE_WORDS)
-    if not len(windows) or not len(items.windows):
+    if not len(windows) or not len(items.known):
         return
-    low = np.searchsorted(items.windows, windows)
-    seeds = np.flatnonzero(items.windows[np.minimum(low, len(items.windows) - 1)] == windows)
-    text_of = np.searchsorted(found.first, seeds, side="right") - 1
-    within = seeds + SHINGLE_WORDS <= found.first[text_of + 1]
-    seeds, text_of = seeds[within], text_of[within]
-    high = np.searchsorted(items.windows, windows[seeds], side="right")
-    times = high - low[seeds]
-    hit = np.repeat(low[seeds], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    text, place = np.repeat(text_of, times), np.repeat(seeds - found.first[text_of], times)
-    pair = text * len(items.ids) + items.owner[hit]
-    order = np.argsort(pair, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else ():
-        item = int(items.owner[hit[group[0]]])
-        # Seeds at k places of an item cover 5k words at most, so fewer cannot reach the threshold.
-        wanted = threshold * items.sizes[item]
-        if SHINGLE_WORDS * len(np.unique(items.place[hit[group]])) < wanted:
-            continue
-        covered = tiled_words(place[group], items.place[hit[group]], int(items.sizes[item]))
-        if covered >= wanted:
-            yield int(text[group[0]]), item, covered / float(items.sizes[item])
-
-
-def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    hits = np.flatnonzero(items.known[np.minimum(np.searchsorted(items.known, windows), len(items.known) - 1)] == windows)
+    text_of = np.searchsorted(found.first, hits, side="right") - 1
+    within = hits + SHINGLE_WORDS <= found.first[text_of + 1]
+    hits, text_of = hits[within], text_of[within]
+    for group in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(text_of)) + 1) if len(hits) else ():
+        text, own = int(text_of[group[0]]), hits[group]
+        for item in np.unique(items.owner[matches(items.seeds, np.unique(windows[own]))[1]]).tolist():
+            begin, end = items.first[item:item + 2]
+            at, hit = matches(items.windows[begin:end], windows[own])
+            places = items.place[begin:end][hit]
+            # Windows at k places of an item cover 5k words at most, so fewer cannot reach the threshold.
+            wanted = threshold * items.sizes[item]
+            if SHINGLE_WORDS * len(np.unique(places)) < wanted:
+                continue
+            covered = tiled_words(own[at] - found.first[text], places, int(items.sizes[item]))
+            if covered >= wanted:
+                yield text, item, covered / float(items.sizes[item])
+
+
+def item_blocks(benchmark: DataFrame, threshold: float) -> Iterator[Items]:
     """The benchmark in blocks of about QUERY_BYTES."""
     benchmark = benchmark.where(F.col("text").isNotNull()).select("item_id", F.col("text").cast("binary"))
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // QUERY_BYTES
     for k in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).collect()
-        yield index_items([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows])
+        yield index_items([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], threshold)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
     """One row per document and benchmark item it contains: doc_id, item_id, coverage.
 
     Null texts and items contain nothing.  Items of fewer than five words are
-    too short to tell a leak from ordinary prose and are never found.
+    found where they are all of a document, since within prose they say little.
     Repeated rows are reported once each; an empty table gives an empty
     result; further columns are ignored.
     """
@@ -143,14 +193,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -
         return run
 
     result = docs.sparkSession.createDataFrame([], schema)
-    for items in item_blocks(benchmark):
+    for items in item_blocks(benchmark, threshold):
         shared = docs.sparkSession.sparkContext.broadcast(items)
         result = result.unionByName(docs.select("doc_id", "text").mapInArrow(search(shared), schema))
     return result
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    """The rows of ``docs`` in which ``find_leaks`` finds no benchmark item, with all their columns.
+
+    Repeated rows stay as often as they were, and null texts stay too.
+    """
     ship_package(docs.sparkSession)
     at = docs.columns.index("text")
 
@@ -164,7 +217,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75
                 yield batch.filter(pa.array(keep))
         return run
 
-    for items in item_blocks(benchmark):
+    for items in item_blocks(benchmark, threshold):
         docs = docs.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(items)), docs.schema)
     return docs
 
