@@ -40,6 +40,24 @@ def test_close_licences_are_told_apart(spark):
     assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {f"{name}/COPYING": name for name in rows}
 
 
+def test_long_forms_titles_and_denials(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} {} International License."
+    rows = {
+        "CC-BY-4.0": commons.format("", "4.0"), "CC-BY-SA-4.0": commons.format("-ShareAlike", "4.0"),
+        "CC-BY-ND-4.0": commons.format("-NoDerivatives", "4.0"), "CC-BY-NC-4.0": commons.format("-NonCommercial", "4.0"),
+        "CC-BY-NC-SA-4.0": commons.format("-NonCommercial-ShareAlike", "4.0"),
+        "CC-BY-NC-ND-3.0": commons.format("-NonCommercial-NoDerivatives", "3.0"),
+        "EPL-2.0": "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 "
+                   "which is available at the address below.",
+        "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.", "MPL-2.0": "Mozilla Public License Version 2.0\n\nText",
+        "GPL-2.0-only": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989",
+        "LGPL-2.1-only": "  GNU LESSER GENERAL PUBLIC LICENSE\n       Version 2.1, February 1999\n\n Copyright (C) 1991",
+        "AGPL-3.0-only": "  GNU AFFERO GENERAL PUBLIC LICENSE\n       Version 3, 19 November 2007\n\n Copyright (C) 2007",
+        None: "Not released under the MIT License."}
+    found = scan_licenses(spark.createDataFrame([(f"{name}/a.txt", text) for name, text in rows.items()], SCHEMA))
+    assert {r["path"]: r["license"] for r in found.collect()} == {f"{name}/a.txt": name for name in rows}
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(None, None), (None, "MIT License"), ("", ""), ("a//b", None), ("x" * 100_000, "y" * 1_000_000), ("same", "t"), ("same", "t")]
     files = spark.createDataFrame(rows, SCHEMA).withColumns({"dir": F.lit("own"), "file": F.lit(1), "license": F.lit("old")})

@@ -56,6 +56,25 @@ NOTICES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
                      "License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0."),
+    ("EPL-2.0", "SPDX-License-Identifier: EPL-2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    # The titles of whole licence files.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this "
                 "work and dedicated it to the public domain."),
 )
@@ -63,6 +82,8 @@ NOTICES = (
 CUES = ("licen", "spdx-", "permission", "redistribut", "free software", "public domain")
 LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([._-][^/]*)?$"
 MIN_COSINE = 0.6
+# A sentence that says which licence does not hold.
+DENIAL = r"\b(?:not|never|no\W+longer)\W+(?:\w+\W+)?(?:released|licen[sc]ed|distributed|available|covered)\b"
 BSD_OPENING = r"redistribution\W+and\W+use"
 BSD_THIRD_CLAUSE = r"endorse\W+or\W+promote"
 # Older GNU notices have a semicolon before their version, which belongs to the same sentence.
@@ -80,7 +101,7 @@ def _has_cue(text: Column) -> Column:
 def notices_of(files: DataFrame) -> DataFrame:
     """(file, sentence) of each distinct sentence or line of a file that may be a notice, in lower case."""
     parts = F.concat(F.split("text", _SENTENCE_END), F.split("text", "\n"))
-    sentences = F.filter(parts, lambda s: _has_cue(F.lower(s)))
+    sentences = F.filter(parts, lambda s: _has_cue(F.lower(s)) & ~F.lower(s).rlike(DENIAL))
     return (files.where(_has_cue(F.lower("text")))
             .select("file", F.explode(F.array_distinct(F.transform(sentences, lambda s: F.lower(F.trim(s))))))
             .withColumnRenamed("col", "sentence"))
@@ -98,7 +119,10 @@ def weighted_terms(texts: DataFrame) -> DataFrame:
 
 
 def exact_license(license: Column, sentence: Column) -> Column:
-    """The GNU licence that the sentence itself names; their notices differ only in name, version and "or later"."""
+    """The GNU or Creative Commons licence that the sentence itself names, since their notices are nearly alike.
+
+    They differ in name, version and "or later", and in the conditions.
+    """
     family = (F.when(F.contains(sentence, F.lit("affero")) | F.contains(sentence, F.lit("agpl")), "AGPL")
               .when(sentence.rlike(r"lesser|lgpl|library\W+general"), "LGPL").otherwise("GPL"))
     version = F.regexp_extract(sentence, r"(?:version|gpl|\bv)\W*([0-9]+(?:\.[0-9]+)?)", 1)
@@ -106,7 +130,11 @@ def exact_license(license: Column, sentence: Column) -> Column:
     later = F.when(sentence.rlike(r"any\W+later|or[\s-]+(?:later|newer)"), "-or-later").otherwise("-only")
     named = F.concat(family, F.when(version != "", F.concat(F.lit("-"), full, later)).otherwise(
         F.regexp_replace(license, "^[A-Z]+", "")))
-    return F.when(license.rlike("^[AL]?GPL-"), named).otherwise(license)
+    conditions = [F.when(sentence.rlike(pattern), F.lit(mark)).otherwise(F.lit("")) for mark, pattern in (
+        ("-NC", r"non-?commercial|\bnc\b"), ("-SA", r"share-?alike|\bsa\b"), ("-ND", r"no-?deriv|\bnd\b"))]
+    edition = F.regexp_extract(sentence, r"\b([1-4]\.[05])\b", 1)
+    commons = F.concat(F.lit("CC-BY"), *conditions, F.lit("-"), F.when(edition != "", edition).otherwise(F.lit("4.0")))
+    return F.when(license.rlike("^[AL]?GPL-"), named).when(license.startswith("CC-BY"), commons).otherwise(license)
 
 
 def match_notices(sentences: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
