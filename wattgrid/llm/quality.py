@@ -32,7 +32,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 MIN_WORDS = 50
 # Share of a group's texts that its estimate rests on.
 CORE = 0.75
-MAX_STEPS = 10
+# What a step has to take off the logarithm of a determinant to count.
+LEAST_STEP = 1e-3
 # Transformed statistics and the least standard deviation each is credited with.  Most texts have no
 # symbols or repeats at all, so without it their spread would be zero and any symbol an outlier.
 FEATURES = {
@@ -129,16 +130,20 @@ def robust_estimates(points: DataFrame, names: list[str], floors: list[float]) -
     identity = np.diag(1 / np.square(floors)).ravel().tolist()
     current = materialize(middle.withColumns({
         "inverse": F.array(*map(F.lit, identity)), "log_det": F.lit(float("inf"))}))
-    for _ in range(MAX_STEPS):
+    # Each step that counts lowers a determinant, and none falls below that of the floors, so this ends.
+    shrinks = True
+    while shrinks:
         near = beside(points, current, keys).withColumn("d2", distance2(names))
         radius = materialize(near.groupBy(*keys).agg(F.percentile_approx("d2", CORE, 1000).alias("radius")))
         core = beside(near.select(*keys, *names, "d2"), radius, keys).where(F.col("d2") <= F.col("radius"))
         following = _estimates(core.groupBy(*keys).agg(*moments), names, floors)
-        before = current.select(*keys, F.col("log_det").alias("previous"))
-        shrinks = beside(following, before, keys).where(F.col("log_det") < F.col("previous") - 1e-3).limit(1).count()
-        current = following
-        if not shrinks:
-            break
+        old, new = (F.struct("centre", "inverse", "log_det").alias(c) for c in ("old", "new"))
+        both = beside(current.select(*keys, old), following.select(*keys, new), keys)
+        smaller = F.coalesce(F.col("new.log_det") < F.col("old.log_det") - LEAST_STEP, F.lit(False))
+        current = materialize(both.select(*keys, smaller.alias("smaller"), F.when(smaller, F.col("new")).otherwise(
+            F.col("old")).alias("best")).select(*keys, "smaller", "best.*"))
+        shrinks = not current.where("smaller").isEmpty()
+        current = current.drop("smaller")
     return current
 
 
