@@ -41,10 +41,10 @@ from wattgrid.sources.tables import read_table
 
 SKETCH_SIZE = 64
 # Hashes that the sketches of two linked documents share at the least: three quarters of the smaller
-# sketch are expected, with a deviation below 3.5, and four deviations are allowed for.
-SHARED_AT_LEAST = 34
-# Estimates are off by up to 0.055 per deviation, so candidates get almost four of them.
-LEAST_ESTIMATE = 0.55
+# sketch are expected, with a deviation below 3.5, and more than five deviations are allowed for.
+SHARED_AT_LEAST = 29
+# Estimates are off by up to 0.055 per deviation, so candidates get more than five of them.
+LEAST_ESTIMATE = 0.45
 # Longest list whose members are compared in pairs.
 SHORT_LIST = 24
 # Bytes of full sets that a task searches at a time.
