@@ -489,14 +489,14 @@ def _path(tables_dir, name):
 def stream_hourly_interchange(spark, tables_dir):
     result = work_path(spark, "stream_hourly")
     _S().stream_hourly_interchange(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
-    return spark.read.schema(_S().HOURLY_SCHEMA).parquet(result)
+    return spark.read.schema(_S().HOURLY_SCHEMA).parquet(result).drop("day")
 
 
 def stream_late_arrivals(spark, tables_dir):
     """Lateness per UTC day maintained from a stream of staged interchange records."""
     result = work_path(spark, "stream_late")
     _S().stream_late_arrivals(spark, _path(tables_dir, "trans_rows"), result, work_path(spark, "ckpt"))
-    return spark.read.schema(_S().LATENESS_SCHEMA).parquet(result)
+    return spark.read.schema(_S().LATENESS_SCHEMA).parquet(result).drop("month")
 
 
 def stream_upsert_latest(spark, tables_dir):
