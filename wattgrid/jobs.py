@@ -598,3 +598,9 @@ def estimate_missing_hours(spark, tables_dir):
     """Save the hourly grid with every missing value estimated and return the estimates of all values."""
     from wattgrid.plans import estimates
     return estimates.estimate_missing_hours(spark, hourly_grid_filled(spark, tables_dir), work_path(spark, "completed_grid"))
+
+
+def forecast_training_table(spark, tables_dir):
+    """Training rows for day-ahead forecasts of every named series, with what was known a day ahead."""
+    from wattgrid.plans import training
+    return training.forecast_training_table(*_raw(spark, tables_dir))

@@ -226,12 +226,12 @@ def revision_audit(trans_rows: DataFrame) -> DataFrame:
         F.col("_first.VALUE").alias("first_value"), F.col("_last.VALUE").alias("latest_value"),
         F.col("_first.fetched_at").alias("first_fetched_at"), F.col("_last.fetched_at").alias("latest_fetched_at"),
         (~F.col("_first.VALUE").eqNullSafe(F.col("_last.VALUE"))).alias("changed"),
-        ((_micros_any(F.col("_last.fetched_at"), agg.schema["_last"].dataType["fetched_at"].dataType)
-          - _micros_any(F.col("_first.fetched_at"), agg.schema["_first"].dataType["fetched_at"].dataType))
+        ((utc_micros(F.col("_last.fetched_at"), agg.schema["_last"].dataType["fetched_at"].dataType)
+          - utc_micros(F.col("_first.fetched_at"), agg.schema["_first"].dataType["fetched_at"].dataType))
          / F.lit(float(MICROS_PER_HOUR))).alias("delay_hours"))
 
 
-def _micros_any(c: Column, dtype) -> Column:
+def utc_micros(c: Column, dtype) -> Column:
     return ntz_micros(c) if dtype.typeName() == "timestamp_ntz" else F.unix_micros(c)
 
 
@@ -240,7 +240,7 @@ def lateness_rows(trans_rows: DataFrame) -> DataFrame:
     dtype = trans_rows.schema["fetched_at"].dataType
     rows = trans_rows.select(instant_micros("INTERVAL_END_GMT").alias("m"), "fetched_at").where(
         F.col("m").isNotNull())
-    lateness = (_micros_any(F.col("fetched_at"), dtype) - F.col("m")) / F.lit(float(MICROS_PER_HOUR))
+    lateness = (utc_micros(F.col("fetched_at"), dtype) - F.col("m")) / F.lit(float(MICROS_PER_HOUR))
     return rows.select(F.to_date(ntz_from_micros("m")).alias("end_date"), lateness.alias("h"))
 
 
