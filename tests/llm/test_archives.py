@@ -33,6 +33,16 @@ def test_pages_come_back_as_they_were(spark, tmp_path):
     assert stored == {i: (h or "").encode() for i, _, h in rows if last[h or ""] == i}
 
 
+def test_repeated_payloads_are_found_alike_by_broadcast_and_in_parts(spark):
+    pages = spark.createDataFrame([(k if k % 10 else None, f"u{k}", bytes([k % 7 if k % 3 else 0])) for k in range(300)],
+                                  "page_id bigint, url string, sha1 binary").union(
+        spark.createDataFrame([(1000, "alone", b"alone")], "page_id bigint, url string, sha1 binary"))
+    small, large = (sorted(map(repr, archives.with_first(pages, limit).select("page_id", "url", "sha1", "first").collect()))
+                    for limit in (1000, 0))
+    assert small == large and len(small) == 301
+    assert sum("first=None" in r for r in small) == 1
+
+
 def test_an_empty_table_writes_nothing(spark, tmp_path):
     files = archives.write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "warc"))
     assert files.count() == 0 and archives.read_archives(files).count() == 0

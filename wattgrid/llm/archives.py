@@ -36,6 +36,9 @@ DICTIONARY_PAGES = 500
 DICTIONARY_PAGE_BYTES = 16 << 10
 # A new file is begun after so many compressed bytes.
 FILE_BYTES = 1 << 30
+# Repeated payloads whose digests every task may hold, and parts over which the pages of one are spread beyond that.
+BROADCAST_PAYLOADS = 500_000
+PARTS = 32
 # The skippable frame that the WARC Zstandard convention reserves for a dictionary.
 DICTIONARY_MAGIC = 0x184D2A5D
 ZSTD_MAGIC = 0xFD2FB528
@@ -120,6 +123,22 @@ def read_records(source: BinaryIO) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def with_first(pages: DataFrame, broadcast_rows: int = BROADCAST_PAYLOADS) -> DataFrame:
+    """Adds ``first``: the largest page id of the payloads that occur again, null for the others.
+
+    Only these are looked up, in a narrow table.  Up to ``broadcast_rows`` of
+    them go to every task, so no payload is moved; with more, pages are joined by
+    digest and a part of their own, so that a very common page is spread.
+    """
+    repeated = materialize(pages.groupBy("sha1").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > 1).drop("n"))
+    if repeated.count() <= broadcast_rows:
+        return pages.join(F.broadcast(repeated), "sha1", "left")
+    everywhere = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    own = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int")
+    return pages.withColumn("part", own).join(everywhere, ["sha1", "part"], "left").drop("part")
+
+
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """Archive every row of ``pages`` (page_id, url, html) below ``folder``; returns the files and their records.
 
@@ -139,9 +158,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
         "page_id", "url", F.substring("payload", 1, DICTIONARY_PAGE_BYTES).alias("payload")).collect()
     dictionary = build_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), None, date) for r in some])
     shared = spark.sparkContext.broadcast(dictionary)
-    # Only payloads that occur again need to be looked up.
-    firsts = pages.groupBy("sha1").agg(F.max("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    joined = pages.join(firsts.where(F.col("n") > 1).drop("n"), "sha1", "left")
+    joined = with_first(pages)
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
