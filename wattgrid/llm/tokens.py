@@ -61,7 +61,7 @@ def token_counts(texts: list[str | None], encode) -> list[int]:
         for piece in pieces(text) if text else ():
             owners.append(i)
             batch.append(piece)
-            size += len(piece)
+            size += len(piece.encode())
             if size >= BATCH_BYTES:
                 flush()
                 size = 0
