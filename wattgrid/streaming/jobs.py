@@ -30,15 +30,20 @@ from wattgrid.plans.incremental import TABLES, GridStore
 from wattgrid.plans.maintenance import merge_latest, overwrite_partitions
 from wattgrid.session import path_exists, staging_folder
 
+# A micro-batch takes files of about this many bytes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
 
-def stream_table(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet table (a folder, or a single file) read as a stream, a few files per micro-batch.
 
+def stream_table(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet table (a folder, or a single file) read as a stream, about ``batch_bytes`` of files per micro-batch.
+
+    Every micro-batch has a fixed cost (progress, state, a merge into the
+    result), so a backlog is cut by its bytes, not by its number of files.
     New files landing in the folder are picked up by later micro-batches; a
     single-file table is watched through its folder with a name filter.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -72,7 +77,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
             stored = semi_join_keys(spark.read.schema(schema).parquet(path), upd.select(part).distinct(), part)
             kept = stored.join(upd.select(*keys), keys, "left_anti")
             combined = kept.unionByName(upd.select(*stored.columns))
-        combined.write.partitionBy(part).parquet(os.path.join(staging, "merged"))
+        combined.write.parquet(os.path.join(staging, "merged"))
         overwrite_partitions(spark, spark.read.schema(schema).parquet(os.path.join(staging, "merged")), path, part)
 
 
@@ -86,7 +91,7 @@ def stream_hourly_interchange(spark: SparkSession, source: str, result: str, che
 
     The stream keeps per (direction, hour) the running sum and count of
     non-null values; each micro-batch emits the hours it changed (update mode)
-    and upserts them into the result table, partitioned by UTC day.
+    and upserts them into the result table, partitioned by month.
     """
     rows = interchange_5min(stream_table(spark, source)).where(F.col("INTERVAL_END_GMT").isNotNull())
     totals = rows.groupBy("direction", floor_hour("INTERVAL_END_GMT").alias("HOUR")).agg(
@@ -96,8 +101,8 @@ def stream_hourly_interchange(spark: SparkSession, source: str, result: str, che
         out = batch.select(
             "direction", "HOUR",
             F.when(F.col("n_values") > 0, F.col("_sum") / F.col("n_values")).alias("HOURLY_AVG"),
-            "n_values", F.concat(F.lit("d"), F.date_format("HOUR", "yyyy-MM-dd")).alias("day"))
-        upsert_by_key(spark, out, result, ["direction", "HOUR"], "day")
+            "n_values", F.concat(F.lit("m"), F.date_format("HOUR", "yyyy-MM")).alias("month"))
+        upsert_by_key(spark, out, result, ["direction", "HOUR"], "month")
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
