@@ -29,3 +29,10 @@ def test_hourly_means_take_small_files_together(spark, source, tmp_path):
     streaming.stream_hourly_interchange(spark, source, result, checkpoint)
     assert spark.read.parquet(result).count() == FILES
     assert batches(checkpoint) == 1
+
+
+def test_lateness_takes_small_files_together(spark, source, tmp_path):
+    result, checkpoint = str(tmp_path / "result"), str(tmp_path / "checkpoint")
+    streaming.stream_late_arrivals(spark, source, result, checkpoint)
+    assert spark.read.parquet(result).count() == FILES
+    assert batches(checkpoint) == 1
