@@ -36,3 +36,14 @@ def test_lateness_takes_small_files_together(spark, source, tmp_path):
     streaming.stream_late_arrivals(spark, source, result, checkpoint)
     assert spark.read.parquet(result).count() == FILES
     assert batches(checkpoint) == 1
+
+
+def test_validation_stores_each_row_once(spark, source, tmp_path):
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    bad = row(FILES, "2024-01-09T03:00:00-00:00", value="no number")
+    spark.createDataFrame([bad], ROWS).coalesce(1).write.mode("append").parquet(source)
+    streaming.stream_validate_rows(spark, source, "trans_rows", out, checkpoint)
+    assert sorted(os.listdir(out)) == ["clean", "quarantine"]
+    assert spark.read.parquet(os.path.join(out, "clean")).count() == FILES
+    assert [r["reason"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad_value"]
+    assert batches(checkpoint) == 1

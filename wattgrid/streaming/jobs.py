@@ -143,10 +143,8 @@ def stream_upsert_latest(spark: SparkSession, source: str, store: str, checkpoin
 def stream_validate_rows(spark: SparkSession, source: str, table_name: str, out_dir: str, checkpoint: str):
     """Validate streamed staged records into ``quarantine`` and ``clean``, one folder per micro-batch."""
     def write(batch: DataFrame, epoch: int) -> None:
+        # Checking a row again costs less than storing every row once more.
         checked = validate_rows(batch, table_name)
-        stage = os.path.join(out_dir, "checked", f"epoch={epoch}")
-        checked.write.mode("overwrite").parquet(stage)
-        checked = spark.read.parquet(stage)
         checked.where(F.col("reason").isNotNull()).select(
             "table_name", "payload_id", "record_pos", "reason").write.mode("overwrite").parquet(
             os.path.join(out_dir, "quarantine", f"epoch={epoch}"))
