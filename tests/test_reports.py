@@ -1,6 +1,7 @@
 """Archive and XML edge cases; every archive and document here is made up for the test."""
 
 import io
+import tracemalloc
 import zipfile
 
 import pytest
@@ -90,3 +91,25 @@ def test_interchange_filter_applies_to_trans_only(spark):
     staged = I.staged_records(parsed).collect()
     assert sorted((r["payload_id"], r["record_pos"]) for r in staged) == [(1, 0), (2, 0)]
     assert "TRADING_HUB" in I.staged_records(parsed).columns
+
+
+def test_a_long_report_is_never_held_whole():
+    """Two million made-up characters of records leave in pieces, in bounded memory."""
+    records = 20_000
+    text = "<R>" + "<X><REPORT_DATA><VALUE>1</VALUE><DATA_ITEM>made up</DATA_ITEM></REPORT_DATA></X>" * records + "</R>"
+    content = zipped(("r.xml", text.encode()))
+    assert R.check_archive(content) is None
+    tracemalloc.start()
+    try:
+        found = sum(fields["VALUE"] == "1" for _, fields in R.iter_records(R.document_chunks(content)))
+        held = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == records
+    assert held < 8 * R.READ_BYTES + len(content) + 4_000_000
+
+
+def test_nested_records_keep_their_order():
+    """An outer record comes before the one inside it."""
+    text = "<R><REPORT_DATA><V>1</V><REPORT_DATA><V>2</V></REPORT_DATA></REPORT_DATA><REPORT_DATA><V>3</V></REPORT_DATA></R>"
+    assert [r["V"] for r in R.report_records(text)] == ["1", "2", "3"]
