@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.test_restarts import ROWS, row
+from wattgrid.plans import maintenance
 from wattgrid.streaming import jobs as streaming
 
 FILES = 6
@@ -47,3 +48,12 @@ def test_validation_stores_each_row_once(spark, source, tmp_path):
     assert spark.read.parquet(os.path.join(out, "clean")).count() == FILES
     assert [r["reason"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()] == ["bad_value"]
     assert batches(checkpoint) == 1
+
+
+def test_current_values_are_kept_in_one_table(spark, source, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.read.parquet(source)
+    for batch in (rows, rows.unionByName(rows)):
+        maintenance.merge_latest(spark, batch, store)
+    assert [name for name in os.listdir(store) if not name.startswith("_")] == ["current"]
+    assert [r["versions"] for r in maintenance.read_current(spark, store).collect()] == [1] * FILES
