@@ -6,6 +6,7 @@ import pytest
 
 from tests.test_restarts import ROWS, row
 from wattgrid.plans import maintenance
+from wattgrid.plans.incremental import GridStore
 from wattgrid.streaming import jobs as streaming
 
 FILES = 6
@@ -57,3 +58,17 @@ def test_current_values_are_kept_in_one_table(spark, source, tmp_path):
         maintenance.merge_latest(spark, batch, store)
     assert [name for name in os.listdir(store) if not name.startswith("_")] == ["current"]
     assert [r["versions"] for r in maintenance.read_current(spark, store).collect()] == [1] * FILES
+
+
+def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
+    frame = lambda *rows: spark.createDataFrame(rows, ROWS)
+    first = frame(row(1, "2024-01-02T03:00:00-00:00"))
+    store = GridStore(spark, str(tmp_path / "store"))
+    store.initialize(first, first.limit(0), first.limit(0))
+    stored = set(store.read_rows("load_rows").inputFiles())
+    for _ in range(2):  # the second time nothing is new
+        later = frame(row(1, "2024-01-02T03:00:00-00:00"), row(2, "2024-01-03T03:00:00-00:00", value="7.0"))
+        store.merge({"load_rows": later})
+        assert stored <= set(store.read_rows("load_rows").inputFiles())
+        assert sorted(r["record_pos"] for r in store.read_rows("load_rows").collect()) == [1, 2]
+        assert sorted(r["LOAD"] for r in store.read_grid().collect()) == [1.0, 7.0]
