@@ -60,6 +60,13 @@ def test_current_values_are_kept_in_one_table(spark, source, tmp_path):
     assert [r["versions"] for r in maintenance.read_current(spark, store).collect()] == [1] * FILES
 
 
+def test_current_values_take_small_files_together(spark, source, tmp_path):
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    streaming.stream_upsert_latest(spark, source, store, checkpoint)
+    assert maintenance.read_current(spark, store).count() == FILES
+    assert batches(checkpoint) == 1
+
+
 def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
     frame = lambda *rows: spark.createDataFrame(rows, ROWS)
     first = frame(row(1, "2024-01-02T03:00:00-00:00"))
