@@ -5,6 +5,7 @@ from wattgrid.functions import (
     ceil_hour, floor_hour, instant_micros, instant_ok, number_status, pacific_offset_hours, parse_instant,
     parse_number, parse_number_lenient, to_pacific,
 )
+from wattgrid.plans import analytics
 
 
 def test_number_status_and_values(spark):
@@ -70,3 +71,24 @@ def test_instant_offsets_agree_with_spark_offset_cast(spark, session_zone, zone)
     for r in got:
         assert r["m"] == r["want"], r["t"]
     assert sum(r["m"] is not None for r in got) == 6
+
+
+def _parsings(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.count("RLIKE")
+
+
+@pytest.fixture()
+def interval(spark, tmp_path):
+    texts = ", ".join(f"'2024-01-02T03:{m}:00-00:00' AS INTERVAL_{name}_GMT" for name, m in (("START", "00"), ("END", "07")))
+    spark.sql(f"SELECT 1L AS payload_id, 2 AS record_pos, TIMESTAMP_NTZ'2024-01-02 04:07:00' AS fetched_at, {texts}").write.parquet(
+        str(tmp_path / "rows"))
+    return spark.read.parquet(str(tmp_path / "rows"))
+
+
+def test_alignment_parses_each_text_once(interval, capsys):
+    check = analytics.interval_alignment_check(interval.limit(0), interval.limit(0), interval)
+    assert [tuple(r) for r in check.collect()] == [("trans_rows", 1, 2, 7, False)]
+    once = _parsings(interval.select(instant_micros("INTERVAL_START_GMT"), instant_micros("INTERVAL_END_GMT")), capsys)
+    assert 0 < _parsings(check, capsys) <= 3 * once

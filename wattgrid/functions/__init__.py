@@ -13,6 +13,7 @@ from wattgrid.functions.times import (
     format_window_start,
     instant_micros,
     instant_ok,
+    instants_once,
     ntz_from_micros,
     ntz_micros,
     parse_instant,
