@@ -90,5 +90,11 @@ def interval(spark, tmp_path):
 def test_alignment_parses_each_text_once(interval, capsys):
     check = analytics.interval_alignment_check(interval.limit(0), interval.limit(0), interval)
     assert [tuple(r) for r in check.collect()] == [("trans_rows", 1, 2, 7, False)]
-    once = _parsings(interval.select(instant_micros("INTERVAL_START_GMT"), instant_micros("INTERVAL_END_GMT")), capsys)
+    once = _parsings(interval.select(instant_micros("INTERVAL_START_GMT").alias("s"), instant_micros("INTERVAL_END_GMT").alias("e")), capsys)
     assert 0 < _parsings(check, capsys) <= 3 * once
+
+
+def test_lateness_parses_each_text_once(interval, capsys):
+    late = analytics.lateness_rows(interval)
+    assert [r["h"] for r in late.collect()] == [1.0]
+    assert _parsings(late, capsys) == _parsings(interval.select(instant_micros("INTERVAL_END_GMT").alias("m")), capsys)
