@@ -63,6 +63,21 @@ def test_validation_without_rejects(spark):
     assert rejected.count() + spark.read.parquet(paths["clean"]).count() == 1
 
 
+def test_validation_writes_without_sorting(spark, tmp_path):
+    rows = spark.createDataFrame([row(1, "2024-01-02T03:00:00-00:00"), row(2, "2024-01-02T04:00:00-00:00", value="x")], ROWS)
+    context, runs = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+    context.listenerBus().waitUntilEmpty()
+    before = runs.executionsCount()
+    paths = maintenance.validate_staged_rows(spark, {"load_rows": rows, "gen_rows": rows}, str(tmp_path / "validated"))
+    context.listenerBus().waitUntilEmpty()
+    plans = [runs.executionsList().apply(k).physicalPlanDescription() for k in range(before, runs.executionsCount())]
+    with_rows = [p for p in plans if "LocalTableScan <empty>" not in p]
+    assert len(with_rows) >= 4 and not any("Sort" in p for p in with_rows)
+    found = maintenance.read_quarantine(spark, paths["quarantine"]).select("table_name", "record_pos", "reason")
+    assert sorted(map(tuple, found.collect())) == [("gen_rows", 2, "bad_value"), ("load_rows", 2, "bad_value")]
+    assert spark.read.parquet(paths["clean"]).count() == 2
+
+
 def test_a_new_day_in_one_feed_only(spark):
     first = spark.createDataFrame([row(1, "2024-01-02T03:00:00-00:00")], ROWS)
     trans = spark.createDataFrame([row(2, "2024-01-02T03:00:00-00:00", "Caiso_Totals", "ISO_TOT_IMP_MW", "RTM")], ROWS)
