@@ -78,6 +78,17 @@ def test_validation_writes_without_sorting(spark, tmp_path):
     assert spark.read.parquet(paths["clean"]).count() == 2
 
 
+def test_the_quarantine_summary_stores_no_parsed_reports(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([row(1, "2024-01-02T03:00:00-00:00", value="x")], ROWS)
+    payloads = spark.createDataFrame([(1, "load", 200, WHEN, b"not an archive")],
+                                     "payload_id bigint, feed string, status int, fetched_at timestamp_ntz, content binary")
+    for name, table in (("load_rows", rows), ("gen_rows", rows.limit(0)), ("trans_rows", rows.limit(0)), ("payloads", payloads)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(jobs, "materialize", None)
+    found = jobs.quarantine_summary(spark, str(tmp_path)).select("kind", "feed", "reason", "count").collect()
+    assert sorted(map(tuple, found)) == [("payload", "load", "not_zip", 1), ("record", "load", "bad_value", 1)]
+
+
 def test_a_new_day_in_one_feed_only(spark):
     first = spark.createDataFrame([row(1, "2024-01-02T03:00:00-00:00")], ROWS)
     trans = spark.createDataFrame([row(2, "2024-01-02T03:00:00-00:00", "Caiso_Totals", "ISO_TOT_IMP_MW", "RTM")], ROWS)
