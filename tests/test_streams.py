@@ -6,7 +6,7 @@ import pytest
 
 from tests.test_restarts import ROWS, row
 from wattgrid.plans import maintenance
-from wattgrid.plans.incremental import GridStore
+from wattgrid.plans.incremental import TABLES, GridStore
 from wattgrid.streaming import jobs as streaming
 
 FILES = 6
@@ -79,3 +79,20 @@ def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
         assert stored <= set(store.read_rows("load_rows").inputFiles())
         assert sorted(r["record_pos"] for r in store.read_rows("load_rows").collect()) == [1, 2]
         assert sorted(r["LOAD"] for r in store.read_grid().collect()) == [1.0, 7.0]
+
+
+def test_a_grid_batch_holds_one_feed(spark, source, tmp_path, monkeypatch):
+    """So a batch need not be kept in memory to pick its feeds apart."""
+    merge, held = GridStore.merge, []
+
+    def counted(self, tables, *options):
+        held.append(sum(not rows.isEmpty() for rows in tables.values()))
+        merge(self, tables, *options)
+
+    monkeypatch.setattr(GridStore, "merge", counted)
+    store = str(tmp_path / "store")
+    sources = {table: source for table in TABLES}
+    for _ in range(2):  # the second time nothing is new
+        streaming.stream_refresh_hourly_grid(spark, sources, store, str(tmp_path / "checkpoint"))
+        assert held == [1, 1, 1]
+        assert GridStore(spark, store).read_rows("trans_rows").count() == FILES

@@ -163,24 +163,17 @@ def stream_ingest_payloads(spark: SparkSession, source: str, staged_root: str, c
 def stream_refresh_hourly_grid(spark: SparkSession, sources: dict[str, str], store: str, checkpoint: str):
     """Keep the current hourly grid up to date as staged rows of the three feeds stream in.
 
-    The three streams are unioned with a ``source_table`` tag; each
-    micro-batch is merged into the grid store, which recomputes only the UTC
-    days the batch touches.
+    Each feed is a stream of its own with its progress in a folder of
+    ``checkpoint``.  A micro-batch holds rows of one feed only, so none has to
+    be kept to pick the feeds apart.  It is merged into the grid store, which
+    recomputes only the UTC months that the batch touches.
     """
     grid_store = GridStore(spark, store)
-    streams = []
-    columns = sorted({c for t in TABLES for c in spark.read.parquet(sources[t]).columns})
-    for t in TABLES:
-        s = stream_table(spark, sources[t])
-        streams.append(s.select(F.lit(t).alias("source_table"), *[
-            F.col(c) if c in s.columns else F.lit(None).cast("string").alias(c) for c in columns]))
-    union = streams[0].unionByName(streams[1]).unionByName(streams[2])
-    table_columns = {t: spark.read.parquet(sources[t]).columns for t in TABLES}
+    nothing = {t: spark.createDataFrame([], spark.read.parquet(sources[t]).schema) for t in TABLES}
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            grid_store.merge({t: batch.where(F.col("source_table") == t).select(*table_columns[t]) for t in TABLES})
-        finally:
-            batch.unpersist()
-    return _run(union.writeStream.foreachBatch(write), checkpoint)
+    def merge_into(table: str):
+        return lambda batch, epoch: grid_store.merge(nothing | {table: batch})
+
+    for t in TABLES:
+        query = _run(stream_table(spark, sources[t]).writeStream.foreachBatch(merge_into(t)), os.path.join(checkpoint, t))
+    return query
