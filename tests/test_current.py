@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import rows as collected
-from wattgrid.operators.current import distinct_records
+from wattgrid.operators.current import by_series_and_day, distinct_records
 
 
 def plan(df):
@@ -43,3 +43,8 @@ def parts_of(rows, *group):
 def test_neighbours_in_a_report_stay_together(spark):
     parts = parts_of(distinct_records(trans_rows(spark)), "payload_id", F.shiftright("record_pos", 12))
     assert {len(p) for p in parts} == {1}
+
+
+def test_a_series_is_spread_by_whole_days(spark):
+    parts = parts_of(by_series_and_day(trans_rows(spark), ["RESOURCE_NAME", "DATA_ITEM"]), "_day")
+    assert {len(p) for p in parts} == {1}

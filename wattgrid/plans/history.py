@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattgrid.operators.current import FETCH_ORDER, fetch_order
+from wattgrid.operators.current import FETCH_ORDER, by_series_and_day, fetch_order
 from wattgrid.session import materialize
 
 NAME_FIELDS = ("RESOURCE_NAME", "TRADING_HUB", "RENEWABLE_TYPE", "DATA_ITEM", "MARKET_RUN_ID")
@@ -87,10 +87,12 @@ def withdraw_fetches(spark: SparkSession, tables: dict[str, DataFrame], faulty:
     for name, rows in tables.items():
         rows.where(~is_faulty).write.parquet(os.path.join(out_dir, "staged", name))
         rows.where(is_faulty).write.parquet(os.path.join(out_dir, "withdrawn", name))
-    row = F.struct("VALUE", *FETCH_ORDER, F.col("_faulty"))
-    keys = materialize(keyed_values(tables).withColumn("_faulty", is_faulty).groupBy(*VALUE_KEY).agg(
-        F.max_by(row, fetch_order()).alias("_last"),
-        F.max_by(row, F.when(~F.col("_faulty"), fetch_order())).alias("_left")))
+    row = F.struct("VALUE", *FETCH_ORDER)
+    series = VALUE_KEY[:-1]
+    values = by_series_and_day(keyed_values(tables).withColumn("_faulty", is_faulty), series)
+    keys = materialize(values.groupBy(*series, "_day", "INTERVAL_END_GMT").agg(
+        F.max_by(F.struct("_faulty", F.when(F.col("_faulty"), F.col("VALUE")).alias("VALUE")), fetch_order()).alias("_last"),
+        F.max_by(row, F.when(~F.col("_faulty"), fetch_order())).alias("_left")).drop("_day"))
     keys.where(F.col("_left").isNotNull()).select(
         *VALUE_KEY, *[F.col(f"_left.{c}").alias(c) for c in ("VALUE", *FETCH_ORDER)]
     ).write.parquet(os.path.join(out_dir, "current"))
