@@ -51,6 +51,19 @@ def test_validation_stores_each_row_once(spark, source, tmp_path):
     assert batches(checkpoint) == 1
 
 
+def test_a_new_store_of_current_values_reads_its_batch_once(spark, source, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.read.parquet(source)
+    maintenance.merge_latest(spark, rows.mapInArrow(counted, rows.schema), str(tmp_path / "store"))
+    assert seen.value == FILES
+
+
 def test_current_values_are_kept_in_one_table(spark, source, tmp_path):
     store = str(tmp_path / "store")
     rows = spark.read.parquet(source)
