@@ -58,6 +58,8 @@ def test_semi_join_keys_same_rows_broadcast_or_shuffled(spark):
     from wattgrid.operators.joins import semi_join_keys
     rows = spark.createDataFrame([(1, "d1"), (2, "d2"), (3, None), (4, "d1")], "id int, day string")
     keys = spark.createDataFrame([("d1",), ("d3",), (None,)], "day string")
-    small = sorted(r["id"] for r in semi_join_keys(rows, keys, "day").collect())
+    few = sorted(r["id"] for r in semi_join_keys(rows, keys, "day").collect())
+    small = sorted(r["id"] for r in semi_join_keys(rows, keys, "day", max_listed_rows=0).collect())
     large = sorted(r["id"] for r in semi_join_keys(rows, keys, "day", max_broadcast_rows=1).collect())
-    assert small == large == [1, 4]
+    assert few == small == large == [1, 4]
+    assert semi_join_keys(rows, keys.limit(0), "day").isEmpty()

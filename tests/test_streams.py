@@ -51,19 +51,46 @@ def test_validation_stores_each_row_once(spark, source, tmp_path):
     assert batches(checkpoint) == 1
 
 
-def test_a_new_store_of_current_values_reads_its_batch_once(spark, source, tmp_path):
-    seen = spark.sparkContext.accumulator(0)
+def counting(rows):
+    """The same rows, and a count of those that were computed."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         for batch in batches:
             seen.add(batch.num_rows)
             yield batch
 
-    rows = spark.read.parquet(source)
-    maintenance.merge_latest(spark, rows.mapInArrow(counted, rows.schema), str(tmp_path / "store"))
+    return rows.mapInArrow(counted, rows.schema), seen
+
+
+def test_a_new_store_of_current_values_reads_its_batch_once(spark, source, tmp_path):
+    rows, seen = counting(spark.read.parquet(source))
+    maintenance.merge_latest(spark, rows, str(tmp_path / "store"))
     assert seen.value == FILES
 
 
+def test_a_grid_merge_reads_its_batch_for_months_ranges_and_rows_only(spark, source, tmp_path):
+    store = GridStore(spark, str(tmp_path / "store"))
+    for _ in range(2):  # the second time every record is known
+        rows, seen = counting(spark.read.parquet(source))
+        store.merge({"trans_rows": rows})
+        assert seen.value <= 3 * FILES
+        assert store.read_rows("trans_rows").count() == store.read_grid().count() == FILES
+
+
+def test_a_grid_merge_opens_stored_months_of_its_batch_only(spark, tmp_path):
+    store = GridStore(spark, str(tmp_path / "store"))
+    ends = ["2024-01-02T03:00:00-00:00", "2024-02-02T03:00:00-00:00", "", "no time"]
+    rows = spark.createDataFrame([row(k, end) for k, end in enumerate(ends)], ROWS)
+    store.merge({"load_rows": rows.replace("", None, "INTERVAL_END_GMT")})
+    months = spark.createDataFrame([("m2024-02",)], "end_month string")
+    found = store.read_rows("load_rows", months)
+    assert [r["record_pos"] for r in found.collect()] == [1]
+    scan = found._jdf.queryExecution().executedPlan().toString()
+    assert "m2024-02" in scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert store.read_rows("load_rows").count() == len(ends) and store.read_grid().count() == 2
+
+
 def test_current_values_are_kept_in_one_table(spark, source, tmp_path):
     store = str(tmp_path / "store")
     rows = spark.read.parquet(source)

@@ -169,10 +169,9 @@ def stream_refresh_hourly_grid(spark: SparkSession, sources: dict[str, str], sto
     recomputes only the UTC months that the batch touches.
     """
     grid_store = GridStore(spark, store)
-    nothing = {t: spark.createDataFrame([], spark.read.parquet(sources[t]).schema) for t in TABLES}
 
     def merge_into(table: str):
-        return lambda batch, epoch: grid_store.merge(nothing | {table: batch})
+        return lambda batch, epoch: grid_store.merge({table: batch})
 
     for t in TABLES:
         query = _run(stream_table(spark, sources[t]).writeStream.foreachBatch(merge_into(t)), os.path.join(checkpoint, t))
