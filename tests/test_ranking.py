@@ -5,6 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from wattgrid.operators import ranking
 from wattgrid.operators.ranking import exact_medians, global_positions, weighted_positions
 
 
@@ -46,6 +47,25 @@ def test_exact_medians_sketch_path_with_hot_group_and_heavy_ties(spark):
         assert abs(got[k] - want[k]) < 1e-9, k
 
 
+def test_exact_medians_of_values_of_any_size(spark):
+    rnd = random.Random(3)
+    numbers = [0.0, -0.0, 1e-310, 1e290, 1.7e308, float("inf")] + [rnd.choice([1, -1]) * 10 ** rnd.uniform(-300, 300) for _ in range(500)]
+    near = [1 + k * 2.0 ** -52 for k in range(300)] + [1 - k * 2.0 ** -53 for k in range(300)]
+    rows = [("any", "k", v) for v in numbers] + [("near", "k", v) for v in near] + [("huge", "k", v) for v in (1e290, 1.1e290, 9.99e289)]
+    for accuracy in (100, 10_000):
+        assert _medians(spark, rows, accuracy) == _brute(rows)
+
+
+def test_exact_medians_of_many_groups_sort_no_group(spark, monkeypatch):
+    """Quantile sketches of many groups would have all rows sorted by group."""
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda df: stored.append(df) or df)
+    df = spark.range(3_000).select((F.col("id") % 500).cast("string").alias("g"), F.col("id").cast("double").alias("v"))
+    found = exact_medians(df, ["g"], "v", "m")
+    assert stored and not any("ObjectHashAggregate" in x._jdf.queryExecution().executedPlan().toString() for x in stored)
+    assert {int(r["g"]): r["m"] for r in found.collect()} == {g: g + 1250.0 for g in range(500)}
+
+
 def test_positions_follow_order_and_weights(spark):
     df = spark.createDataFrame([(i % 7, float(i), i % 3 + 1) for i in range(500)], "g int, v double, w int")
     pos = global_positions(df, [F.col("g"), F.col("v")]).orderBy("pos").collect()

flag_outlier_values: find medians without sorting all values by series

Symptom: Medians of many series hold and sort all of a task's values, which spills once tasks are large.
Evidence: Quantile sketches fall back to sorting by series beyond 128 series in a task; both medians did this over all current values, and each read them three times.
Fix: exact_medians counts rounded values in a plain hash aggregation, and then only looks at the values around each median.
Effect: at 1 GB of input CPU 2272 -> 1494 s, shuffle 3.23 -> 2.32 GB, spill 1.19 -> 0.00 GB, read 5.71 -> 4.79 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 11128 -> 8117 s, shuffle 19.88 -> 15.32 GB, spill 9.14 -> 0.00 GB, read 34.22 -> 28.70 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1853 -> 1631 s, shuffle 3.23 -> 2.32 GB, spill 1.16 -> 0.00 GB, read 5.71 -> 4.79 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -61,68 +61,64 @@ def weighted_positions(df: DataFrame, order: list[Column], weight: str, name: st
         "_part", "_off", "_in", "_place")
 
 
+def _rounded(v: Column, digits: int) -> Column:
+    """``v`` rounded to its first binary ``digits``; larger values are never rounded below smaller ones."""
+    # The low digits of v are lost in the larger product (a double has 53), so only the high ones are left.
+    product = v * F.lit(float(2 ** (53 - digits) + 1))
+    # Values near the end of the range, whose product would overflow, share one cell.
+    return F.when(F.abs(v) < 1e290, product - (product - v)).otherwise(F.signum(v) * 1e291)
+
+
 def exact_medians(df: DataFrame, group: list[str], value: str, name: str = "median",
                   accuracy: int = 10_000, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
     No step gathers a group in one task, so a group holding a third of all
-    rows is spread over every task:
+    rows is spread over every task, and no step sorts all rows:
 
-    1. one aggregation, combined map-side: per group the count and a
-       quantile sketch (``percentile_approx``, rank error at most
-       n/accuracy) giving a value bracket that surely holds the middle ranks
-       (groups smaller than ``accuracy`` take their whole range);
+    1. one aggregation, combined map-side, counts each group's values in cells
+       of rounded values, about 1/sqrt(``accuracy``) of the value wide; running
+       counts over the cells show which of them hold the middle ranks;
     2. one aggregation, combined map-side: per group and distinct value
-       inside the bracket its count (repeated values collapse to one row),
-       and per group one cell for the values outside it with the number
-       below the bracket;
+       inside these cells its count (repeated values collapse to one row);
     3. a range-partitioned sort of those distinct values with running
        counts gives each value its ranks, and the middle ranks are picked.
 
-    The per-group bracket table is broadcast when it has at most
+    The table of each group's middle cells is broadcast when it has at most
     ``broadcast_rows`` rows (counted first), joined by a shuffle otherwise.
-    A bracket that misses the middle ranks fails the job loudly instead of
+    Cells that miss the middle ranks fail the job loudly instead of
     returning a wrong median.
     """
-    keyed = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    spread = 5.0 / accuracy
-    stats = keyed.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)], accuracy).alias("_q"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    small = F.col("_n") < accuracy
-    bounds = materialize(stats.select(
-        *group, "_n",
-        F.when(small, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-        F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi")))
-    if bounds.count() <= broadcast_rows:
-        bounds = F.broadcast(bounds)
-    joined = join_null_safe(keyed, bounds, group)
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    # One aggregation: a cell per distinct value inside the bracket, and one
-    # cell (null value) per group for everything outside it, with the count
-    # below the bracket.
-    cells = joined.groupBy(*group, F.when(inside, F.col("_v")).alias("_v")).agg(
-        F.max("_n").alias("_n"), F.count(F.lit(1)).alias("_c"),
-        F.count(F.when(F.col("_v") < F.col("_lo"), F.lit(1))).alias("_below"))
-    below = cells.groupBy(*group).agg(F.max("_n").alias("_n"), F.sum("_below").alias("_below"))
-    distinct = cells.where(F.col("_v").isNotNull()).select(*group, "_v", "_c")
+    keyed = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    cell = _rounded(F.col("_v"), accuracy.bit_length() // 2)
+    of_group = Window.partitionBy(*group)
+    counts = keyed.groupBy(*group, cell.alias("_cell")).agg(F.count(F.lit(1)).alias("_c")).withColumns({
+        "_n": F.sum("_c").over(of_group), "_to": F.sum("_c").over(of_group.orderBy("_cell"))})
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.ceil((F.col("_n") + 1) / 2)
+    middle = materialize(counts.groupBy(*group).agg(
+        F.max("_n").alias("_n"),
+        F.min(F.when(F.col("_to") >= k1, F.col("_cell"))).alias("_lo"),
+        F.min(F.when(F.col("_to") >= k2, F.col("_cell"))).alias("_hi"),
+        F.coalesce(F.max(F.when(F.col("_to") < k1, F.col("_to"))), F.lit(0)).alias("_below")))
+    if middle.count() <= broadcast_rows:
+        middle = F.broadcast(middle)
+    inside = join_null_safe(keyed, middle, group).where(cell.between(F.col("_lo"), F.col("_hi")))
+    distinct = inside.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
     # Null group keys sort first and equal each other, so a group's values stay contiguous.
     order = [F.col(g).asc_nulls_first() for g in group] + [F.col("_v").asc()]
     ends = weighted_positions(distinct, order, "_c", "_end")
     starts = ends.groupBy(*group).agg(F.min(F.col("_end") - F.col("_c")).alias("_g0"))
-    ranked = join_null_safe(join_null_safe(ends, starts, group), below, group)
+    ranked = join_null_safe(join_null_safe(ends, starts, group), middle, group)
     last = F.col("_below") + F.col("_end") - F.col("_g0")
     first = last - F.col("_c") + 1
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.ceil((F.col("_n") + 1) / 2)
     picked = ranked.groupBy(*group).agg(
         F.max(F.when((first <= k1) & (k1 <= last), F.col("_v"))).alias("_v1"),
         F.max(F.when((first <= k2) & (k2 <= last), F.col("_v"))).alias("_v2"))
     ok = F.col("_v1").isNotNull() & F.col("_v2").isNotNull()
     median = (F.col("_v1") + F.col("_v2")) / 2
     return picked.select(*group, F.when(ok, median).otherwise(
-        F.raise_error(F.lit("median bracket missed the middle ranks")).cast("double")).alias(name))
+        F.raise_error(F.lit("median cells missed the middle ranks")).cast("double")).alias(name))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
